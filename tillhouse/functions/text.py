@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NAIRA = "₦"
-BODY_TYPE = "map<string,string>"
 
 
 def _c(col: str | Column) -> Column:
@@ -35,17 +34,18 @@ def ordinal_day_label(col: str | Column) -> Column:
     return F.concat(d.cast("string"), suffix, F.date_format(c, "-MMMM-yyyy, h:mm a"))
 
 
-def parse_body(col: str | Column) -> Column:
-    """Parse a form body into ``map<string,string>``; NULL unless it is a JSON object.
+def is_object(col: str | Column) -> Column:
+    """True when the text is a JSON object (not an array, a scalar, cut-off text or NULL)."""
+    return F.json_object_keys(_c(col)).isNotNull()
 
-    Values keep the text exactly as typed; JSON numbers come back as their text.
-    """
-    return F.from_json(_c(col), BODY_TYPE)
 
+def field(body: str | Column, name: str) -> Column:
+    """The text of a top-level field of a JSON object body, exactly as typed.
 
-def field(body_map: str | Column, name: str) -> Column:
-    """A field of a parsed body, NULL when missing."""
-    return F.element_at(_c(body_map), F.lit(name))
+    NULL when the field is missing, JSON null, or the body is not a JSON
+    object; JSON numbers come back as their text.
+    """
+    return F.get_json_object(_c(body), f"$.{name}")
 
 
 def mask_email(col: str | Column) -> Column:
