@@ -173,3 +173,22 @@ def staff_company(admins: DataFrame, company: DataFrame) -> DataFrame:
         .alias("company_name"),
         F.when(found, F.col("company_email")).alias("company_email"),
         F.when(found, F.col("company_location")).alias("company_location"))
+
+
+def receipts(checkouts: DataFrame, checkout_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One printable receipt per checkout with lines of known products, lines by id.
+
+    The lines are gathered per sale (a sale's own lines, so the array is
+    bounded by the size of one checkout), then joined to the header once.
+    """
+    lines = checkout_lines.join(_product_names(products), "product_id").select(
+        "sale_id", F.struct(
+            F.col("id").alias("_order"), "name", "quantity", "selling_price",
+            line_amount("quantity", "selling_price").cast(TOTAL_TYPE).alias("line_total"))
+        .alias("line"))
+    grouped = lines.groupBy("sale_id").agg(F.array_sort(F.collect_list("line")).alias("_lines"))
+    heads = checkouts.select(F.col("id").alias("sale_id"), "total_amount", "payment_method",
+                             "created_at")
+    return heads.join(grouped, "sale_id").select(
+        "sale_id", "total_amount", "payment_method", "created_at",
+        F.transform("_lines", lambda e: e.dropFields("_order")).alias("lines"))

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import profit
+from tillhouse.operators import exports, listings, profit
 from tillhouse.plans import DEFAULT_AS_OF
 from tillhouse.sources import ShopTables, write_table
 
@@ -166,3 +166,44 @@ def month_profit_series(spark: SparkSession, folder: str,
     t = ShopTables(spark, folder)
     return profit.month_profit_series(t.checkouts, t.checkout_lines, t.products, t.expenses,
                                       as_of).orderBy("day")
+
+
+RECEIPTS_SQL = """
+SELECT c.id AS sale_id, c.total_amount, c.payment_method, c.created_at,
+       list({'name': p.name, 'quantity': l.quantity, 'selling_price': l.selling_price,
+             'line_total': CAST(l.quantity * l.selling_price AS DECIMAL(20,2))} ORDER BY l.id) AS lines
+FROM checkout_lines l JOIN products p ON l.product_id = p.id JOIN checkouts c ON l.sale_id = c.id
+GROUP BY c.id, c.total_amount, c.payment_method, c.created_at
+"""
+
+
+def _naira_sql(c: str) -> str:
+    return (f"CASE WHEN {c} < 0 THEN '-' ELSE '' END || '₦' "
+            f"|| format('{{:,.2f}}', CAST(abs({c}) AS DOUBLE))")
+
+
+FORMAT_REPORT_SQL = f"""
+WITH s AS ({CUMULATIVE_NET_PROFIT_SQL.replace('ORDER BY day', '')})
+SELECT day, strftime(day, '%b-%d-%Y') AS day_label, {_naira_sql('total_sales')} AS total_sales,
+       {_naira_sql('cogs')} AS cogs, {_naira_sql('gross_profit')} AS gross_profit,
+       {_naira_sql('total_expenses')} AS total_expenses, {_naira_sql('net_profit')} AS net_profit,
+       {_naira_sql('cumulative_net_profit')} AS cumulative_net_profit
+FROM s ORDER BY day
+"""
+
+MONEY_COLUMNS = ["total_sales", "cogs", "gross_profit", "total_expenses", "net_profit",
+                 "cumulative_net_profit"]
+
+
+def receipts(spark: SparkSession, folder: str) -> DataFrame:
+    t = ShopTables(spark, folder)
+    return listings.receipts(t.checkouts, t.checkout_lines, t.products)
+
+
+def format_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The daily profit series as text; with ``out`` also written as one CSV, oldest day first."""
+    series = profit.cumulative_net_profit(daily_net_profit(spark, folder))
+    report = exports.format_report(series, MONEY_COLUMNS).drop("is_loss")
+    if out:
+        exports.write_csv(report, f"{out}/profit_report.csv", ["day"])
+    return report.orderBy("day")
