@@ -42,3 +42,24 @@ def test_stream_stock_alerts_equals_ledger_crossings(spark, small_folder):
     want = inventory.stock_crossings(t.products, ledger)
     assert want.count() > 0
     _same(got, want)
+
+
+def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):
+    from datetime import timedelta
+    from tillhouse.operators import carts
+    from tillhouse.streaming import cart_state
+    t = stock.ShopTables(spark, small_folder)
+    ev = t.cart_events
+    landing = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="run-")
+    # two arrivals; the second also re-delivers some events of the first
+    ev.filter(F.col("seq") % 3 != 0).write.mode("append").parquet(landing)
+    cart_state.run_stream_cart_state(spark, small_folder, landing=landing, run=run)
+    ev.filter((F.col("seq") % 3 == 0) | (F.col("seq") == 1)).write.mode("append").parquet(landing)
+    got = cart_state.run_stream_cart_state(spark, small_folder, landing=landing, run=run)
+    newest = ev.agg(F.max("ts")).first()[0]
+    last = ev.groupBy("cart_id").agg(F.max("ts").alias("last"))
+    alive = last.filter(F.col("last") >= F.lit(newest - timedelta(days=1)))
+    want = carts.cart_totals(carts.replay_carts(ev), t.products).join(alive.select("cart_id"), "cart_id")
+    assert want.count() > 0
+    _same(got, want)
