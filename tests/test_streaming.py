@@ -63,3 +63,24 @@ def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):
     want = carts.cart_totals(carts.replay_carts(ev), t.products).join(alive.select("cart_id"), "cart_id")
     assert want.count() > 0
     _same(got, want)
+
+
+def test_stream_post_checkouts_equals_batch(spark, small_folder):
+    from tillhouse.operators import checkout
+    from tillhouse.streaming import post_checkouts
+    t = stock.ShopTables(spark, small_folder)
+    ev = t.cart_events
+    landing = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="run-")
+    ev.filter(F.col("seq") % 4 != 1).write.mode("append").parquet(landing)
+    post_checkouts.run_stream_post_checkouts(spark, small_folder, landing=landing, run=run)
+    ev.filter((F.col("seq") % 4 == 1) | (F.col("seq") == 2)).write.mode("append").parquet(landing)
+    got = post_checkouts.run_stream_post_checkouts(spark, small_folder, landing=landing, run=run)
+    want, _ = checkout.post_checkouts(ev, t.products, t.product_promos, t.checkouts)
+    cols = ["cart_id", "checkout_seq", "user_id", "verdict", "total", "paid_amount", "change_given",
+            "created_at"]
+    _same(got.select(*cols), want.select(*cols))
+    ids = got.filter("verdict = 'accepted'").select("sale_id")
+    top = t.checkouts.agg(F.max("id")).first()[0]
+    assert ids.distinct().count() == ids.count() and ids.agg(F.min("sale_id")).first()[0] > top
+    assert got.filter("verdict <> 'accepted' and sale_id is not null").count() == 0
