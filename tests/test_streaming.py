@@ -84,3 +84,42 @@ def test_stream_post_checkouts_equals_batch(spark, small_folder):
     top = t.checkouts.agg(F.max("id")).first()[0]
     assert ids.distinct().count() == ids.count() and ids.agg(F.min("sale_id")).first()[0] > top
     assert got.filter("verdict <> 'accepted' and sale_id is not null").count() == 0
+
+
+def test_stream_promo_expiry_edit_moves_deadline(spark):
+    from datetime import datetime
+    from decimal import Decimal
+    from tillhouse.streaming import promo_expiry
+    schema = promo_expiry.table_stream.__globals__["SCHEMAS"]["product_promos"]
+    landing = tempfile.mkdtemp(prefix="promos-")
+    run = tempfile.mkdtemp(prefix="run-")
+    d = datetime
+
+    def arrive(rows_):
+        spark.createDataFrame(rows_, schema).write.mode("append").parquet(landing)
+
+    arrive([(1, 10, "percent", "unit", Decimal("5"), d(2025, 1, 1), d(2025, 1, 5), True),
+            (2, 11, "fiat", "both", Decimal("1"), d(2025, 1, 2), d(2025, 1, 20), True),
+            (3, 12, "fiat", "both", Decimal("1"), d(2025, 1, 3), d(2025, 1, 4), False)])
+    promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
+    # promotion 2 is edited to end later; time moves to 2025-01-10
+    arrive([(2, 11, "fiat", "both", Decimal("1"), d(2025, 1, 6), d(2025, 2, 1), True),
+            (4, 13, "fiat", "unit", Decimal("1"), d(2025, 1, 10), d(2025, 3, 1), True)])
+    promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
+    arrive([(5, 14, "fiat", "unit", Decimal("1"), d(2025, 2, 15), d(2025, 3, 1), True)])
+    got = promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
+    assert sorted((r["promo_id"], r["end_at"]) for r in got.collect()) == [
+        (1, d(2025, 1, 5)), (2, d(2025, 2, 1))]
+
+
+def test_registered_stream_jobs_match_sql(spark, folder, duck):
+    from tests.conftest import assert_matches_sql
+    from tillhouse.streaming import cart_state, post_checkouts
+    assert_matches_sql(daily_sales.stream_daily_sales(spark, folder), duck,
+                       daily_sales.STREAM_DAILY_SALES_SQL)
+    assert_matches_sql(stock_alerts.stream_stock_alerts(spark, folder), duck,
+                       stock_alerts.STREAM_STOCK_ALERTS_SQL)
+    assert_matches_sql(cart_state.stream_cart_state(spark, folder), duck,
+                       cart_state.STREAM_CART_STATE_SQL)
+    assert_matches_sql(post_checkouts.stream_post_checkouts(spark, folder), duck,
+                       post_checkouts.STREAM_POST_CHECKOUTS_SQL)

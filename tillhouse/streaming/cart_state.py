@@ -141,3 +141,16 @@ def run_stream_cart_state(spark: SparkSession, folder: str, landing: str | None
 
 def stream_cart_state(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_cart_state(spark, folder)
+
+
+def _live_sql() -> str:
+    from tillhouse.plans.till import CART_TOTALS_SQL
+    return f"""
+WITH ct AS ({CART_TOTALS_SQL}),
+seen AS (SELECT cart_id, MAX(ts) AS last FROM cart_events GROUP BY 1)
+SELECT ct.* FROM ct JOIN seen ON seen.cart_id = ct.cart_id
+WHERE seen.last >= (SELECT MAX(ts) FROM cart_events) - INTERVAL 1 DAY
+"""
+
+
+STREAM_CART_STATE_SQL = _live_sql()
