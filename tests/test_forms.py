@@ -98,3 +98,9 @@ def test_normalize_twice_changes_nothing(spark, folder):
     t = forms.ShopTables(spark, folder)
     got = rows(fops.normalize_catalog(t.form_posts))
     assert all(r["normalized_name"] is None or r["normalized_name"] == r["normalized_name"].lower() for r in got)
+
+
+def test_product_edits_match_sql(spark, folder, duck, odd_folder):
+    assert_matches_sql(forms.apply_product_edits(spark, folder), duck, forms.APPLY_PRODUCT_EDITS_SQL)
+    assert_matches_sql(forms.apply_product_edits(spark, odd_folder), duck_for(odd_folder),
+                       forms.APPLY_PRODUCT_EDITS_SQL)

@@ -156,3 +156,8 @@ def test_restore_examples(spark):
     assert [(r["hold_id"], r["line_no"], r["product_id"], r["quantity"], r["cost"]) for r in got] == [
         (1, 1, 7, 2, D("1.50")), (1, 3, 8, 2, None)]
     assert got[0]["name"] == 'a "b"'
+
+
+def test_restore_carts_matches_sql(spark, folder, duck, odd_folder):
+    assert_matches_sql(till.restore_carts(spark, folder), duck, till.RESTORE_CARTS_SQL)
+    assert_matches_sql(till.restore_carts(spark, odd_folder), duck_for(odd_folder), till.RESTORE_CARTS_SQL)

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.lineage import materialize
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.functions.sequences import chunked_running_sum
 
@@ -72,8 +73,13 @@ def closing_resets(events: DataFrame) -> DataFrame:
 
 
 def replay(cart_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(lines with segment, closing resets) of the deduplicated event log."""
-    events = with_segments(dedupe_events(cart_events))
+    """(lines with segment, closing resets) of the deduplicated event log.
+
+    The segmented events feed both results (and every later step), so they
+    are written once to the checkpoint folder instead of being recomputed per
+    branch.
+    """
+    events = materialize(with_segments(dedupe_events(cart_events)))
     return segment_lines(events), closing_resets(events)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
+from tillhouse.functions.lineage import materialize
 from tillhouse.functions.money import TOTAL_TYPE
 from tillhouse.operators import carts
 
@@ -28,7 +29,7 @@ def checkout_lines_priced(cart_events: DataFrame, products: DataFrame,
     lines, checkouts = carts.lines_closed_by(cart_events, ("checkout",))
     checked = carts.stock_check(lines, products).filter(F.col("verdict") == "ok").select(
         *carts.LINE_COLUMNS, "reset_seq")
-    priced = carts.apply_discounts(carts.price_lines(checked, products), product_promos)
+    priced = materialize(carts.apply_discounts(carts.price_lines(checked, products), product_promos))
     return priced, checkouts
 
 
@@ -74,7 +75,7 @@ def post_checkouts(cart_events: DataFrame, products: DataFrame, product_promos:
     by (ts, cart_id, seq); refused ones keep NULL sale_id, paid and change.
     """
     priced, events = checkout_lines_priced(cart_events, products, product_promos)
-    judged = judge(events, priced)
+    judged = materialize(judge(events, priced))
     accepted = judged.filter(F.col("verdict") == "accepted")
     numbered = next_ids(accepted.select("cart_id", "checkout_seq", "created_at"), checkouts,
                         ["created_at", "cart_id", "checkout_seq"], out="sale_id")

@@ -171,6 +171,45 @@ n AS (SELECT post_id, (SELECT MAX(id) FROM admins) + ROW_NUMBER() OVER (ORDER BY
 SELECT k.post_id, k.verdict, n.staff_id FROM k LEFT JOIN n ON n.post_id = k.post_id
 """
 
+def _int_sql(v: str) -> str:
+    return f"CASE WHEN regexp_full_match({v}, '[+-]?(0|[1-9][0-9]*)') THEN TRY_CAST({v} AS BIGINT) END"
+
+
+def _money_sql(v: str) -> str:
+    return f"TRY_CAST(TRY_CAST({v} AS DECIMAL(38,18)) AS DECIMAL(10,2))"
+
+
+APPLY_PRODUCT_EDITS_SQL = f"""
+WITH v AS ({VALIDATE_PRODUCTS_SQL}),
+e AS (SELECT f.post_id, f.posted_at,
+             CASE WHEN regexp_full_match({sql_field('id', 'f.body')}, '[+-]?[0-9]+')
+                  THEN TRY_CAST({sql_field('id', 'f.body')} AS BIGINT) END AS pid,
+             {sql_field('barcode', 'f.body')} AS barcode, {sql_field('pName', 'f.body')} AS name,
+             {_int_sql(sql_field('category', 'f.body'))} AS category_id,
+             CAST({_int_sql(sql_field('unitPerCarton', 'f.body'))} AS INTEGER) AS unit_per_carton,
+             {_money_sql(sql_field('cartonCostPrice', 'f.body'))} AS carton_cost_price,
+             {_money_sql(sql_field('cartonSellingPrice', 'f.body'))} AS carton_selling_price,
+             {_money_sql(sql_field('unitCostPrice', 'f.body'))} AS unit_cost_price,
+             {_money_sql(sql_field('unitSellingPrice', 'f.body'))} AS unit_selling_price,
+             CAST({_int_sql(sql_field('treshold', 'f.body'))} AS INTEGER) AS threshold,
+             {sql_field('status', 'f.body')} AS status
+      FROM form_posts f JOIN v ON v.post_id = f.post_id WHERE f.form = 'product_edit' AND v.is_valid),
+m AS (SELECT e.* FROM e JOIN products p ON p.id = e.pid AND p.barcode = e.barcode),
+w AS (SELECT * FROM m QUALIFY ROW_NUMBER() OVER (PARTITION BY pid ORDER BY posted_at DESC, post_id DESC) = 1)
+SELECT p.id,
+       CASE WHEN w.pid IS NULL THEN p.name ELSE w.name END AS name,
+       COALESCE(w.category_id, p.category_id) AS category_id,
+       CASE WHEN w.pid IS NULL THEN p.unit_per_carton ELSE w.unit_per_carton END AS unit_per_carton,
+       CASE WHEN w.pid IS NULL THEN p.carton_cost_price ELSE w.carton_cost_price END AS carton_cost_price,
+       CASE WHEN w.pid IS NULL THEN p.carton_selling_price ELSE w.carton_selling_price END AS carton_selling_price,
+       CASE WHEN w.pid IS NULL THEN p.unit_cost_price ELSE w.unit_cost_price END AS unit_cost_price,
+       CASE WHEN w.pid IS NULL THEN p.unit_selling_price ELSE w.unit_selling_price END AS unit_selling_price,
+       CASE WHEN w.pid IS NULL THEN p.threshold ELSE w.threshold END AS threshold,
+       CASE WHEN w.status IN ('active', 'inactive') THEN w.status ELSE p.status END AS status,
+       CASE WHEN w.pid IS NULL THEN p.updated_at ELSE w.posted_at END AS updated_at
+FROM products p LEFT JOIN w ON w.pid = p.id
+"""
+
 POST_DELIVERIES_SQL = f"""
 WITH v AS ({VALIDATE_PURCHASES_SQL}),
 p AS (SELECT f.post_id, f.posted_at, v.first_error, f.body,

@@ -171,6 +171,28 @@ WHERE n.verdict = 'accepted'
 """
 
 
+_NUM = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+
+RESTORE_CARTS_SQL = f"""
+WITH h AS (SELECT id, cart_products AS cp FROM hold_carts
+           WHERE json_valid(cart_products) AND json_type(cart_products::JSON) = 'ARRAY'),
+e AS (SELECT id, i, json_extract(cp, '$[' || i || ']') AS el
+      FROM h, range(CAST(json_array_length(cp::JSON) AS BIGINT)) t(i)),
+f AS (SELECT id, i, json_extract_string(el, '$.productId') AS pid, json_extract_string(el, '$.name') AS name,
+             json_extract_string(el, '$.quantity') AS q, json_extract_string(el, '$.applyto') AS apply_to,
+             json_extract_string(el, '$.cost') AS c, json_extract_string(el, '$.price') AS p
+      FROM e WHERE json_type(el) = 'OBJECT')
+SELECT id AS hold_id, CAST(i + 1 AS INTEGER) AS line_no,
+       CASE WHEN regexp_full_match(pid, '[+-]?[0-9]+') THEN TRY_CAST(pid AS BIGINT) END AS product_id,
+       name,
+       CASE WHEN regexp_full_match(q, '[+-]?[0-9]+') THEN TRY_CAST(q AS INTEGER) END AS quantity,
+       apply_to,
+       CASE WHEN regexp_full_match(c, '{_NUM}') THEN TRY_CAST(c AS DECIMAL(10,2)) END AS cost,
+       CASE WHEN regexp_full_match(p, '{_NUM}') THEN TRY_CAST(p AS DECIMAL(10,2)) END AS price
+FROM f
+"""
+
+
 def replay_carts(spark: SparkSession, folder: str) -> DataFrame:
     return carts.replay_carts(ShopTables(spark, folder).cart_events)
 
