@@ -18,7 +18,7 @@ from tillhouse.functions.keys import next_ids
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.functions.rules import INTEGER, NUMBER, iso_moment
 from tillhouse.functions.text import field
-from tillhouse.operators import quality
+from tillhouse.operators import quality, tables
 from tillhouse.operators.listings import integer_of
 
 ORDER = ["posted_at", "post_id"]
@@ -121,7 +121,9 @@ def soft_delete_expenses(form_posts: DataFrame, expenses: DataFrame) -> DataFram
 
 
 def soft_deleted_table(expenses: DataFrame, statuses: DataFrame) -> DataFrame:
-    return expenses.drop("status").join(statuses, "id").select(*expenses.columns)
+    """The expense table with the statuses of :func:`soft_delete_expenses` applied."""
+    gone = statuses.filter(F.col("status") == "in_active").select("id")
+    return tables.set_status(expenses, gone, "status", "in_active")
 
 
 def delete_categories(form_posts: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
@@ -167,11 +169,8 @@ def after_staff_removal(verdicts: DataFrame, admins: DataFrame, checkouts: DataF
                         checkout_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(admins, checkouts, checkout_lines) without the removed staff and their sales."""
     gone = verdicts.filter(F.col("verdict") == "removed").select(F.col("staff_id").alias("id"))
-    kept_admins = admins.join(gone, "id", "left_anti")
-    gone_sales = checkouts.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_semi") \
-        .select(F.col("id").alias("sale_id"))
-    kept_checkouts = checkouts.join(gone.withColumnRenamed("id", "user_id"), "user_id", "left_anti")
-    kept_lines = checkout_lines.join(gone_sales, "sale_id", "left_anti")
+    kept_admins, (kept_checkouts, kept_lines) = tables.delete_cascade(
+        admins, gone, [(checkouts, "user_id", "id"), (checkout_lines, "sale_id", "id")])
     return kept_admins, kept_checkouts, kept_lines
 
 
@@ -291,11 +290,6 @@ def company_requests(admins: DataFrame) -> DataFrame:
         F.col("o.created_at").alias("created_at"))
 
 
-def upsert(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``target`` with ``rows`` inserted, or replacing the target rows of the same keys."""
-    return target.join(rows.select(*keys), keys, "left_anti").unionByName(rows.select(*target.columns))
-
-
 def post_deliveries(form_posts: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
     """One verdict row per delivery post, with the delivery's figures when accepted."""
     v = quality.validate_purchases(form_posts).select("post_id", "first_error")

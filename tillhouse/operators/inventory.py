@@ -20,6 +20,7 @@ from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.functions.sequences import chunked_running_sum
 from tillhouse.functions.text import field
 from tillhouse.operators.listings import integer_of
+from tillhouse.operators.tables import generated_columns
 
 
 def pack(col: str = "unit_per_carton") -> Column:
@@ -178,15 +179,12 @@ def flip_latches(products: DataFrame, transitions: DataFrame) -> DataFrame:
 
 def line_totals(checkout_lines: DataFrame) -> DataFrame:
     """Every checkout line plus total_price = quantity × selling_price."""
-    return checkout_lines.withColumn(
-        "total_price", line_amount("quantity", "selling_price").cast(TOTAL_TYPE))
+    return generated_columns(checkout_lines, "checkout_lines")
 
 
 def purchase_totals(purchases: DataFrame) -> DataFrame:
     """id, status, quantity = cartons × units_per_carton, total_cost = quantity × unit_cost."""
-    return purchases.select(
-        "id", "status", delivered_units().alias("quantity"),
-        line_amount(delivered_units(), F.col("unit_cost")).cast(TOTAL_TYPE).alias("total_cost"))
+    return generated_columns(purchases, "purchases").select("id", "status", "quantity", "total_cost")
 
 
 def reverse_purchases(form_posts: DataFrame, purchases: DataFrame) -> DataFrame:

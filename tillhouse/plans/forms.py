@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rules import ISO_DATE, sql_errors, sql_field
-from tillhouse.operators import alerts, forms, inventory, listings, quality
+from tillhouse.operators import alerts, forms, inventory, listings, quality, tables
 from tillhouse.plans import DEFAULT_AS_OF
 from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, write_table
 
@@ -307,8 +307,9 @@ def delete_categories(spark: SparkSession, folder: str, out: str | None = None)
     verdicts = forms.delete_categories(t.form_posts, t.categories, t.products)
     if out:
         verdicts = spark.read.parquet(write_table(verdicts, out, "category_delete_verdicts"))
-        gone = verdicts.filter(F.col("verdict") == "deleted").select(F.col("category_id").alias("id"))
-        write_table(t.categories.join(gone, "id", "left_anti"), out, "categories")
+        asked = verdicts.filter(F.col("verdict") != "unknown").select(F.col("category_id").alias("id"))
+        kept, _ = tables.delete_restricted(t.categories, asked, [(t.products, "category_id")])
+        write_table(kept, out, "categories")
     return verdicts
 
 
@@ -382,7 +383,7 @@ def upsert_company(spark: SparkSession, folder: str, company: DataFrame | None =
     from tillhouse.sources.schemas import COMPANY
     t = ShopTables(spark, folder)
     target = company if company is not None else spark.createDataFrame([], COMPANY)
-    result = forms.upsert(target, forms.company_requests(t.admins), ["id"])
+    result = tables.upsert(target, forms.company_requests(t.admins), ["id"])
     if out:
         write_table(result, out, "company")
     return result
