@@ -1,14 +1,18 @@
 """Current contents of every live till cart from the event stream.
 
 Events are enriched with catalogue names and prices by a stream-static join
-and grouped per cart into ``applyInPandasWithState``.  The state holds only
-the events after the cart's last reset (earlier ones cannot change what is in
-the cart), keyed by seq, so re-delivered copies and late events land in their
-place by seq whatever their arrival.  Each update emits a snapshot of the
-cart; a cart idle for ``ttl`` of event time (measured against the watermark,
-which trails the newest event by ``lateness``) times out, emits a tombstone and
-drops its state.  Readers take each cart's newest snapshot and apply the
-exact ttl cut against the newest event time.
+and grouped into ``applyInPandasWithState`` by a hash bucket of the cart id.
+A bucket's state maps each of its live carts to the events after the cart's
+last reset (earlier ones cannot change what is in the cart), keyed by seq, so
+re-delivered copies and late events land in their place by seq whatever
+their arrival.  Carts idle for ``ttl`` of event time (measured against the
+watermark, which trails the newest event by ``lateness``) expire: they emit a
+tombstone and leave the state, so a bucket holds only live carts and its size
+is bounded by the number of open tills, not by the history.  Keying by bucket
+instead of by cart keeps the Python calls per micro-batch at the number of
+busy buckets.  Each update emits a snapshot of every touched cart; readers
+take each cart's newest snapshot and apply the exact ttl cut against the
+newest event time.
 """
 
 from __future__ import annotations
@@ -28,76 +32,93 @@ from tillhouse.streaming.common import run_folder, run_to_end, table_stream
 
 RESETS = {"clear", "hold", "checkout"}
 SNAPSHOT_SCHEMA = "cart_id bigint, version long, last_ts timestamp_ntz, expired boolean, lines string"
-STATE_SCHEMA = "floor long, events string, last_ts timestamp_ntz"
+STATE_SCHEMA = "carts string"
 LINE_TYPE = "array<struct<line_seq:bigint,name:string,quantity:int,price:string>>"
-
-
-def _none(v):
-    return None if pd.isna(v) else v
-
-
-def _open_lines(events: dict[int, dict]) -> list[dict]:
-    lines: dict[int, dict] = {}
-    for seq in sorted(events):
-        e = events[seq]
-        if e["op"] == "add":
-            lines[seq] = e
-        elif e["op"] == "remove" and e["target_seq"] is not None:
-            lines.pop(int(e["target_seq"]), None)
-        elif e["op"] in RESETS:
+SNAPSHOT_COLUMNS = ["cart_id", "version", "last_ts", "expired", "lines"]
+EVENT_COLUMNS = ["cart_id", "seq", "ts", "op", "target_seq", "known", "name", "quantity", "price"]
+DEFAULT_BUCKETS = 256
+EXPIRED_VERSION = 1 << 62
+
+
+def _missing(v) -> bool:
+    return v is None or v != v
+
+
+def _open_lines(events: dict) -> list[dict]:
+    """Open lines of a cart from its events after the last reset, in seq order."""
+    lines: dict[int, list] = {}
+    for seq in sorted(events, key=int):
+        op, target, known, name, qty, price = events[seq]
+        if op == "add":
+            lines[int(seq)] = events[seq]
+        elif op == "remove" and target is not None:
+            lines.pop(int(target), None)
+        elif op in RESETS:
             lines = {}
-    return [{"line_seq": s, "name": e["name"], "quantity": e["quantity"], "price": e["price"]}
-            for s, e in sorted(lines.items()) if e["known"]]
+    return [{"line_seq": s, "name": e[3], "quantity": e[4], "price": e[5]}
+            for s, e in sorted(lines.items()) if e[2]]
 
 
-def _cart(ttl_ms: int):
+def _bucket_update(ttl_ms: int):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        cart_id = key[0]
-        if state.hasTimedOut:
-            floor, _, last_ts = state.get
-            state.remove()
-            yield pd.DataFrame([(cart_id, 1 << 62, last_ts, True, None)],
-                               columns=["cart_id", "version", "last_ts", "expired", "lines"])
-            return
-        if state.exists:
-            floor, blob, last_ts = state.get
-            events = {int(k): v for k, v in json.loads(blob).items()}
-        else:
-            floor, events, last_ts = 0, {}, None
+        carts = json.loads(state.get[0]) if state.exists else {}
+        out = []
+        touched = set()
         for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                ts = r.ts.to_pydatetime() if hasattr(r.ts, "to_pydatetime") else r.ts
-                last_ts = ts if last_ts is None or ts > last_ts else last_ts
-                if int(r.seq) <= floor:
+            cols = [pdf[c].tolist() for c in EVENT_COLUMNS]
+            for cart_id, seq, ts, op, target, known, name, qty, price in zip(*cols):
+                cid = str(int(cart_id))
+                cart = carts.setdefault(cid, {"floor": 0, "events": {}, "last": 0, "last_us": 0})
+                ts = pd.Timestamp(ts)
+                us = ts.value // 1000
+                if us > cart["last_us"]:
+                    cart["last_us"] = us
+                    cart["last"] = us // 1000
+                touched.add(cid)
+                seq = int(seq)
+                if seq <= cart["floor"]:
                     continue
-                events[int(r.seq)] = {
-                    "op": r.op, "target_seq": _none(r.target_seq), "known": bool(r.known),
-                    "name": _none(r.name),
-                    "quantity": None if pd.isna(r.quantity) else int(r.quantity),
-                    "price": None if pd.isna(r.price) else str(r.price)}
-        resets = [s for s, e in events.items() if e["op"] in RESETS]
-        if resets:
-            floor = max(floor, max(resets))
-            events = {s: e for s, e in events.items() if s > floor}
-        lines = _open_lines(events)
-        last_ms = int(pd.Timestamp(last_ts).value // 1_000_000)
-        state.update((floor, json.dumps(events), last_ts))
-        wm = state.getCurrentWatermarkMs()
-        if last_ms + ttl_ms > wm:
-            state.setTimeoutTimestamp(last_ms + ttl_ms)
-        version = floor * 1_000_000 + len(events)
-        yield pd.DataFrame([(cart_id, version, last_ts, False, json.dumps(lines))],
-                           columns=["cart_id", "version", "last_ts", "expired", "lines"])
+                cart["events"][str(seq)] = [
+                    op, None if _missing(target) else int(target), bool(known),
+                    None if _missing(name) else name, None if _missing(qty) else int(qty),
+                    None if _missing(price) else str(price)]
+        watermark = state.getCurrentWatermarkMs()
+        for cid in list(carts):
+            cart = carts[cid]
+            if cart["last"] + ttl_ms <= watermark:
+                out.append((int(cid), EXPIRED_VERSION, pd.Timestamp(cart["last_us"], unit="us"),
+                            True, None))
+                del carts[cid]
+                touched.discard(cid)
+        for cid in touched:
+            cart = carts[cid]
+            events = cart["events"]
+            resets = [int(s) for s, e in events.items() if e[0] in RESETS]
+            if resets:
+                cart["floor"] = max(cart["floor"], max(resets))
+                cart["events"] = events = {s: e for s, e in events.items() if int(s) > cart["floor"]}
+            version = cart["floor"] * 1_000_000 + len(events)
+            out.append((int(cid), version, pd.Timestamp(cart["last_us"], unit="us"), False,
+                        json.dumps(_open_lines(events))))
+        if carts:
+            state.update((json.dumps(carts),))
+            state.setTimeoutTimestamp(max(min(c["last"] for c in carts.values()) + ttl_ms,
+                                          watermark + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame.from_records(out, columns=SNAPSHOT_COLUMNS)
     return update
 
 
 def cart_snapshots(events: DataFrame, products: DataFrame, ttl: timedelta,
-                   lateness: timedelta) -> DataFrame:
-    """Streaming snapshots of each cart after every update, plus tombstones on expiry."""
+                   lateness: timedelta, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Streaming snapshots of each touched cart after every update, plus tombstones on expiry."""
     cat = products.select(
         F.col("id").alias("product_id"), F.col("name"), "carton_selling_price",
         "unit_selling_price", F.lit(True).alias("known"))
     priced = events.join(cat, "product_id", "left").select(
+        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"),
         "cart_id", "seq", "ts", "op", "target_seq", "quantity",
         F.coalesce("known", F.lit(False)).alias("known"), "name",
         F.when(F.col("apply_to") == "carton", F.col("carton_selling_price"))
@@ -105,8 +126,9 @@ def cart_snapshots(events: DataFrame, products: DataFrame, ttl: timedelta,
         F.col("ts").cast("timestamp").alias("event_time"))
     watermarked = priced.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
     ttl_ms = int(ttl.total_seconds() * 1000)
-    return watermarked.groupBy("cart_id").applyInPandasWithState(
-        _cart(ttl_ms), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return watermarked.groupBy("bucket").applyInPandasWithState(
+        _bucket_update(ttl_ms), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append",
+        GroupStateTimeout.EventTimeTimeout)
 
 
 def live_carts(snapshots: DataFrame, ttl: timedelta) -> DataFrame:
@@ -128,12 +150,13 @@ def live_carts(snapshots: DataFrame, ttl: timedelta) -> DataFrame:
 def run_stream_cart_state(spark: SparkSession, folder: str, landing: str | None = None,
                           run: str | None = None, ttl: timedelta = timedelta(days=1),
                           lateness: timedelta = timedelta(days=3),
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Replay all available cart events and return the live carts."""
     t = ShopTables(spark, folder)
     base = run_folder(spark, "stream_cart_state", run)
     events = table_stream(spark, "cart_events", folder, landing, max_files_per_trigger)
-    snaps = cart_snapshots(events, t.products, ttl, lateness)
+    snaps = cart_snapshots(events, t.products, ttl, lateness, buckets)
     writer = snaps.writeStream.outputMode("append").format("parquet").option("path", f"{base}/snapshots")
     run_to_end(writer, f"{base}/checkpoint")
     return live_carts(spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{base}/snapshots"), ttl)

@@ -4,11 +4,15 @@ Add events are priced by stream-static joins before any state is touched:
 the catalogue gives cost and price for the line's measure, units needed and
 stock on hand; matching enabled promotions give the net price (one row per
 candidate promotion, the smallest id wins in the state function).  Events are
-then grouped per cart into ``applyInPandasWithState``.  Because seq runs from 1
-without gaps in each cart, the state keeps the next expected seq, the open
-lines of the current segment and any events that arrived early; a checkout is
-judged only when every earlier event of its cart is in, so late events are
-never missed and re-delivered copies change nothing.
+then grouped into ``applyInPandasWithState`` by a hash bucket of the cart id
+(one Python call per busy bucket instead of one per cart).  Because seq runs
+from 1 without gaps in each cart, a cart's state is its next expected seq, the
+open lines of its current segment and any events that arrived early; a
+checkout is judged only when every earlier event of its cart is in, so late
+events are never missed and re-delivered copies change nothing.  There is no
+event-time cutoff, so a cart's state is kept for good; once a cart has
+nothing open or pending it shrinks to its next expected seq, which is what
+recognises a copy that is re-delivered much later.
 
 Each micro-batch then gets its sale ids in ``foreachBatch``: the largest id
 already used (stored checkouts and earlier batches) plus the rank among the
@@ -40,7 +44,10 @@ from tillhouse.streaming.common import read_batches, run_folder, run_to_end, tab
 RESETS = {"clear", "hold"}
 JUDGED_SCHEMA = ("cart_id bigint, checkout_seq bigint, user_id bigint, verdict string, total string, "
                  "amount_received string, payment_method string, created_at timestamp_ntz, lines string")
-STATE_SCHEMA = "next_seq long, segment string, pending string"
+STATE_SCHEMA = "carts string"
+JUDGED_COLUMNS = ["cart_id", "checkout_seq", "user_id", "verdict", "total", "amount_received",
+                  "payment_method", "created_at", "lines"]
+DEFAULT_BUCKETS = 256
 POSTED_SCHEMA = ("cart_id bigint, checkout_seq bigint, user_id bigint, verdict string, sale_id bigint, "
                  "total decimal(20,2), paid_amount decimal(20,2), change_given decimal(20,2), "
                  "created_at timestamp_ntz, payment_method string, lines string")
@@ -86,43 +93,54 @@ def _judge(cart_id: int, e: dict, segment: dict) -> tuple:
             pd.Timestamp(e["ts"]), json.dumps(sold))
 
 
-def _advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    cart_id = int(key[0])
-    if state.exists:
-        next_seq, seg_blob, pend_blob = state.get
-        segment, pending = json.loads(seg_blob), json.loads(pend_blob)
-    else:
-        next_seq, segment, pending = 1, {}, {}
+def _advance_cart(cart_id: int, cart: dict, out: list) -> None:
+    """Apply the cart's pending events while they continue its seq without a gap."""
+    pending = cart["pending"]
+    while str(cart["next"]) in pending:
+        e = pending.pop(str(cart["next"]))
+        op = e["op"]
+        if op == "add":
+            cart["segment"][str(e["seq"])] = e
+        elif op == "remove":
+            target = e["target_seq"]
+            if target is not None and target < e["seq"]:
+                cart["segment"].pop(str(target), None)
+        elif op in RESETS:
+            cart["segment"] = {}
+        elif op == "checkout":
+            out.append(_judge(cart_id, e, cart["segment"]))
+            cart["segment"] = {}
+        cart["next"] += 1
+
+
+def _bucket_advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    carts = json.loads(state.get[0]) if state.exists else {}
+    touched = set()
     for pdf in batches:
         for r in pdf.itertuples(index=False):
+            cid = str(int(r.cart_id))
+            cart = carts.setdefault(cid, {"next": 1})
+            cart.setdefault("segment", {})
+            cart.setdefault("pending", {})
+            touched.add(cid)
             seq = int(r.seq)
-            if seq < next_seq:
+            if seq < cart["next"]:
                 continue
             e = _event(r)
-            old = pending.get(str(seq))
+            old = cart["pending"].get(str(seq))
             # several rows per add when several promotions match: keep the smallest id
             if old is None or (e["promo_id"] is not None and (
                     old["promo_id"] is None or e["promo_id"] < old["promo_id"])):
-                pending[str(seq)] = e
-    out = []
-    while str(next_seq) in pending:
-        e = pending.pop(str(next_seq))
-        op = e["op"]
-        if op == "add":
-            segment[str(e["seq"])] = e
-        elif op == "remove":
-            target = e["target_seq"]
-            if target is not None and target < e["seq"]:
-                segment.pop(str(target), None)
-        elif op in RESETS:
-            segment = {}
-        elif op == "checkout":
-            out.append(_judge(cart_id, e, segment))
-            segment = {}
-        next_seq += 1
-    state.update((next_seq, json.dumps(segment), json.dumps(pending)))
-    yield pd.DataFrame(out, columns=["cart_id", "checkout_seq", "user_id", "verdict", "total",
-                                     "amount_received", "payment_method", "created_at", "lines"])
+                cart["pending"][str(seq)] = e
+    out: list = []
+    for cid in touched:
+        cart = carts[cid]
+        _advance_cart(int(cid), cart, out)
+        if not cart["segment"] and not cart["pending"]:
+            carts[cid] = {"next": cart["next"]}
+    state.update((json.dumps(carts, separators=(",", ":")),))
+    if out:
+        yield pd.DataFrame.from_records(out, columns=JUDGED_COLUMNS)
 
 
 def priced_events(events: DataFrame, products: DataFrame, product_promos: DataFrame) -> DataFrame:
@@ -147,15 +165,16 @@ def priced_events(events: DataFrame, products: DataFrame, product_promos: DataFr
     m = j.join(promos, cond, "left")
     net = carts.net_price(F.col("price"), F.col("discount_type"), F.col("discount_value"))
     return m.select(
-        "cart_id", "seq", "ts", "user_id", "op", "target_seq", "product_id", "quantity", "apply_to",
+        F.pmod(F.xxhash64("cart_id"), F.lit(DEFAULT_BUCKETS)).alias("bucket"), "cart_id", "seq", "ts", "user_id", "op", "target_seq", "product_id", "quantity", "apply_to",
         "payment_method", "amount_received", "stock_ok", "cost", "promo_id",
         net.alias("net_price"), line_amount("quantity", net).cast(TOTAL_TYPE).alias("line_total"))
 
 
 def judged_stream(events: DataFrame, products: DataFrame, product_promos: DataFrame) -> DataFrame:
+    """Streaming verdicts of checkouts, each emitted once when its cart's prefix is complete."""
     priced = priced_events(events, products, product_promos)
-    return priced.groupBy("cart_id").applyInPandasWithState(
-        _advance, JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return priced.groupBy("bucket").applyInPandasWithState(
+        _bucket_advance, JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
 def _poster(spark: SparkSession, base: str, checkouts: DataFrame, products: DataFrame):

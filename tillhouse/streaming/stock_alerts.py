@@ -1,18 +1,21 @@
 """Every low-stock threshold crossing over a stream of stock movements.
 
 Movements (deliveries, reversals, sales) are joined to the static catalogue
-for the opening stock, threshold and latch, then grouped by product into
-``applyInPandasWithState``: the state is just (balance, latch) per product, so
-it stays tiny however long the stream runs.  Within a micro-batch a product's
-movements are sorted by (ts, kind, source_id); across micro-batches the
-stream must deliver each product's movements in that order (a ledger feed
-does).  A product's group in one micro-batch is bounded by the trigger size,
-so a best-selling product does not grow a task without bound.  Crossings go
+for the opening stock, threshold and latch, then grouped into
+``applyInPandasWithState`` by a hash bucket of the product id (one Python call
+per busy bucket rather than per product).  The state is just (balance, latch)
+per product of the bucket, so it is bounded by the catalogue however long the
+stream runs.  Within a micro-batch a product's movements are sorted by
+(ts, kind, source_id); across micro-batches the stream must deliver each
+product's movements in that order (a ledger feed does).  A bucket's rows in
+one micro-batch are bounded by the trigger size, so a best-selling product
+does not grow a task without bound.  Crossings go
 to a file sink whose commit log makes them exactly-once across restarts.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,39 +30,45 @@ from tillhouse.streaming.common import run_folder, run_to_end, table_stream
 MOVEMENT_SCHEMA = "product_id bigint, ts timestamp_ntz, kind string, source_id bigint, delta bigint"
 CROSSING_SCHEMA = ("product_id bigint, ts timestamp_ntz, kind string, source_id bigint, "
                    "balance bigint, transition string")
-STATE_SCHEMA = "balance long, latch boolean"
+STATE_SCHEMA = "products string"
+CROSSING_COLUMNS = ["product_id", "ts", "kind", "source_id", "balance", "transition"]
+DEFAULT_BUCKETS = 256
 
 
 def _crossings(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    known = json.loads(state.get[0]) if state.exists else {}
     moves = pd.concat(list(batches), ignore_index=True)
-    moves = moves.sort_values(["ts", "kind", "source_id"], kind="mergesort")
-    if state.exists:
-        balance, latch = state.get
-    else:
-        balance = int(moves["_open"].iloc[0])
-        latch = bool(moves["_latch0"].iloc[0])
-    threshold = moves["threshold"].iloc[0]
+    moves = moves.sort_values(["product_id", "ts", "kind", "source_id"], kind="mergesort")
     out = []
-    for ts, kind, source_id, delta in zip(moves["ts"], moves["kind"], moves["source_id"],
-                                          moves["delta"]):
+    cols = [moves[c].tolist() for c in ("product_id", "ts", "kind", "source_id", "delta", "_open",
+                                        "threshold", "_latch0")]
+    for pid, ts, kind, source_id, delta, opening, threshold, latch0 in zip(*cols):
+        p = str(int(pid))
+        if p not in known:
+            known[p] = [int(opening), bool(latch0)]
+        balance, latch = known[p]
         balance += int(delta)
-        if pd.isna(threshold):
-            continue
-        low = balance <= int(threshold)
-        if low != latch:
-            out.append((key[0], ts, kind, source_id, balance, "turned_low" if low else "recovered"))
-            latch = low
-    state.update((balance, latch))
-    yield pd.DataFrame(out, columns=["product_id", "ts", "kind", "source_id", "balance", "transition"])
-
-
-def crossings_stream(movements: DataFrame, products: DataFrame) -> DataFrame:
+        if threshold == threshold and threshold is not None:
+            low = balance <= int(threshold)
+            if low != latch:
+                out.append((int(pid), ts, kind, int(source_id), balance,
+                            "turned_low" if low else "recovered"))
+                latch = low
+        known[p] = [balance, latch]
+    state.update((json.dumps(known, separators=(",", ":")),))
+    if out:
+        yield pd.DataFrame.from_records(out, columns=CROSSING_COLUMNS)
+
+
+def crossings_stream(movements: DataFrame, products: DataFrame,
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming threshold crossings of a movement stream."""
     info = products.select(F.col("id").alias("product_id"),
                            F.col("quantity").cast("long").alias("_open"), "threshold",
                            F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
-    joined = movements.join(info, "product_id")
-    return joined.groupBy("product_id").applyInPandasWithState(
+    joined = movements.join(info, "product_id").withColumn(
+        "bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
+    return joined.groupBy("bucket").applyInPandasWithState(
         _crossings, CROSSING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
