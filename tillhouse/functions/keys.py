@@ -47,3 +47,14 @@ def next_ids(df: DataFrame, existing: DataFrame, order_cols: list[str], out: str
     base = existing.select(F.coalesce(F.max(existing_key), F.lit(0)).cast("bigint")).scalar()
     ranked = rank_in_order(df, order_cols, "_rank", bucket)
     return ranked.withColumn(out, base + F.col("_rank")).drop("_rank")
+
+
+def constant_rows(spark, names: list[str], rows: list[tuple]) -> DataFrame:
+    """A small fixed table built on the JVM (no Python-side data), e.g. the three periods."""
+    structs = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def empty_like(spark, schema) -> DataFrame:
+    """An empty DataFrame with ``schema`` (a StructType), built without Python-side rows."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

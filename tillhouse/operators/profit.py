@@ -29,6 +29,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import constant_rows
 from tillhouse.functions.money import TOTAL_TYPE, line_amount, total_of
 from tillhouse.functions.periods import in_period, in_range, period_range
 
@@ -203,8 +204,8 @@ def period_kpis(checkouts: DataFrame, checkout_lines: DataFrame, products: DataF
         total_of(F.col("total_sales")).alias("total_sales"),
         total_of(F.col("cogs")).alias("cogs"),
         total_of(F.col("total_expenses")).alias("total_expenses"))
-    periods = spark.createDataFrame([("day", 0), ("month", 1), ("year", 2)],
-                                    "period string, period_order int")
+    periods = constant_rows(spark, ["period", "period_order"],
+                            [("day", 0), ("month", 1), ("year", 2)])
     out = periods.join(sums, "period", "left").select(
         "period", "period_order",
         F.coalesce("sale_count", F.lit(0).cast("bigint")).alias("sale_count"),

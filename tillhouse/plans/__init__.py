@@ -3,7 +3,7 @@
 Every job here takes ``(spark, folder)`` plus keyword parameters with defaults
 and returns a lazy DataFrame.  Jobs whose work includes writing new table
 states accept an ``out`` folder; without it they only return the result.
-Reference SQL for checking a job stands beside it as a module constant named
+SQL stating what a job returns stands beside it as a module constant named
 for what it computes.
 """
 

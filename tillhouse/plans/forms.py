@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import empty_like
 from tillhouse.functions.rules import ISO_DATE, sql_errors, sql_field
 from tillhouse.operators import alerts, forms, inventory, listings, quality, tables
 from tillhouse.plans import DEFAULT_AS_OF
@@ -382,7 +383,7 @@ def upsert_company(spark: SparkSession, folder: str, company: DataFrame | None =
     """
     from tillhouse.sources.schemas import COMPANY
     t = ShopTables(spark, folder)
-    target = company if company is not None else spark.createDataFrame([], COMPANY)
+    target = company if company is not None else empty_like(spark, COMPANY)
     result = tables.upsert(target, forms.company_requests(t.admins), ["id"])
     if out:
         write_table(result, out, "company")

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.keys import empty_like
 from tillhouse.session import shared_work_dir
 from tillhouse.sources.schemas import SCHEMAS
 
@@ -56,8 +57,9 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn("batch_id", F.lit(None).cast("bigint"))
+        from pyspark.sql.types import _parse_datatype_string
+        struct = _parse_datatype_string(schema) if isinstance(schema, str) else schema
+        return empty_like(spark, struct).withColumn("batch_id", F.lit(None).cast("bigint"))
 
 
 def run_to_end(writer, checkpoint: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.operators.profit import completed_headers
 from tillhouse.sources import ShopTables
-# Reference SQL: once every line is in, the totals equal the batch daily gross profit.
+# Checking SQL: once every line is in, the totals equal the batch daily gross profit.
 from tillhouse.plans.reports import DAILY_GROSS_PROFIT_SQL as STREAM_DAILY_SALES_SQL
 from tillhouse.streaming.common import batch_writer, read_batches, run_folder, run_to_end, table_stream
 

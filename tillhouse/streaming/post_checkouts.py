@@ -37,7 +37,7 @@ from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.operators import carts
 from tillhouse.operators.checkout import SUPPORTED_METHODS
 from tillhouse.sources import ShopTables
-# Reference SQL: over one arrival of events the stream numbers sales as the batch job does.
+# Checking SQL: over one arrival of events the stream numbers sales as the batch job does.
 from tillhouse.plans.till import POST_CHECKOUTS_SQL as STREAM_POST_CHECKOUTS_SQL
 from tillhouse.streaming.common import read_batches, run_folder, run_to_end, table_stream
 
