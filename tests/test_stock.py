@@ -57,3 +57,9 @@ def test_nightly_rerun_changes_nothing(spark, small_folder):
     again = {r["task"]: r["affected_rows"] for r in rows(stock.nightly_maintenance(spark, merged))}
     assert again == {"stock_sweep": 0, "promo_expiry": 0, "held_cart_purge": 0}
     assert t.products.count() == spark.read.parquet(f"{out}/products.parquet").count()
+
+
+def test_crossings_and_current_stock_match_sql(spark, folder, duck, odd_folder):
+    for f, con in ((folder, duck), (odd_folder, duck_for(odd_folder))):
+        assert_matches_sql(stock.stock_crossings(spark, f), con, stock.STOCK_CROSSINGS_SQL)
+        assert_matches_sql(stock.current_stock(spark, f), con, stock.CURRENT_STOCK_SQL)

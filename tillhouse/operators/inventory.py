@@ -226,3 +226,10 @@ def reversal_rows(reversals: DataFrame, purchases: DataFrame) -> DataFrame:
         "id", "product_id", "supplier_id", "cartons", "units_per_carton", "unit_cost",
         F.format_string("reversal of purchase %d", F.col("purchase_id")).alias("note"),
         F.lit("reverse").alias("status"), "created_at")
+
+
+def current_stock(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
+                  checkout_lines: DataFrame) -> DataFrame:
+    """id, quantity: stored stock plus deliveries, less reversals and units sold."""
+    moves = movements(products, purchases, checkouts, checkout_lines).select("product_id", "delta")
+    return _apply_delta(products, moves)

@@ -121,6 +121,24 @@ FROM j
 """
 
 
+STOCK_CROSSINGS_SQL = f"""
+WITH ledger AS ({STOCK_LEDGER_SQL}),
+x AS (SELECT l.*, COALESCE(p.low_stock, false) AS latch0, l.balance <= p.threshold AS low,
+             LAG(l.balance <= p.threshold) OVER (PARTITION BY l.product_id
+                                                 ORDER BY l.ts, l.kind, l.source_id) AS prev_low
+      FROM ledger l JOIN products p ON p.id = l.product_id WHERE p.threshold IS NOT NULL)
+SELECT product_id, ts, kind, source_id, balance,
+       CASE WHEN low THEN 'turned_low' ELSE 'recovered' END AS transition
+FROM x WHERE low <> COALESCE(prev_low, latch0)
+"""
+
+CURRENT_STOCK_SQL = f"""
+WITH m AS (SELECT product_id, SUM(delta) AS d FROM ({STOCK_LEDGER_SQL}) GROUP BY 1)
+SELECT p.id, CAST(p.quantity + COALESCE(m.d, 0) AS BIGINT) AS quantity
+FROM products p LEFT JOIN m ON m.product_id = p.id
+"""
+
+
 def _ts(as_of) -> str:
     return (as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))) \
         .isoformat(sep=" ")
@@ -153,6 +171,19 @@ def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_ledger(t.products, t.purchases, t.checkouts, t.checkout_lines)
 
 
+def stock_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every low-stock threshold crossing along the stock ledger (batch twin of the stream)."""
+    t = ShopTables(spark, folder)
+    ledger = inventory.stock_ledger(t.products, t.purchases, t.checkouts, t.checkout_lines)
+    return inventory.stock_crossings(t.products, ledger)
+
+
+def current_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock of every product after all deliveries, reversals and sales."""
+    t = ShopTables(spark, folder)
+    return inventory.current_stock(t.products, t.purchases, t.checkouts, t.checkout_lines)
+
+
 def deplete_stock(spark: SparkSession, folder: str) -> DataFrame:
     t = ShopTables(spark, folder)
     return inventory.deplete_stock(t.products, t.checkouts, t.checkout_lines)

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillhouse.operators import inventory
+# Checking SQL: the final crossings equal the batch crossings along the ledger.
+from tillhouse.plans.stock import STOCK_CROSSINGS_SQL as STREAM_STOCK_ALERTS_SQL
 from tillhouse.sources import ShopTables
 from tillhouse.streaming.common import run_folder, run_to_end, table_stream
 
@@ -100,20 +102,3 @@ def run_stream_stock_alerts(spark: SparkSession, folder: str, landing: str | Non
 
 def stream_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_stock_alerts(spark, folder)
-
-
-def _crossings_sql() -> str:
-    from tillhouse.plans.stock import STOCK_LEDGER_SQL
-    return f"""
-WITH ledger AS ({STOCK_LEDGER_SQL}),
-x AS (SELECT l.*, COALESCE(p.low_stock, false) AS latch0, l.balance <= p.threshold AS low,
-             LAG(l.balance <= p.threshold) OVER (PARTITION BY l.product_id
-                                                 ORDER BY l.ts, l.kind, l.source_id) AS prev_low
-      FROM ledger l JOIN products p ON p.id = l.product_id WHERE p.threshold IS NOT NULL)
-SELECT product_id, ts, kind, source_id, balance,
-       CASE WHEN low THEN 'turned_low' ELSE 'recovered' END AS transition
-FROM x WHERE low <> COALESCE(prev_low, latch0)
-"""
-
-
-STREAM_STOCK_ALERTS_SQL = _crossings_sql()
