@@ -103,3 +103,14 @@ def test_hot_product_ledger_across_hours(spark):
             want.append((r["kind"], r["source_id"]))
             latch = low
     assert sorted((r["kind"], r["source_id"]) for r in crossings) == sorted(want) and want
+
+
+def test_rank_with_one_hot_timestamp(spark):
+    from tillhouse.functions.keys import rank_in_order
+    at = datetime(2025, 1, 1, 9, 0)
+    # most rows share one moment: the rank must still follow post_id and be dense
+    rows_ = [(i, at) for i in range(5000)] + [(5000 + i, at + timedelta(minutes=i)) for i in range(1, 50)]
+    random.Random(1).shuffle(rows_)
+    df = spark.createDataFrame(rows_, "post_id bigint, posted_at timestamp_ntz").repartition(7)
+    got = sorted((r["posted_at"], r["post_id"], r["rank"]) for r in rows(rank_in_order(df, ["posted_at", "post_id"])))
+    assert [g[2] for g in got] == list(range(1, len(rows_) + 1))

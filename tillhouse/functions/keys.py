@@ -1,51 +1,55 @@
 """Key assignment: dense ranks in a total order without a single-task sort.
 
 A global ``row_number()`` over an unpartitioned window sends every row to one
-task.  ``rank_in_order`` instead cuts the order into time buckets (the first
-order column truncated to the minute): rows are numbered inside each bucket
-in parallel, each bucket's running offset comes from a small per-bucket count
-table, and rank = offset + number.  The count table has one row per busy
-minute, so its size is bounded by the calendar span, not by the data volume.
+task.  ``rank_in_order`` instead range-partitions the rows on the full order
+(Spark samples the order columns, so even one hot timestamp is split by the
+columns after it), sorts inside each partition and numbers rows locally.
+That numbered set is checkpointed, so the per-partition counts and the rows
+come from the same materialisation; each partition's offset is the running
+sum of the counts of the partitions before it, a table with one row per
+partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.lineage import materialize
 
-def rank_in_order(df: DataFrame, order_cols: list[str], out: str = "rank",
-                  bucket: Column | None = None) -> DataFrame:
-    """Add ``out`` = 1-based position of each row in the order ``order_cols``.
+_PARTITION_SHIFT = 33
+
+
+def rank_in_order(df: DataFrame, order_cols: list[str], out: str = "rank") -> DataFrame:
+    """Add ``out`` = 1-based position of each row in ascending ``order_cols`` order.
 
     ``order_cols`` must identify rows uniquely (end it in a key) so the rank is
-    deterministic.  ``bucket`` must be non-decreasing along that order; by
-    default it is the first order column truncated to the minute.
+    deterministic.
     """
-    if bucket is None:
-        bucket = F.date_trunc("minute", F.col(order_cols[0]).cast("timestamp"))
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)).alias("_offset"))
-    numbered = b.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    return (numbered.join(offsets, "_bucket")
-            .withColumn(out, (F.col("_offset") + F.col("_r")).cast("bigint"))
-            .drop("_bucket", "_offset", "_r"))
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(df.repartitionByRange(parts, *order_cols)
+                          .sortWithinPartitions(*order_cols)
+                          .withColumn("_mid", F.monotonically_increasing_id()))
+    pid = F.shiftrightunsigned(F.col("_mid"), _PARTITION_SHIFT)
+    tagged = ordered.withColumn("_pid", pid).withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    return (tagged.join(offsets, "_pid")
+            .withColumn(out, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
+            .drop("_mid", "_pid", "_local", "_offset"))
 
 
 def next_ids(df: DataFrame, existing: DataFrame, order_cols: list[str], out: str = "id",
-             existing_key: str = "id", bucket: Column | None = None) -> DataFrame:
+             existing_key: str = "id") -> DataFrame:
     """Give each row of ``df`` the id ``max(existing.id) + rank`` in ``order_cols`` order.
 
     The largest existing id is a scalar subquery, evaluated once.
     """
     base = existing.select(F.coalesce(F.max(existing_key), F.lit(0)).cast("bigint")).scalar()
-    ranked = rank_in_order(df, order_cols, "_rank", bucket)
+    ranked = rank_in_order(df, order_cols, "_rank")
     return ranked.withColumn(out, base + F.col("_rank")).drop("_rank")
 
 

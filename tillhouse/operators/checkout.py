@@ -117,7 +117,6 @@ def sale_headers(posted: DataFrame, admins: DataFrame) -> DataFrame:
 
 def sale_line_rows(sold: DataFrame, checkout_lines: DataFrame) -> DataFrame:
     """New checkout_lines rows with the next line ids, in (sale_id, line_seq) order."""
-    numbered = next_ids(sold, checkout_lines, ["sale_id", "line_seq"], out="id",
-                        bucket=F.floor(F.col("sale_id") / 1024))
+    numbered = next_ids(sold, checkout_lines, ["sale_id", "line_seq"], out="id")
     return numbered.select("id", "sale_id", "product_id", "quantity", "cost_price", "apply_to",
                            "selling_price")
