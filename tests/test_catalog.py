@@ -97,3 +97,44 @@ def test_entity_counts_null_company_counts_once(spark):
     val = sup.sparkSession.range(1).select(rankings._distinct_with_null(sup, "company")).first()[0]
     assert val == 3
     assert Decimal("1") == Decimal("1.00")
+
+
+def test_date_labels(spark):
+    from datetime import datetime
+    from tillhouse.functions.text import day_label, ordinal_day_label
+    df = spark.createDataFrame([(datetime(2025, 3, 1, 13, 5),), (datetime(2025, 3, 2, 9, 0),),
+                                (datetime(2025, 3, 11, 0, 0),), (datetime(2025, 3, 23, 12, 0),)],
+                               "t timestamp_ntz")
+    got = rows(df.select(ordinal_day_label("t").alias("o"), day_label("t").alias("d")))
+    assert [r["o"] for r in got] == ["1st-March-2025, 1:05 PM", "2nd-March-2025, 9:00 AM",
+                                     "11th-March-2025, 12:00 AM", "23rd-March-2025, 12:00 PM"]
+    assert got[1]["d"] == "Mar-02-2025"
+
+
+def test_last_login_takes_the_later_of_stored_and_logged(spark):
+    from datetime import datetime
+    admins = spark.createDataFrame([(1, "a", datetime(2025, 1, 1)), (2, "b", None), (3, "c", datetime(2025, 3, 1))],
+                                   "id bigint, username string, last_login timestamp_ntz")
+    logins = spark.createDataFrame([(1, datetime(2025, 2, 1)), (1, datetime(2024, 1, 1)), (2, datetime(2025, 1, 5))],
+                                   "user_id bigint, ts timestamp_ntz")
+    got = {r["id"]: r["last_login"] for r in rows(listings.last_login(admins, logins))}
+    assert got == {1: datetime(2025, 2, 1), 2: datetime(2025, 1, 5), 3: datetime(2025, 3, 1)}
+    plain = {r["id"]: r["last_login_label"] for r in rows(listings.last_login(admins))}
+    assert plain[1] == "2025-Jan-01 00:00:00" and plain[2] is None
+
+
+def test_company_profiles_against_brute_force(spark, folder):
+    from tillhouse.plans import forms
+    admins = rows(spark.read.parquet(f"{folder}/admins.parquet"))
+    owners = {}
+    for a in admins:
+        cid = a["company_id"]
+        if cid is None or cid <= 0:
+            continue
+        rank = (not (a["role"] == "admin" and bool(a["is_active"])), a["id"])
+        if cid not in owners or rank < owners[cid][0]:
+            owners[cid] = (rank, a["id"])
+    got = {r["id"]: r["admin_id"] for r in rows(forms.upsert_company(spark, folder))}
+    assert got == {cid: o[1] for cid, o in owners.items()}
+    staff = {r["id"]: r["company_id"] for r in rows(forms.staff_company(spark, folder))}
+    assert all(staff[a["id"]] == (a["company_id"] if a["company_id"] in owners else 0) for a in admins)

@@ -109,11 +109,12 @@ def union_alerts(parts: list[DataFrame]) -> DataFrame:
 
 
 def notification_feed(notifications: DataFrame, role: str | None, k: int = 20,
-                      strict: bool = False) -> DataFrame:
+                      strict: bool = False, tie_break: tuple[str, ...] = ("id",)) -> DataFrame:
     """The k newest unread alerts a role sees in the header bell.
 
     Admins and managers see every unread alert.  Other roles see unread
     promotions and every low_stock alert, read or not, unless ``strict``.
+    Alerts of the same moment are ordered by ``tie_break``, newest first.
     """
     unread = ~F.coalesce(F.col("is_read"), F.lit(False))
     if role in FULL_FEED_ROLES:
@@ -122,13 +123,16 @@ def notification_feed(notifications: DataFrame, role: str | None, k: int = 20,
         cond = unread & F.col("type").isin("promo", "low_stock")
     else:
         cond = (unread & (F.col("type") == "promo")) | (F.col("type") == "low_stock")
-    return notifications.filter(cond).orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+    order = [F.desc_nulls_last("created_at")] + [F.desc(c) for c in tie_break]
+    return notifications.filter(cond).orderBy(*order).limit(k)
 
 
-def activity_feed(activity_logs: DataFrame, k: int = 50) -> DataFrame:
-    """The k newest unread staff actions."""
+def activity_feed(activity_logs: DataFrame, k: int = 50,
+                  tie_break: tuple[str, ...] = ("id",)) -> DataFrame:
+    """The k newest unread staff actions; same-moment actions ordered by ``tie_break``."""
     unread = ~F.coalesce(F.col("is_read"), F.lit(False))
-    return activity_logs.filter(unread).orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+    order = [F.desc_nulls_last("created_at")] + [F.desc(c) for c in tie_break]
+    return activity_logs.filter(unread).orderBy(*order).limit(k)
 
 
 FORM_ACTIONS = {

@@ -13,13 +13,7 @@ from tillhouse.plans import DEFAULT_AS_OF
 from tillhouse.sources import ShopTables
 
 
-def notification_events(spark: SparkSession, folder: str,
-                        as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """Alert rows for new products, cost rises, deliveries and reversals, expenses,
-    promotions, account changes, stock transitions and promotion expiries.
-
-    Each gets an id in (created_at, table_name, type, row_id) order and starts unread.
-    """
+def _alert_rows(spark: SparkSession, folder: str, as_of: datetime | str) -> DataFrame:
     t = ShopTables(spark, folder)
     parts = [
         alerts.new_product_alerts(forms.admit_new_products(t.form_posts, t.products)),
@@ -31,10 +25,20 @@ def notification_events(spark: SparkSession, folder: str,
         alerts.stock_transition_alerts(inventory.stock_transitions(t.products), as_of),
         alerts.promo_expiry_alerts(maintenance.expire_promos(t.product_promos, as_of), as_of),
     ]
-    rows = alerts.union_alerts(parts)
+    return alerts.union_alerts(parts).withColumn("is_read", F.lit(False))
+
+
+def notification_events(spark: SparkSession, folder: str,
+                        as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """Alert rows for new products, cost rises, deliveries and reversals, expenses,
+    promotions, account changes, stock transitions and promotion expiries.
+
+    Each gets an id in (created_at, table_name, type, row_id) order and starts unread.
+    """
+    rows = _alert_rows(spark, folder, as_of)
     empty = spark.range(0).select(F.lit(0).cast("bigint").alias("id"))
     numbered = next_ids(rows, empty, ["created_at", "table_name", "type", "row_id"], out="id")
-    return numbered.select("id", *alerts.ALERT_COLUMNS, F.lit(False).alias("is_read"))
+    return numbered.select("id", *alerts.ALERT_COLUMNS, "is_read")
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,22 +47,18 @@ def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.audit_trail(t.form_posts, t.checkouts, t.admins)
 
 
-def _activity_logs(spark: SparkSession, folder: str) -> DataFrame:
-    trail = audit_trail(spark, folder)
-    empty = spark.range(0).select(F.lit(0).cast("bigint").alias("id"))
-    return next_ids(trail, empty, ["created_at", "source", "source_id"], out="id").withColumn(
-        "is_read", F.lit(False))
-
-
 def notification_feed(spark: SparkSession, folder: str, role: str | None = "cashier",
                       k: int = 20, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """The newest unread alerts the role sees, at most ``k``."""
-    return alerts.notification_feed(notification_events(spark, folder, as_of), role, k)
+    """The newest unread alerts the role sees, at most ``k``: a top-k over the alert
+    rows, tie-broken by their natural key, so no alert needs an id first."""
+    return alerts.notification_feed(_alert_rows(spark, folder, as_of), role, k,
+                                    tie_break=("table_name", "type", "row_id"))
 
 
 def activity_feed(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
     """The ``k`` newest unread staff actions."""
-    return alerts.activity_feed(_activity_logs(spark, folder), k)
+    trail = audit_trail(spark, folder).withColumn("is_read", F.lit(False))
+    return alerts.activity_feed(trail, k, tie_break=("source", "source_id"))
 
 
 def dashboard_page(spark: SparkSession, folder: str, user_id: int = 1, role: str = "admin",

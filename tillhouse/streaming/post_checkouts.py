@@ -74,7 +74,9 @@ def _event(r) -> dict:
 
 def _judge(cart_id: int, e: dict, segment: dict) -> tuple:
     lines = [segment[k] for k in sorted(segment, key=int) if segment[k]["ok"]]
-    total = sum((Decimal(x["line_total"]) for x in lines), Decimal("0.00"))
+    # like SQL sum, a line without a total (no quantity) adds nothing but still counts
+    total = sum((Decimal(x["line_total"]) for x in lines if x["line_total"] is not None),
+                Decimal("0.00"))
     method, amount = e["payment_method"], e["amount_received"]
     if method is None or method == "":
         verdict = "no_method"
