@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.operators.profit import completed_headers
 from tillhouse.sources import ShopTables
-# Checking SQL: once every line is in, the totals equal the batch daily gross profit.
-from tillhouse.plans.reports import DAILY_GROSS_PROFIT_SQL as STREAM_DAILY_SALES_SQL
+from tillhouse.plans.reports import DAILY_GROSS_PROFIT_SQL
 from tillhouse.streaming.common import batch_writer, read_batches, run_folder, run_to_end, table_stream
 
 RESULT_SCHEMA = "day date, total_sales decimal(20,2), cogs decimal(20,2), gross_profit decimal(20,2)"
@@ -57,3 +56,6 @@ def run_stream_daily_sales(spark: SparkSession, folder: str, landing: str | None
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_daily_sales(spark, folder)
 
+
+# Checking SQL: once every line is in, the totals equal the batch daily gross profit.
+STREAM_DAILY_SALES_SQL = DAILY_GROSS_PROFIT_SQL

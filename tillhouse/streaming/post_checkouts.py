@@ -37,8 +37,7 @@ from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.operators import carts
 from tillhouse.operators.checkout import SUPPORTED_METHODS
 from tillhouse.sources import ShopTables
-# Checking SQL: over one arrival of events the stream numbers sales as the batch job does.
-from tillhouse.plans.till import POST_CHECKOUTS_SQL as STREAM_POST_CHECKOUTS_SQL
+from tillhouse.plans.till import POST_CHECKOUTS_SQL
 from tillhouse.streaming.common import read_batches, run_folder, run_to_end, table_stream
 
 RESETS = {"clear", "hold"}
@@ -251,3 +250,6 @@ def run_stream_post_checkouts(spark: SparkSession, folder: str, landing: str | N
 def stream_post_checkouts(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_post_checkouts(spark, folder)
 
+
+# Checking SQL: over one arrival of events the stream numbers sales as the batch job does.
+STREAM_POST_CHECKOUTS_SQL = POST_CHECKOUTS_SQL

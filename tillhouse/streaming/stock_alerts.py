@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillhouse.operators import inventory
-# Checking SQL: the final crossings equal the batch crossings along the ledger.
-from tillhouse.plans.stock import STOCK_CROSSINGS_SQL as STREAM_STOCK_ALERTS_SQL
+from tillhouse.plans.stock import STOCK_CROSSINGS_SQL
 from tillhouse.sources import ShopTables
 from tillhouse.streaming.common import run_folder, run_to_end, table_stream
 
@@ -102,3 +101,7 @@ def run_stream_stock_alerts(spark: SparkSession, folder: str, landing: str | Non
 
 def stream_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_stock_alerts(spark, folder)
+
+
+# Checking SQL: the final crossings equal the batch crossings along the ledger.
+STREAM_STOCK_ALERTS_SQL = STOCK_CROSSINGS_SQL
