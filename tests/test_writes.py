@@ -89,3 +89,15 @@ def test_stock_jobs_write_new_states(spark, small_folder):
     out = _out()
     series = reports.cumulative_net_profit(spark, small_folder, out=out)
     assert series.count() == reports.cumulative_net_profit(spark, small_folder).count()
+
+
+def test_alert_writes_are_replaced_on_rerun(spark, small_folder):
+    out = _out()
+    first = stock.stock_transitions(spark, small_folder, out=out).count()
+    stock.stock_transitions(spark, small_folder, out=out)
+    stock.expire_promos(spark, small_folder, out=out)
+    stock.expire_promos(spark, small_folder, out=out)
+    alerts = _read(spark, out, "notifications")
+    assert alerts.filter(F.col("batch").startswith("stock_sweep")).count() == first
+    expired = stock.expire_promos(spark, small_folder).count()
+    assert alerts.filter(F.col("batch").startswith("promo_expiry")).count() == expired

@@ -9,7 +9,7 @@ from tillhouse.functions.keys import empty_like
 from tillhouse.functions.rules import ISO_DATE, sql_errors, sql_field
 from tillhouse.operators import alerts, forms, inventory, listings, quality, tables
 from tillhouse.plans import DEFAULT_AS_OF
-from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, write_table
+from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, write_batch, write_table
 
 _PROMO_ORDER_SQL = (
     f"CASE WHEN regexp_full_match({sql_field('start_at')}, '{ISO_DATE}') "
@@ -397,12 +397,14 @@ def staff_company(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
-                    user_id: int | None = None) -> DataFrame:
+                    user_id: int | None = None, batch: str = "post_deliveries") -> DataFrame:
     """Delivery posts judged and posted.
 
     With ``out``: accepted deliveries are appended to purchases, their units
     added to stock, each booked as an active expense, cost rises alerted, the
-    low-stock sweep run on the new stock, and refused posts quarantined.
+    low-stock sweep run on the new stock, and refused posts quarantined.  The
+    alerts go to the notifications partition named by ``batch``, which a re-run
+    replaces.
     """
     t = ShopTables(spark, folder)
     posted = forms.post_deliveries(t.form_posts, t.products, t.purchases)
@@ -431,8 +433,8 @@ def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
         rises = acc.filter(F.col("cost_direction") == "increase").select(
             "purchase_id", "product_id", F.lit(None).cast("decimal(10,2)").alias("old_cost"),
             F.col("unit_cost").alias("new_cost"), F.col("cost_direction").alias("direction"))
-        write_table(alerts.union_alerts([alerts.cost_rise_alerts(rises, new_rows),
+        write_batch(alerts.union_alerts([alerts.cost_rise_alerts(rises, new_rows),
                                          alerts.stock_transition_alerts(swept, DEFAULT_AS_OF)]),
-                    out, "notifications", mode="append")
+                    out, "notifications", batch)
         write_table(posted.filter(F.col("verdict") != "accepted"), out, "refused_delivery_posts")
     return posted.drop("posted_at", "user_id", "_supplier")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import alerts, inventory, maintenance
 from tillhouse.plans import DEFAULT_AS_OF
-from tillhouse.sources import ShopTables, write_table
+from tillhouse.sources import ShopTables, write_batch, write_table
 
 _SALE_UNITS = """CASE WHEN l.apply_to = 'unit' THEN CAST(l.quantity AS BIGINT)
      WHEN l.apply_to = 'carton' THEN CAST(l.quantity AS BIGINT) * COALESCE(p.unit_per_carton, 1) END"""
@@ -238,7 +238,8 @@ def stock_transitions(spark: SparkSession, folder: str, out: str | None = None,
     if out:
         found = spark.read.parquet(write_table(found, out, "stock_transitions"))
         write_table(inventory.flip_latches(t.products, found), out, "products")
-        write_table(alerts.stock_transition_alerts(found, as_of), out, "notifications", mode="append")
+        write_batch(alerts.stock_transition_alerts(found, as_of), out, "notifications",
+                    f"stock_sweep@{as_of}")
     return found
 
 
@@ -249,7 +250,8 @@ def expire_promos(spark: SparkSession, folder: str, as_of: datetime | str = DEFA
     if out:
         expired = spark.read.parquet(write_table(expired, out, "expired_promos"))
         write_table(maintenance.disable_promos(t.product_promos, expired), out, "product_promos")
-        write_table(alerts.promo_expiry_alerts(expired, as_of), out, "notifications", mode="append")
+        write_batch(alerts.promo_expiry_alerts(expired, as_of), out, "notifications",
+                    f"promo_expiry@{as_of}")
     return expired
 
 
@@ -281,9 +283,9 @@ def nightly_maintenance(spark: SparkSession, folder: str, as_of: datetime | str
         write_table(inventory.flip_latches(t.products, swept), out, "products")
         write_table(maintenance.disable_promos(t.product_promos, expired), out, "product_promos")
         write_table(t.hold_carts.join(dropped.select("id"), "id", "left_anti"), out, "hold_carts")
-        write_table(alerts.union_alerts([alerts.stock_transition_alerts(swept, as_of),
+        write_batch(alerts.union_alerts([alerts.stock_transition_alerts(swept, as_of),
                                          alerts.promo_expiry_alerts(expired, as_of)]),
-                    out, "notifications", mode="append")
+                    out, "notifications", f"nightly_maintenance@{as_of}")
 
     def counted(df, task):
         return df.agg(F.count(F.lit(1)).alias("affected_rows")).select(

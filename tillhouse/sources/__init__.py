@@ -1,6 +1,7 @@
 """Declared table schemas, typed readers and writers."""
 
 from tillhouse.sources.schemas import SCHEMAS, SHOP_TABLES
-from tillhouse.sources.tables import ShopTables, load_tables, typed_scan, write_table
+from tillhouse.sources.tables import ShopTables, load_tables, typed_scan, write_batch, write_table
 
-__all__ = ["SCHEMAS", "SHOP_TABLES", "ShopTables", "load_tables", "typed_scan", "write_table"]
+__all__ = ["SCHEMAS", "SHOP_TABLES", "ShopTables", "load_tables", "typed_scan", "write_batch",
+           "write_table"]

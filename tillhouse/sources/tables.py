@@ -101,6 +101,19 @@ def write_table(df: DataFrame, folder: str, table: str, mode: str = "overwrite",
     return path
 
 
+def write_batch(df: DataFrame, folder: str, table: str, batch: str) -> str:
+    """Add ``df`` to ``<folder>/<table>.parquet`` as the partition ``batch=<batch>``.
+
+    Only that partition is replaced, so re-running the job that produced the
+    batch (after a failure part-way, say) rewrites its own rows instead of
+    adding them twice, and other batches stay as they are.
+    """
+    path = table_path(folder, table)
+    (df.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+    return path
+
+
 class ShopTables:
     """Lazy, cached access to the shop tables of one folder."""
 
