@@ -95,7 +95,7 @@ def test_hot_product_ledger_across_hours(spark):
         for r in rs:
             bal += r["delta"]
             assert r["balance"] == bal
-    crossings = rows(inventory.stock_crossings(products, inventory.stock_ledger(products, pur, heads, lines)))
+    crossings = rows(inventory.stock_crossings(products, pur, heads, lines))
     latch, want = False, []
     for r in by_product[1]:
         low = r["balance"] <= 10

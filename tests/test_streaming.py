@@ -38,8 +38,7 @@ def test_stream_stock_alerts_equals_ledger_crossings(spark, small_folder):
     stock_alerts.run_stream_stock_alerts(spark, small_folder, landing=landing, run=run)
     moves.filter(F.col("ts").cast("timestamp").cast("long") > cut).write.mode("append").parquet(landing)
     got = stock_alerts.run_stream_stock_alerts(spark, small_folder, landing=landing, run=run)
-    ledger = inventory.stock_ledger(t.products, t.purchases, t.checkouts, t.checkout_lines)
-    want = inventory.stock_crossings(t.products, ledger)
+    want = inventory.stock_crossings(t.products, t.purchases, t.checkouts, t.checkout_lines)
     assert want.count() > 0
     _same(got, want)
 

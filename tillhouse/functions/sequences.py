@@ -27,15 +27,29 @@ def chunked_running_sum(df: DataFrame, keys: list[str], order: list[str | Column
     """Add ``out`` = Σ ``value`` over rows of the same ``keys`` up to and including this
     row in ``order``.  ``chunk`` must be non-decreasing along ``order`` within a key,
     and ``order`` must be a total order within a key."""
-    tagged = df.withColumn("_chunk", chunk).withColumn("_v", value)
+    return chunked_running_sums(df, keys, order, {out: value}, chunk)
+
+
+def chunked_running_sums(df: DataFrame, keys: list[str], order: list[str | Column],
+                         values: dict[str, Column], chunk: Column) -> DataFrame:
+    """Several running sums in one pass: ``values`` maps each output name to its column."""
+    names = list(values)
+    tagged = df.withColumn("_chunk", chunk)
+    for i, name in enumerate(names):
+        tagged = tagged.withColumn(f"_v{i}", values[name])
     inner = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = tagged.withColumn("_local", F.sum("_v").over(inner))
-    totals = tagged.groupBy(*keys, "_chunk").agg(F.sum("_v").alias("_t"))
+    local = tagged
+    for i in range(len(names)):
+        local = local.withColumn(f"_l{i}", F.sum(f"_v{i}").over(inner))
+    totals = tagged.groupBy(*keys, "_chunk").agg(*[F.sum(f"_v{i}").alias(f"_t{i}")
+                                                   for i in range(len(names))])
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_chunk",
-                            F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, [*keys, "_chunk"])
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_chunk", "_v", "_local", "_offset"))
+    offsets = totals.select(*keys, "_chunk", *[
+        F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")
+        for i in range(len(names))])
+    out = local.join(offsets, [*keys, "_chunk"])
+    for i, name in enumerate(names):
+        out = out.withColumn(name, F.col(f"_o{i}") + F.col(f"_l{i}"))
+    return out.drop("_chunk", *[f"_{p}{i}" for p in "vlo" for i in range(len(names))])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
-from tillhouse.functions.sequences import chunked_running_sum
+from tillhouse.functions.sequences import chunked_running_sums
 from tillhouse.functions.text import field
 from tillhouse.operators.listings import integer_of
 from tillhouse.operators.tables import generated_columns
@@ -87,47 +87,52 @@ def movements(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
     return deliveries.unionByName(sales)
 
 
+def _ledger(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
+            checkout_lines: DataFrame) -> DataFrame:
+    """Movements with the stored opening stock, the running delta ``_moved`` and the
+    running movement count ``_n`` per product, in one chunked pass (chunks are hours,
+    so one best-selling product is spread over many tasks)."""
+    moves = movements(products, purchases, checkouts, checkout_lines)
+    run = chunked_running_sums(
+        moves, ["product_id"], ["ts", "kind", "source_id"],
+        {"_moved": F.col("delta"), "_n": F.lit(1).cast("long")},
+        F.date_trunc("hour", F.col("ts").cast("timestamp")))
+    opening = products.select(F.col("id").alias("product_id"),
+                              F.col("quantity").cast("long").alias("_open"), "threshold",
+                              F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
+    return run.join(opening, "product_id").withColumn(
+        "balance", (F.col("_open") + F.col("_moved")).cast("long"))
+
+
 def stock_ledger(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
                  checkout_lines: DataFrame) -> DataFrame:
     """Balance after every movement, from the stored quantity as opening stock.
 
-    Ordered per product by (ts, kind, source_id).  The running sum is chunked
-    by hour so one best-selling product is spread over many tasks.
+    Ordered per product by (ts, kind, source_id).
     """
-    moves = movements(products, purchases, checkouts, checkout_lines)
-    run = chunked_running_sum(moves, ["product_id"], ["ts", "kind", "source_id"], F.col("delta"),
-                              F.date_trunc("hour", F.col("ts").cast("timestamp")), "_moved")
-    opening = products.select(F.col("id").alias("product_id"),
-                              F.col("quantity").cast("long").alias("_open"))
-    return run.join(opening, "product_id").select(
+    return _ledger(products, purchases, checkouts, checkout_lines).select(
         "product_id", "ts", "kind", "source_id", F.col("delta").cast("long").alias("delta"),
-        (F.col("_open") + F.col("_moved")).cast("long").alias("balance"))
+        "balance")
 
 
-def stock_crossings(products: DataFrame, ledger: DataFrame) -> DataFrame:
+def stock_crossings(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
+                    checkout_lines: DataFrame) -> DataFrame:
     """Every threshold crossing along the ledger, as a latch would see it.
 
     After each movement low = balance ≤ threshold.  The latch starts at the
     stored low_stock (NULL = false) and follows low, so a crossing is a
-    movement whose low differs from the previous movement's low (the first
-    compares with the stored latch).  NULL thresholds never cross.  The
-    previous row is found by a chunked running count and an equi-join, so no
-    per-product window spans the whole history.
+    movement whose low differs from the low before it: the balance before a
+    movement is its balance less its delta, and the first movement compares
+    with the stored latch.  NULL thresholds never cross.
     """
-    info = products.select(F.col("id").alias("product_id"), "threshold",
-                           F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
-    led = ledger.join(info, "product_id").filter(F.col("threshold").isNotNull())
-    numbered = chunked_running_sum(led, ["product_id"], ["ts", "kind", "source_id"],
-                                   F.lit(1).cast("long"),
-                                   F.date_trunc("hour", F.col("ts").cast("timestamp")), "_n")
-    numbered = numbered.withColumn("_low", F.col("balance") <= F.col("threshold"))
-    prev = numbered.select("product_id", (F.col("_n") + 1).alias("_n"),
-                           F.col("_low").alias("_prev_low"))
-    j = numbered.join(prev, ["product_id", "_n"], "left")
-    before = F.coalesce(F.col("_prev_low"), F.col("_latch0"))
-    return (j.filter(F.col("_low") != before)
+    led = _ledger(products, purchases, checkouts, checkout_lines).filter(
+        F.col("threshold").isNotNull())
+    low = F.col("balance") <= F.col("threshold")
+    before = F.when(F.col("_n") == 1, F.col("_latch0")).otherwise(
+        (F.col("balance") - F.col("delta")) <= F.col("threshold"))
+    return (led.filter(low != before)
             .select("product_id", "ts", "kind", "source_id", "balance",
-                    F.when(F.col("_low"), "turned_low").otherwise("recovered").alias("transition")))
+                    F.when(low, "turned_low").otherwise("recovered").alias("transition")))
 
 
 def purchase_expenses(purchases: DataFrame, products: DataFrame, user_id: int | None) -> DataFrame:

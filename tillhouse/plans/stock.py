@@ -174,8 +174,7 @@ def stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
 def stock_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Every low-stock threshold crossing along the stock ledger (batch twin of the stream)."""
     t = ShopTables(spark, folder)
-    ledger = inventory.stock_ledger(t.products, t.purchases, t.checkouts, t.checkout_lines)
-    return inventory.stock_crossings(t.products, ledger)
+    return inventory.stock_crossings(t.products, t.purchases, t.checkouts, t.checkout_lines)
 
 
 def current_stock(spark: SparkSession, folder: str) -> DataFrame:
