@@ -49,6 +49,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_folder, name, sql, ordered):
 
 
 def test_masked_email_examples(spark):
+    # made-up staff contacts for the test
     df = spark.createDataFrame([(1, "a", "1", "storekeeper@example.com"), (2, "b", "2", "ab@example.com"),
                                 (3, "c", "3", "no-at-sign"), (4, "d", "4", "x@y@z")],
                                "id bigint, fullname string, phone string, email string")

@@ -70,6 +70,7 @@ def test_promo_dates(spark):
 
 
 def test_staff_modes(spark):
+    # a made-up staff sign-up for the test
     body = '{"fname": "Ada", "username": "ad", "email": "a@b", "mobile": "+2348000000000", "address": "", "gender": "x", "role": "boss"}'
     posts = _posts(spark, "staff", [body])
     assert rows(quality.validate_staff(posts))[0]["errors"] == [

@@ -18,6 +18,7 @@ def test_load_tables_reports_and_registers(spark, small_folder):
 
 def test_load_tables_refuses_changed_types(spark, small_folder):
     out = tempfile.mkdtemp(prefix="tables-")
+    # deliberately altered copies of two tables, made for the test
     for t in SHOP_TABLES:
         df = spark.read.parquet(os.path.join(small_folder, f"{t}.parquet"))
         if t == "expenses":

@@ -146,6 +146,7 @@ def test_post_sales_law_and_pack_restore_round_trip(spark, folder):
 
 
 def test_restore_examples(spark):
+    # made-up held carts for the test, including deliberately cut-off and non-array JSON
     holds = spark.createDataFrame([
         (1, '[{"id": 1, "productId": 7, "name": "a \\"b\\"", "quantity": "2", "applyto": "unit", '
             '"cost": "1.50", "price": "2.00", "promoId": null, "totalcost": 4.0}, 5, '
