@@ -88,6 +88,11 @@ def _spark_ok(kind: str, args: tuple, v: Column) -> Column:
     raise ValueError(kind)
 
 
+def integer_of(text: Column) -> Column:
+    """The integer a text spells (optional sign, ASCII digits, leading zeros allowed), else NULL."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
+
+
 def iso_moment(v: Column) -> Column:
     """The wall-clock moment of an ISO date text (midnight when only a date), else NULL."""
     return F.regexp_replace(v, "T", " ").try_cast("timestamp_ntz")

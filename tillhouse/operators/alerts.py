@@ -2,8 +2,8 @@
 
 Each source change becomes one row through a ``select``; the sources are
 combined with ``unionByName`` (no joins between them).  Type codes are the
-shop's stored values, including the historical spellings ``stuck_increase``
-(stock recovered) and ``account_detete``.
+shop's stored values, including the historical spelling ``stuck_increase``
+for stock that recovered above its threshold.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import ntz
+from tillhouse.functions.rules import integer_of
+from tillhouse.functions.text import field
 
 ALERT_COLUMNS = ["row_id", "table_name", "type", "title", "message", "created_at"]
 FULL_FEED_ROLES = ("admin", "manager")
@@ -25,9 +27,8 @@ def _lit(v: str | Column) -> Column:
 
 def _alert(df: DataFrame, row_id: Column, table: str, kind: str | Column, title: str | Column,
            message: Column, created_at: Column) -> DataFrame:
-    lit = _lit
     return df.select(row_id.cast("bigint").alias("row_id"), F.lit(table).alias("table_name"),
-                     lit(kind).alias("type"), lit(title).alias("title"), message.alias("message"),
+                     _lit(kind).alias("type"), _lit(title).alias("title"), message.alias("message"),
                      created_at.alias("created_at"))
 
 
@@ -93,8 +94,6 @@ def new_product_alerts(admitted: DataFrame) -> DataFrame:
 
 def account_change_alerts(form_posts: DataFrame) -> DataFrame:
     """One account_update alert per staff update post naming an account id."""
-    from tillhouse.operators.listings import integer_of
-    from tillhouse.functions.text import field
     ups = form_posts.filter(F.col("form") == "staff_update").withColumn(
         "_id", integer_of(field("body", "id"))).filter(F.col("_id").isNotNull())
     return _alert(ups, F.col("_id"), "admins", "account_update", "Account updated",

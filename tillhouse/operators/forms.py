@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
-from tillhouse.functions.rules import INTEGER, NUMBER, iso_moment
+from tillhouse.functions.rules import INTEGER, NUMBER, integer_of, iso_moment
 from tillhouse.functions.text import field
 from tillhouse.operators import quality, tables
-from tillhouse.operators.listings import integer_of
 
 ORDER = ["posted_at", "post_id"]
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
+from tillhouse.functions.rules import integer_of
 from tillhouse.functions.sequences import chunked_running_sums
 from tillhouse.functions.text import field
-from tillhouse.operators.listings import integer_of
 from tillhouse.operators.tables import generated_columns
 
 

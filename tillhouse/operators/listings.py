@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
+from tillhouse.functions.rules import integer_of
 from tillhouse.functions.text import field, mask_email
 
 FULL_VIEW_ROLES = ("admin", "manager")
-INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def visible_products(products: DataFrame, role: str | None) -> DataFrame:
@@ -29,11 +29,6 @@ def active_expenses(expenses: DataFrame) -> DataFrame:
     return expenses.filter(F.col("status") == "active")
 
 
-def integer_of(text: Column) -> Column:
-    """The integer a text spells (optional sign, ASCII digits), else NULL."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-
-
 def lookup_by_keys(df: DataFrame, requests: DataFrame, key: str, alt_key: str | None = None) -> DataFrame:
     """Rows of ``df`` named by ``requests`` on ``key`` or on ``alt_key``, each row once.
 

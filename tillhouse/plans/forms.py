@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import empty_like
-from tillhouse.functions.rules import ISO_DATE, sql_errors, sql_field
+from tillhouse.functions.rules import ISO_DATE, integer_of, sql_errors, sql_field
 from tillhouse.operators import alerts, forms, inventory, listings, quality, tables
 from tillhouse.plans import DEFAULT_AS_OF
 from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, write_batch, write_table
@@ -413,7 +413,7 @@ def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
         acc = posted.filter(F.col("verdict") == "accepted")
         new_rows = acc.select(
             F.col("purchase_id").alias("id"), "product_id",
-            listings.integer_of(F.col("_supplier")).alias("supplier_id"), "cartons",
+            integer_of(F.col("_supplier")).alias("supplier_id"), "cartons",
             "units_per_carton", "unit_cost", F.lit(None).cast("string").alias("note"),
             F.lit("purchase").alias("status"), F.col("posted_at").alias("created_at"))
         purchases = t.purchases.unionByName(new_rows)
