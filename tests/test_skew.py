@@ -114,3 +114,27 @@ def test_rank_with_one_hot_timestamp(spark):
     df = spark.createDataFrame(rows_, "post_id bigint, posted_at timestamp_ntz").repartition(7)
     got = sorted((r["posted_at"], r["post_id"], r["rank"]) for r in rows(rank_in_order(df, ["posted_at", "post_id"])))
     assert [g[2] for g in got] == list(range(1, len(rows_) + 1))
+
+
+def test_ledger_order_ignores_session_zone(spark):
+    # wall-clock times around a daylight-saving gap in New York, made up for the test
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        products = spark.createDataFrame([(1, 10, 1, 3, False)], "id bigint, quantity int, unit_per_carton int, "
+                                         "threshold int, low_stock boolean")
+        times = [datetime(2025, 3, 9, 1, 59), datetime(2025, 3, 9, 2, 30), datetime(2025, 3, 9, 3, 15)]
+        pur = spark.createDataFrame([(i + 1, 1, 1, c, 1, Decimal("1"), None, s, t) for i, (c, s, t) in
+                                     enumerate([(4, "reverse", times[0]), (5, "reverse", times[1]),
+                                                (9, "purchase", times[2])])],
+                                    "id bigint, product_id bigint, supplier_id bigint, cartons int, "
+                                    "units_per_carton int, unit_cost decimal(10,2), note string, status string, "
+                                    "created_at timestamp_ntz")
+        heads = spark.createDataFrame([], "id bigint, created_at timestamp_ntz")
+        lines = spark.createDataFrame([], "id bigint, sale_id bigint, product_id bigint, quantity int, apply_to string")
+        got = sorted((r["ts"], r["balance"]) for r in rows(inventory.stock_ledger(products, pur, heads, lines)))
+        assert [b for _, b in got] == [6, 1, 10]
+        cross = sorted(r["transition"] for r in rows(inventory.stock_crossings(products, pur, heads, lines)))
+        assert cross == ["recovered", "turned_low"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -57,6 +57,17 @@ def in_period(col: str | Column, as_of: datetime | str, period: str) -> Column:
     return (c >= ntz(start)) & (c < ntz(end))
 
 
+def hour_bucket(col: str | Column) -> Column:
+    """Hours since 1970-01-01 of a wall-clock time, computed without any time zone.
+
+    Casting ``timestamp_ntz`` to a zoned timestamp would depend on the session
+    zone and could reorder times around a daylight-saving change; this cannot.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return (F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long") * 24
+            + F.hour(c))
+
+
 def in_range(col: str | Column, start: datetime, end: datetime) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (c >= ntz(start)) & (c < ntz(end))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
+from tillhouse.functions.periods import hour_bucket
 from tillhouse.functions.rules import integer_of
 from tillhouse.functions.sequences import chunked_running_sums
 from tillhouse.functions.text import field
@@ -96,7 +97,7 @@ def _ledger(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
     run = chunked_running_sums(
         moves, ["product_id"], ["ts", "kind", "source_id"],
         {"_moved": F.col("delta"), "_n": F.lit(1).cast("long")},
-        F.date_trunc("hour", F.col("ts").cast("timestamp")))
+        hour_bucket("ts"))
     opening = products.select(F.col("id").alias("product_id"),
                               F.col("quantity").cast("long").alias("_open"), "threshold",
                               F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
