@@ -35,7 +35,8 @@ SNAPSHOT_SCHEMA = "cart_id bigint, version long, last_ts timestamp_ntz, expired
 STATE_SCHEMA = "carts string"
 LINE_TYPE = "array<struct<line_seq:bigint,name:string,quantity:int,price:string>>"
 SNAPSHOT_COLUMNS = ["cart_id", "version", "last_ts", "expired", "lines"]
-EVENT_COLUMNS = ["cart_id", "seq", "ts", "op", "target_seq", "known", "name", "quantity", "price"]
+EVENT_COLUMNS = ["cart_id", "seq", "ts", "_ms", "op", "target_seq", "known", "name", "quantity",
+                 "price"]
 DEFAULT_BUCKETS = 256
 EXPIRED_VERSION = 1 << 62
 
@@ -66,14 +67,14 @@ def _bucket_update(ttl_ms: int):
         touched = set()
         for pdf in batches:
             cols = [pdf[c].tolist() for c in EVENT_COLUMNS]
-            for cart_id, seq, ts, op, target, known, name, qty, price in zip(*cols):
+            for cart_id, seq, ts, ms, op, target, known, name, qty, price in zip(*cols):
                 cid = str(int(cart_id))
                 cart = carts.setdefault(cid, {"floor": 0, "events": {}, "last": 0, "last_us": 0})
-                ts = pd.Timestamp(ts)
-                us = ts.value // 1000
+                # last_us orders wall-clock times; last is the epoch ms the watermark uses
+                us = pd.Timestamp(ts).value // 1000
                 if us > cart["last_us"]:
                     cart["last_us"] = us
-                    cart["last"] = us // 1000
+                    cart["last"] = int(ms)
                 touched.add(cid)
                 seq = int(seq)
                 if seq <= cart["floor"]:
@@ -123,7 +124,8 @@ def cart_snapshots(events: DataFrame, products: DataFrame, ttl: timedelta,
         F.coalesce("known", F.lit(False)).alias("known"), "name",
         F.when(F.col("apply_to") == "carton", F.col("carton_selling_price"))
         .otherwise(F.col("unit_selling_price")).alias("price"),
-        F.col("ts").cast("timestamp").alias("event_time"))
+        F.col("ts").cast("timestamp").alias("event_time"),
+        F.unix_millis(F.col("ts").cast("timestamp")).alias("_ms"))
     watermarked = priced.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
     ttl_ms = int(ttl.total_seconds() * 1000)
     return watermarked.groupBy("bucket").applyInPandasWithState(

@@ -27,10 +27,6 @@ ALERT_SCHEMA = "promo_id bigint, product_id bigint, end_at timestamp_ntz, type s
 STATE_SCHEMA = "product_id long, end_at timestamp_ntz"
 
 
-def _ms(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
 def _deadline(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     promo_id = int(key[0])
     if state.hasTimedOut:
@@ -47,23 +43,27 @@ def _deadline(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFr
         return
     product_id = None if pd.isna(last["product_id"]) else int(last["product_id"])
     end_at = last["end_at"]
-    if _ms(end_at) <= state.getCurrentWatermarkMs():
+    end_ms = int(last["_end_ms"])
+    if end_ms <= state.getCurrentWatermarkMs():
         if state.exists:
             state.remove()
         yield pd.DataFrame([(promo_id, product_id, end_at, "promo_due")],
                            columns=["promo_id", "product_id", "end_at", "type"])
         return
     state.update((product_id, end_at))
-    state.setTimeoutTimestamp(_ms(end_at))
+    state.setTimeoutTimestamp(end_ms)
 
 
 def expiry_stream(promos: DataFrame, event_time: str = "start_at",
                   lateness: timedelta = timedelta(0)) -> DataFrame:
     """Streaming promo_due alerts of a stream of saved promotion rows."""
-    timed = promos.withColumn("_event_time", F.col(event_time).cast("timestamp")).withColumn(
-        "_order", F.col(event_time))
+    # deadlines in the same epoch milliseconds as the watermark, whatever the session zone
+    timed = promos.withColumn("_event_time", F.col(event_time).cast("timestamp")).withColumns({
+        "_order": F.col(event_time),
+        "_end_ms": F.unix_millis(F.col("end_at").cast("timestamp"))})
     watermarked = timed.withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
-    return watermarked.select("id", "product_id", "end_at", "status", "_order", "_event_time") \
+    return watermarked.select("id", "product_id", "end_at", "status", "_order", "_event_time",
+                              "_end_ms") \
         .groupBy("id").applyInPandasWithState(
             _deadline, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
