@@ -84,11 +84,26 @@ def replay(cart_events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def replay_carts(cart_events: DataFrame) -> DataFrame:
-    """The open lines of every cart: adds after its last reset that were not removed."""
-    lines, resets = replay(cart_events)
-    open_lines = lines.join(resets.select("cart_id", "segment"), ["cart_id", "segment"],
-                            "left_anti")
-    return open_lines.select(*LINE_COLUMNS)
+    """The open lines of every cart: adds after its last reset that were not removed.
+
+    Only the last reset of a cart matters here, so this needs no segments: the
+    last reset per cart is a grouped maximum (combined map-side, so a busy cart
+    costs one partial row per task), and a remove of an open add always comes
+    after that reset.
+    """
+    events = dedupe_events(cart_events)
+    last = events.filter(F.col("op").isin(*RESETS)).groupBy("cart_id").agg(
+        F.max("seq").alias("_last"))
+    adds = events.filter(F.col("op") == "add").join(last, "cart_id", "left").filter(
+        F.col("seq") > F.coalesce(F.col("_last"), F.lit(0))).select(
+        "cart_id", F.col("seq").alias("line_seq"), "user_id", "ts", "product_id", "quantity",
+        "apply_to")
+    removes = events.filter((F.col("op") == "remove") & F.col("target_seq").isNotNull()).select(
+        "cart_id", F.col("target_seq").alias("line_seq"), F.col("seq").alias("_remove_seq"))
+    removed = (adds.select("cart_id", "line_seq").join(removes, ["cart_id", "line_seq"])
+               .filter(F.col("_remove_seq") > F.col("line_seq"))
+               .select("cart_id", "line_seq").distinct())
+    return adds.join(removed, ["cart_id", "line_seq"], "left_anti").select(*LINE_COLUMNS)
 
 
 def lines_closed_by(cart_events: DataFrame, ops: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
