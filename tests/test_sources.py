@@ -41,3 +41,13 @@ def test_typed_scan_csv_round_trip(spark, small_folder):
     back = typed_scan(spark, "expenses", out, fmt="csv")
     assert back.schema == typed_scan(spark, "expenses", small_folder).schema
     assert back.count() == typed_scan(spark, "expenses", small_folder).count()
+
+
+def test_jdbc_reads_are_split_by_id_range():
+    from tillhouse.sources import jdbc_options
+    # a made-up database address for the test; nothing connects to it
+    opts = jdbc_options("checkouts", "jdbc:postgresql://db.invalid/shop", user="reader",
+                        id_bounds=(1, 1_000_000), num_partitions=64)
+    assert opts["partitionColumn"] == "id" and opts["numPartitions"] == "64"
+    assert (opts["lowerBound"], opts["upperBound"]) == ("1", "1000000")
+    assert "partitionColumn" not in jdbc_options("checkouts", "jdbc:postgresql://db.invalid/shop")

@@ -132,3 +132,34 @@ class ShopTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+
+def jdbc_options(table: str, url: str, user: str | None = None, password: str | None = None,
+                 id_bounds: tuple[int, int] | None = None, num_partitions: int | None = None,
+                 fetch_size: int = 10_000) -> dict[str, str]:
+    """Reader options for a shop table in a live database.
+
+    With ``id_bounds`` and ``num_partitions`` the read is split into id ranges
+    read in parallel (every table is keyed by ``id``), instead of one
+    connection pulling the whole table.
+    """
+    opts = {"url": url, "dbtable": table, "fetchsize": str(fetch_size)}
+    if user is not None:
+        opts["user"] = user
+    if password is not None:
+        opts["password"] = password
+    if id_bounds is not None and num_partitions:
+        opts.update({"partitionColumn": "id", "lowerBound": str(id_bounds[0]),
+                     "upperBound": str(id_bounds[1]), "numPartitions": str(num_partitions)})
+    return opts
+
+
+def jdbc_scan(spark: SparkSession, table: str, url: str, **options) -> DataFrame:
+    """Read ``table`` from a database over JDBC and cast it to its declared schema.
+
+    The database's own column types (numeric, varchar, timestamp) are cast to
+    the declared ones, so jobs see the same schema as from Parquet; columns the
+    shop does not declare are dropped.
+    """
+    raw = spark.read.format("jdbc").options(**jdbc_options(table, url, **options)).load()
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
