@@ -33,6 +33,7 @@ CASES = [
     ("promo_catalog", catalog.PROMO_CATALOG_SQL, True),
     ("sorted_page", catalog.sorted_page_sql(), True),
     ("masked_contacts", catalog.MASKED_CONTACTS_SQL, False),
+    ("supplier_listing", catalog.SUPPLIER_LISTING_SQL, True),
 ]
 
 

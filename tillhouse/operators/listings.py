@@ -187,3 +187,11 @@ def receipts(checkouts: DataFrame, checkout_lines: DataFrame, products: DataFram
     return heads.join(grouped, "sale_id").select(
         "sale_id", "total_amount", "payment_method", "created_at",
         F.transform("_lines", lambda e: e.dropFields("_order")).alias("lines"))
+
+
+def supplier_listing(suppliers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every supplier with the name of the product it supplies (NULL when none or
+    unknown), newest first."""
+    names = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    return (suppliers.join(names, "product_id", "left")
+            .select(*suppliers.columns, "product_name").orderBy(F.desc("id")))

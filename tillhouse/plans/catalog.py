@@ -173,6 +173,12 @@ FROM admins
 """
 
 
+SUPPLIER_LISTING_SQL = """
+SELECT s.*, p.name AS product_name FROM suppliers s LEFT JOIN products p ON p.id = s.product_id
+ORDER BY s.id DESC
+"""
+
+
 def sorted_page_sql(page: int = 1, size: int = 10) -> str:
     return SORTED_PAGE_SQL.format(lo=(page - 1) * size + 1, hi=page * size)
 
@@ -290,6 +296,11 @@ def sorted_page(spark: SparkSession, folder: str, page: int = 1, size: int = 10)
     return listings.sorted_page(ShopTables(spark, folder).products, page, size)
 
 
+def supplier_listing(spark: SparkSession, folder: str) -> DataFrame:
+    t = ShopTables(spark, folder)
+    return listings.supplier_listing(t.suppliers, t.products)
+
+
 def masked_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return listings.masked_contacts(ShopTables(spark, folder).admins)
 
