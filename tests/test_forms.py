@@ -105,3 +105,17 @@ def test_product_edits_match_sql(spark, folder, duck, odd_folder):
     assert_matches_sql(forms.apply_product_edits(spark, folder), duck, forms.APPLY_PRODUCT_EDITS_SQL)
     assert_matches_sql(forms.apply_product_edits(spark, odd_folder), duck_for(odd_folder),
                        forms.APPLY_PRODUCT_EDITS_SQL)
+
+
+def test_phone_rules_differ_for_staff_and_suppliers(spark):
+    # made-up phone numbers for the test
+    staff = _posts(spark, "staff", ['{"fname": "Ada", "username": "ada", "email": "a@b.ng", '
+                                    '"mobile": "+234800000000012", "address": "1 road", "gender": "male", '
+                                    '"role": "staff"}'])
+    assert rows(quality.validate_staff(staff))[0]["errors"] == []
+    sup = _posts(spark, "supplier", ['{"product": "1", "sName": "Bo", "sPhone": "+234800000000012", '
+                                     '"sAddress": "1 road", "sCompany": "Co"}',
+                                     '{"product": "1", "sName": "Bo", "sPhone": "+23480000000001", '
+                                     '"sAddress": "1 road", "sCompany": "Co"}'])
+    got = {r["post_id"]: r["errors"] for r in rows(quality.validate_suppliers(sup))}
+    assert got == {1: ["sPhone_invalid"], 2: []}

@@ -82,6 +82,8 @@ def _spark_ok(kind: str, args: tuple, v: Column) -> Column:
     if kind == "iso_date":
         return _full(v, ISO_DATE) & iso_moment(v).isNotNull()
     if kind == "phone":
+        return _full(v, PHONE)
+    if kind == "short_phone":
         return _full(v, PHONE) & (F.length(v) <= 15)
     if kind == "email":
         return _full(v, EMAIL)
@@ -151,6 +153,8 @@ def _sql_ok(kind: str, args: tuple, v: str) -> str:
     if kind == "iso_date":
         return f"({_sql_full(v, ISO_DATE)} AND TRY_CAST(replace({v}, 'T', ' ') AS TIMESTAMP) IS NOT NULL)"
     if kind == "phone":
+        return f"({_sql_full(v, PHONE)})"
+    if kind == "short_phone":
         return f"({_sql_full(v, PHONE)} AND length({v}) <= 15)"
     if kind == "email":
         return f"({_sql_full(v, EMAIL)})"

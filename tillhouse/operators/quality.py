@@ -45,7 +45,8 @@ EXPENSE_RULES = [
 SUPPLIER_RULES = [
     Rule("product", "present"),
     Rule("sName", "len_between", (2, 255)),
-    Rule("sPhone", "phone"),
+    # supplier phones: the digits rule and at most 15 characters in all
+    Rule("sPhone", "short_phone"),
     Rule("sAddress", "len_between", (5, 255)),
     Rule("sCompany", "len_between", (2, 255)),
 ]
