@@ -75,7 +75,8 @@ def post_checkouts(cart_events: DataFrame, products: DataFrame, product_promos:
     by (ts, cart_id, seq); refused ones keep NULL sale_id, paid and change.
     """
     priced, events = checkout_lines_priced(cart_events, products, product_promos)
-    judged = materialize(judge(events, priced))
+    # priced lines are already checkpointed, so judging again per branch is a small join
+    judged = judge(events, priced)
     accepted = judged.filter(F.col("verdict") == "accepted")
     numbered = next_ids(accepted.select("cart_id", "checkout_seq", "created_at"), checkouts,
                         ["created_at", "cart_id", "checkout_seq"], out="sale_id")
