@@ -144,7 +144,8 @@ def _bucket_advance(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         yield pd.DataFrame.from_records(out, columns=JUDGED_COLUMNS)
 
 
-def priced_events(events: DataFrame, products: DataFrame, product_promos: DataFrame) -> DataFrame:
+def priced_events(events: DataFrame, products: DataFrame, product_promos: DataFrame,
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Events with catalogue prices, stock verdict and promotion-discounted prices attached."""
     cat = products.select(
         F.col("id").alias("product_id"), "unit_per_carton", "carton_cost_price",
@@ -166,14 +167,21 @@ def priced_events(events: DataFrame, products: DataFrame, product_promos: DataFr
     m = j.join(promos, cond, "left")
     net = carts.net_price(F.col("price"), F.col("discount_type"), F.col("discount_value"))
     return m.select(
-        F.pmod(F.xxhash64("cart_id"), F.lit(DEFAULT_BUCKETS)).alias("bucket"), "cart_id", "seq", "ts", "user_id", "op", "target_seq", "product_id", "quantity", "apply_to",
+        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"), "cart_id", "seq", "ts",
+        "user_id", "op", "target_seq", "product_id", "quantity", "apply_to",
         "payment_method", "amount_received", "stock_ok", "cost", "promo_id",
         net.alias("net_price"), line_amount("quantity", net).cast(TOTAL_TYPE).alias("line_total"))
 
 
-def judged_stream(events: DataFrame, products: DataFrame, product_promos: DataFrame) -> DataFrame:
-    """Streaming verdicts of checkouts, each emitted once when its cart's prefix is complete."""
-    priced = priced_events(events, products, product_promos)
+def judged_stream(events: DataFrame, products: DataFrame, product_promos: DataFrame,
+                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Streaming verdicts of checkouts, each emitted once when its cart's prefix is complete.
+
+    Every cart stays in its bucket's state (finished carts as their next seq only),
+    so size ``buckets`` with the number of carts kept: about one bucket per ten
+    thousand carts keeps each bucket's state a few hundred kilobytes.
+    """
+    priced = priced_events(events, products, product_promos, buckets)
     return priced.groupBy("bucket").applyInPandasWithState(
         _bucket_advance, JUDGED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
@@ -235,12 +243,13 @@ def current_stock(spark: SparkSession, base: str, products: DataFrame) -> DataFr
 
 def run_stream_post_checkouts(spark: SparkSession, folder: str, landing: str | None = None,
                               run: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Post every checkout in the available events and return all posted rows of the run."""
     t = ShopTables(spark, folder)
     base = run_folder(spark, "stream_post_checkouts", run)
     events = table_stream(spark, "cart_events", folder, landing, max_files_per_trigger)
-    judged = judged_stream(events, t.products, t.product_promos)
+    judged = judged_stream(events, t.products, t.product_promos, buckets)
     writer = judged.writeStream.outputMode("append").foreachBatch(
         _poster(spark, base, t.checkouts, t.products))
     run_to_end(writer, f"{base}/checkpoint")

@@ -83,7 +83,8 @@ def stage_movements(spark: SparkSession, folder: str, landing: str) -> str:
 
 def run_stream_stock_alerts(spark: SparkSession, folder: str, landing: str | None = None,
                             run: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Emit every crossing of the movements in ``landing`` (staged from the folder's
     tables when not given) and return all crossings emitted so far by this run."""
     base = run_folder(spark, "stream_stock_alerts", run)
@@ -92,7 +93,7 @@ def run_stream_stock_alerts(spark: SparkSession, folder: str, landing: str | Non
     t = ShopTables(spark, folder)
     moves = table_stream(spark, "movements", landing=landing,
                          max_files_per_trigger=max_files_per_trigger, schema=MOVEMENT_SCHEMA)
-    crossings = crossings_stream(moves, t.products)
+    crossings = crossings_stream(moves, t.products, buckets)
     writer = crossings.writeStream.outputMode("append").format("parquet").option(
         "path", f"{base}/crossings")
     run_to_end(writer, f"{base}/checkpoint")
