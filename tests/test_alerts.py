@@ -55,3 +55,17 @@ def test_dashboard_sections(spark, small_folder):
     sections = {r["section"] for r in got}
     assert sections == {"daily_series", "period_kpis", "entity_counts", "stock_alert_counts",
                         "top_products", "notifications", "activity", "cart_badge"}
+
+
+def test_dashboard_sections_match_their_reports(spark, small_folder):
+    import json
+    from tillhouse.plans import catalog
+    got = rows(alerts.dashboard_page(spark, small_folder))
+    series = [json.loads(r["value"]) for r in sorted(got, key=lambda r: r["item_no"]) if r["section"] == "daily_series"]
+    want = rows(reports.cumulative_net_profit(spark, small_folder))
+    assert [s["day"] for s in series] == [w["day"].isoformat() for w in want]
+    assert series[-1]["cumulative_net_profit"] == float(want[-1]["cumulative_net_profit"])
+    top = [json.loads(r["value"])["id"] for r in sorted(got, key=lambda r: r["item_no"]) if r["section"] == "top_products"]
+    assert sorted(top) == sorted(r["id"] for r in rows(catalog.top_products(spark, small_folder)))
+    kpis = [r for r in got if r["section"] == "period_kpis"]
+    assert len(kpis) == 3

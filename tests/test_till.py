@@ -162,3 +162,26 @@ def test_restore_examples(spark):
 def test_restore_carts_matches_sql(spark, folder, duck, odd_folder):
     assert_matches_sql(till.restore_carts(spark, folder), duck, till.RESTORE_CARTS_SQL)
     assert_matches_sql(till.restore_carts(spark, odd_folder), duck_for(odd_folder), till.RESTORE_CARTS_SQL)
+
+
+def test_pack_then_restore_gives_back_the_lines(spark, folder):
+    from pyspark.sql import functions as F
+    t = till.ShopTables(spark, folder)
+    packed = carts.pack_held_carts(t.cart_events, t.products)
+    lines, holds = carts.lines_closed_by(t.cart_events, ("hold",))
+    priced = carts.price_lines(lines, t.products)
+    want = {}
+    for r in rows(priced):
+        want.setdefault((r["cart_id"], r["reset_seq"]), []).append(
+            (r["line_seq"], r["product_id"], r["product_name"], r["quantity"], r["apply_to"], r["cost"], r["price"]))
+    want = {k: [v[1:] for v in sorted(vs)] for k, vs in want.items()}
+    # give every hold a distinct id as a held cart would have
+    as_held = packed.select((F.col("cart_id") * 100000 + F.col("hold_seq")).alias("id"), "cart_products")
+    got = {}
+    for r in rows(carts.restore_carts(as_held)):
+        got.setdefault(r["hold_id"], []).append(
+            (r["line_no"], r["product_id"], r["name"], r["quantity"], r["apply_to"], r["cost"], r["price"]))
+    got = {divmod(k, 100000): [v[1:] for v in sorted(vs)] for k, vs in got.items()}
+    assert got == want and want
+    empty = packed.filter(F.col("cart_products") == "[]").count()
+    assert empty == holds.count() - len(want)
