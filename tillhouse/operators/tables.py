@@ -94,8 +94,10 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, any_of: list[str],
     exists in ``target`` or in an earlier row of the batch (by ``order_by``)."""
     order = F.struct(*order_by)
     tagged = rows.withColumn("_order", order)
+    helpers = ["_order", "_rejected"]
     exists = F.lit(False)
     for k in any_of:
+        helpers += [f"_has_{k}", f"_first_{k}"]
         have = target.select(k).filter(F.col(k).isNotNull()).distinct().withColumn(f"_has_{k}",
                                                                                    F.lit(True))
         first = tagged.filter(F.col(k).isNotNull()).groupBy(k).agg(F.min("_order").alias(f"_first_{k}"))
@@ -103,9 +105,8 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, any_of: list[str],
         exists = exists | F.coalesce(F.col(f"_has_{k}"), F.lit(False)) | F.coalesce(
             F.col(f"_first_{k}") < F.col("_order"), F.lit(False))
     judged = tagged.withColumn("_rejected", exists)
-    extra = [c for c in judged.columns if c.startswith("_")]
-    return (judged.filter(~F.col("_rejected")).drop(*extra),
-            judged.filter(F.col("_rejected")).drop(*extra))
+    return (judged.filter(~F.col("_rejected")).drop(*helpers),
+            judged.filter(F.col("_rejected")).drop(*helpers))
 
 
 def upsert(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
