@@ -33,14 +33,16 @@ def build_session(app_name: str = "tillhouse", master: str | None = None,
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
-    It is read from ``spark.checkpoint.dir``; jobs that cut lineage or keep
-    streaming state refuse to run without it rather than fall back to a
-    machine-local folder.
+    It is read from ``spark.checkpoint.dir``; without it, a folder in the warehouse serves.
+    On a cluster the warehouse must then be a shared store: a local path is refused,
+    because executors do not see each other's disks.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local = spark.sparkContext.master.split("[")[0] == "local"
+        if not local and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor shares")
+        value = f"{warehouse.rstrip('/')}/_work"
     return value.rstrip("/")
