@@ -28,7 +28,7 @@ from tillhouse.llm.words import distinct_shingles, mix, ragged, slices
 
 BANDS, BAND_BINS = 32, 4
 """Documents of similarity 0.75 share no band with a probability of (1 - 0.75**4)**32 = 5e-6."""
-RARITY_SLOTS = 1 << 20
+RARITY_SLOTS = 1 << 16
 _UNNAMED = 1 << 62
 
 
