@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.components import components
@@ -28,7 +28,6 @@ from tillhouse.llm.words import distinct_shingles, mix, ragged, slices
 
 BANDS, BAND_BINS = 32, 4
 """Documents of similarity 0.75 share no band with a probability of (1 - 0.75**4)**32 = 5e-6."""
-RARITY_SLOTS = 1 << 16
 _UNNAMED = 1 << 62
 
 
@@ -135,49 +134,21 @@ def _stars(classes: DataFrame, scratch: Scratch) -> DataFrame:
         F.col("pivot.n_shingles").alias("n_pivot")), "stars")
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes.view(np.uint64)) >> np.uint64(32)).astype(np.int64) % RARITY_SLOTS
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, as many as must meet those of a similar one.
 
-
-def _rarity(sets: DataFrame) -> np.ndarray:
-    """How often shingles fall into each of a fixed number of slots, over all ``sets``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
-        for batch in batches:
-            counts += np.bincount(_slots(batch["shingles"].flatten().to_numpy()), minlength=RARITY_SLOTS)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": pa.array(used), "n": pa.array(counts[used])})
-
-    found = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(
-        F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
-    counts[found["slot"]] = found["n"]
-    return counts
-
-
-def _rarest(sets: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """The rarest shingles of each set, as many as must meet those of a similar one."""
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            hashes, offsets = batch["shingles"].flatten().to_numpy(), batch["shingles"].offsets.to_numpy()
-            offsets = offsets - offsets[0]
-            chosen = []
-            for a, b in zip(offsets[:-1], offsets[1:]):
-                own = hashes[a:b]
-                most = len(own) - -(-percent * len(own) // 100) + 1
-                chosen.append(own[np.lexsort((own, counts[_slots(own)]))[:most]])
-            n = np.array([len(c) for c in chosen], dtype=np.int64)
-            row = np.repeat(np.arange(len(batch)), n)
-            yield pa.record_batch({
-                "shingle": pa.array(np.concatenate(chosen)),
-                "place": pa.array(np.concatenate([np.arange(k) for k in n])),
-                **{name: batch[name].take(pa.array(row)) for name in ("node", "component", "outside")},
-                "n": pa.array(np.diff(offsets).astype(np.int64)[row])})
-
-    return sets.select("node", "component", "outside", "shingles").mapInArrow(
-        choose, "shingle bigint, place bigint, node bigint, component bigint, outside boolean, n bigint")
+    ``place`` counts from the rarest.  Shingles of a single set are left out: they meet nothing.
+    """
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    own = Window.partitionBy("node")
+    ranked = each.join(counts, "shingle").select(
+        "node", "shingle", F.row_number().over(own.orderBy("held", "shingle")).alias("rank"),
+        F.count(F.lit(1)).over(own).alias("common"))
+    info = sets.select("node", "component", "outside", F.size("shingles").cast("bigint").alias("n"))
+    return ranked.join(info, "node").select(
+        "shingle", (F.col("n") - F.col("common") + F.col("rank") - 1).alias("place"),
+        "node", "component", "outside", "n").where(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100))
 
 
 def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
@@ -200,7 +171,7 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int, scratch
     still = scratch.keep(named.join(mains, "bucket").groupBy("node", "component").agg(
         F.bool_or(F.col("component") != F.col("main.component")).alias("outside")), "open")
     sets_open = scratch.keep(sets.join(still, "node"), "open_sets")
-    rare = scratch.keep(_rarest(sets_open, _rarity(sets_open), percent), "rare")
+    rare = scratch.keep(_rarest(sets_open, percent), "rare")
     one, two = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in rare.columns if c != "shingle"])
                 for side in "ab")
     common = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))  # least size of the intersection
