@@ -10,18 +10,15 @@ these meet in ever fewer blocks until one is left for each source.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import rank_in_order
 from tillhouse.llm.rows import KEYS, key_columns, matched
 from tillhouse.llm.scratch import Scratch
-from tillhouse.llm.words import word_counts
+from tillhouse.llm.words import word_count
 
 BLOCK_ROWS = 4096
 
@@ -122,12 +119,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     """
     scratch = Scratch(docs.sparkSession, "mix")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns(["text"]).append_column("size", pa.array(word_counts(batch["text"])))
-
-    sizes = scratch.keep(docs.select("doc_id", "source", *key_columns(), "text").mapInArrow(
-        measure, "doc_id bigint, source string, _row_id bigint, _row_text bigint, size bigint"), "sizes")
+    sizes = scratch.keep(docs.select(
+        "doc_id", "source", *key_columns(), word_count(F.col("text")).alias("size")), "sizes")
     targets = scratch.keep(source_targets(sizes, weights, share, float(most_copies)), "targets")
     expected = F.when(F.col("source_size") > 0, F.least(
         F.col("target") / F.col("source_size"), F.lit(float(most_copies)))).otherwise(F.lit(0.0))

@@ -9,16 +9,13 @@ rule, so the blocks' small differences cancel out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.scratch import Scratch
-from tillhouse.llm.words import slices, word_ranges
+from tillhouse.llm.words import word_count
 
 BLOCK_ROWS = 20_000
 MOST_BLOCKS = 4096
@@ -61,19 +58,10 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """
     scratch = Scratch(docs.sparkSession, "shards")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_bytes, words = np.ones(len(batch), dtype=np.int64), np.zeros(len(batch), dtype=np.int64)
-            for start, end, data, offsets in slices(batch["text"]):
-                n_bytes[start:end] += np.diff(offsets)
-                words[start:end] = np.diff(word_ranges(data, offsets)[2])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(n_bytes), pa.array(words)],
-                                             names=[*batch.schema.names[:-1], "bytes", "words"])
-
     text = F.coalesce("text", F.lit(""))
     rows = scratch.keep(docs.select(
-        "doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"), "text"
-    ).mapInArrow(measure, "doc_id bigint, text_crc32 bigint, text_hash bigint, bytes bigint, words bigint"), "rows")
+        "doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
+        (F.octet_length(text) + 1).cast("bigint").alias("bytes"), word_count(text).alias("words")), "rows")
     n_rows, n_bytes = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
     blocks = min(MOST_BLOCKS, max(1, -(-n_rows // BLOCK_ROWS)))
     most = max(1, n_bytes // (100 * shards))

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -114,10 +116,9 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray, separates: np.ndarray = _
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_counts(column: pa.Array) -> np.ndarray:
-    """Number of words of each text."""
-    found = [np.diff(word_ranges(data, offsets)[2]) for _, _, data, offsets in slices(column)]
-    return np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
+def word_count(text: Column) -> Column:
+    """Number of words of a text column, counted in the JVM; NULL has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
 def shingles(words: np.ndarray, first: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
