@@ -18,13 +18,13 @@ from tillhouse.llm.packing import pack_sequences
 from tillhouse.llm.scratch import Scratch
 from tillhouse.sources.tables import table_path
 
-LEAST_LANGUAGE_SCORE = 0.25
+LEAST_LANGUAGE_SCORE = 0.05
 """Share of a text's n-grams that its language must know; below it the text is in no known language."""
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the languages that the labelled ones are in."""
-    judged = with_language(docs, learn_languages(docs), [F.struct(*docs.columns).alias("row")])
+    judged = with_language(docs.select("text", F.struct(*docs.columns).alias("row")), learn_languages(docs))
     kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     return kept.select("row.*")
 

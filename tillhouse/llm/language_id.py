@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.words import mix, slices
@@ -133,30 +133,25 @@ def learn_languages(docs: DataFrame, least_share: float = 1e-5, dominance: float
     return LanguageFilters.build(languages, members, fallback)
 
 
-def with_language(docs: DataFrame, filters: LanguageFilters, keep: list[str | Column] = ["*"]) -> DataFrame:
-    """The ``keep`` columns of ``docs`` with ``lang_pred`` and ``score``, from whole texts.
+def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, from whole texts.
 
     A text that is NULL or has no letter gets ``und`` and 0, and so does every text if no
     language was learned.  One too short for an n-gram gets the commonest language and 0.
+    Columns of ``docs`` with these names are replaced.
     """
-    asked = docs.select(*keep, F.col("text").alias("_text"),
-                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    kept = asked.columns[:-2]
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang string, score double")
+    def judge(text: pa.Array, letters: pa.Array) -> pa.Array:
         names = np.array([*filters.languages, UNKNOWN], dtype=object)
-        for batch in batches:
-            best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-            letters = batch["_letters"].to_numpy(zero_copy_only=False)
-            if filters.languages:
-                for start, end, data, offsets in slices(batch["_text"]):
-                    found, shares = filters.predict(data, offsets)
-                    best[start:end] = np.where(letters[start:end], found, len(names) - 1)
-                    score[start:end] = np.where(letters[start:end], shares, 0)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(names[best], pa.string()), pa.array(score)],
-                names=[*batch.schema.names[:-2], "lang_pred", "score"])
-
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
-    assert len(schema) == len(kept) + 2
-    return asked.mapInArrow(judge, schema)
+        best, score = np.full(len(text), len(names) - 1), np.zeros(len(text))
+        asked = letters.to_numpy(zero_copy_only=False)
+        if filters.languages:
+            for start, end, data, offsets in slices(text):
+                found, shares = filters.predict(data, offsets)
+                best[start:end] = np.where(asked[start:end], found, len(names) - 1)
+                score[start:end] = np.where(asked[start:end], shares, 0)
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang", "score"])
+
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    judged = docs.withColumn("_judged", judge(F.col("text"), letters))
+    return judged.withColumns({"lang_pred": F.col("_judged.lang"), "score": F.col("_judged.score")}).drop("_judged")

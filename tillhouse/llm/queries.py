@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from those that are not held out."""
     docs = _table(spark, folder)
     filters = learn_languages(docs.where(~held_out()))
-    return with_language(docs, filters, ["doc_id", held_out().alias("held_out")])
+    return with_language(docs, filters).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
