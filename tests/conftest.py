@@ -15,7 +15,7 @@ from tillhouse.session import build_session
 
 SHOP_TABLES = ("categories", "admins", "products", "suppliers", "product_promos", "purchases",
                "expenses", "checkouts", "checkout_lines", "hold_carts", "cart_events",
-               "form_posts")
+               "form_posts", "promo_saves")
 
 
 def data_root() -> str:

@@ -3,6 +3,7 @@ import glob
 import os
 import tempfile
 
+from tillhouse.operators import quality
 from tillhouse.plans import alerts, reports
 
 from tests.conftest import assert_matches_sql, duck_for, rows
@@ -47,7 +48,9 @@ def test_alert_rows_and_feeds(spark, folder):
     assert len(act) == 50
     trail = alerts.audit_trail(spark, folder)
     t = alerts.ShopTables(spark, folder)
-    assert trail.count() == t.form_posts.count() + t.checkouts.count()
+    posts = quality.quarantine_form_posts(t.form_posts).filter("is_valid").count()
+    assert trail.filter("source = 'form_posts'").count() == posts < t.form_posts.count()
+    assert trail.filter("source = 'checkouts'").count() == t.checkouts.filter("status = 'completed'").count()
 
 
 def test_dashboard_sections(spark, small_folder):
@@ -66,6 +69,9 @@ def test_dashboard_sections_match_their_reports(spark, small_folder):
     assert [s["day"] for s in series] == [w["day"].isoformat() for w in want]
     assert series[-1]["cumulative_net_profit"] == float(want[-1]["cumulative_net_profit"])
     top = [json.loads(r["value"])["id"] for r in sorted(got, key=lambda r: r["item_no"]) if r["section"] == "top_products"]
-    assert sorted(top) == sorted(r["id"] for r in rows(catalog.top_products(spark, small_folder)))
+    assert top == [r["id"] for r in rows(catalog.top_products(spark, small_folder))]
+    feed = [json.loads(r["value"])["created_at"] for r in sorted(got, key=lambda r: r["item_no"])
+            if r["section"] == "activity"]
+    assert feed == sorted(feed, reverse=True)
     kpis = [r for r in got if r["section"] == "period_kpis"]
     assert len(kpis) == 3

@@ -103,3 +103,13 @@ def test_purchase_rules_agree_with_plain_reading(spark):
     got = {r["post_id"]: r["errors"] for r in rows(quality.validate_purchases(_posts(spark, "purchase", bodies)))}
     for i, b in enumerate(bodies):
         assert got[i] == _expected_purchase(b), (b, got[i])
+
+
+def test_only_a_whole_json_object_counts(spark):
+    # Bodies made up for this test.
+    from tillhouse.functions.text import is_object
+    bodies = {'{"a": "1"}': True, ' {"a": {"b": []}} ': True, "{}": True, '{"a": "1"} x': False, "{'a': '1'}": False,
+              '{"a": "1"}]': False, '{"a": "1"}}': False, '{"a": "1"}] x [{}': False, '{"a": "1"}{}': False,
+              '{"a": "1"},{}': False, "[]": False, '{"a"': False, "": False, None: False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in rows.select("body", is_object("body").alias("ok")).collect()} == bodies

@@ -85,35 +85,41 @@ def test_stream_post_checkouts_equals_batch(spark, small_folder):
     assert got.filter("verdict <> 'accepted' and sale_id is not null").count() == 0
 
 
-def test_stream_promo_expiry_edit_moves_deadline(spark):
-    from datetime import datetime
-    from decimal import Decimal
+def test_promotion_edits_move_the_deadline_however_late(spark, tmp_path):
+    from datetime import datetime as d
+    from tillhouse.sources.schemas import PROMO_SAVES
     from tillhouse.streaming import promo_expiry
-    schema = promo_expiry.table_stream.__globals__["SCHEMAS"]["product_promos"]
-    landing = tempfile.mkdtemp(prefix="promos-")
-    run = tempfile.mkdtemp(prefix="run-")
-    d = datetime
+    landing, run = str(tmp_path / "saves"), str(tmp_path / "run")
+
+    def arrive(*saves):
+        rows_ = [(i, promo, saved, None, 7, d(2025, 1, 1), end) for i, promo, saved, end in saves]
+        spark.createDataFrame(rows_, PROMO_SAVES).write.mode("append").parquet(landing)
+        found = promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
+        return sorted((r.promo_id, r.save_id, r.expired_at) for r in found.collect())
+
+    first = arrive((1, 1, d(2025, 1, 1), d(2025, 2, 1)), (2, 2, d(2025, 1, 1), d(2025, 1, 5)),
+                   (3, 3, d(2025, 2, 10), d(2025, 3, 1)))
+    assert first == [(1, 1, d(2025, 2, 1)), (2, 2, d(2025, 1, 5))]
+    # The edit of promotion 1 was saved in time but arrives late; that of promotion 2 came too late.
+    second = arrive((4, 1, d(2025, 1, 20), d(2025, 6, 1)), (5, 2, d(2025, 2, 11), d(2025, 6, 1)))
+    assert second == [(2, 2, d(2025, 1, 5))]
+    assert arrive((6, 4, d(2025, 7, 1), d(2025, 6, 30))) == [
+        (1, 4, d(2025, 6, 1)), (2, 2, d(2025, 1, 5)), (3, 3, d(2025, 3, 1)), (4, 6, d(2025, 7, 1))]
 
-    def arrive(rows_):
-        spark.createDataFrame(rows_, schema).write.mode("append").parquet(landing)
 
-    arrive([(1, 10, "percent", "unit", Decimal("5"), d(2025, 1, 1), d(2025, 1, 5), True),
-            (2, 11, "fiat", "both", Decimal("1"), d(2025, 1, 2), d(2025, 1, 20), True),
-            (3, 12, "fiat", "both", Decimal("1"), d(2025, 1, 3), d(2025, 1, 4), False)])
-    promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
-    # promotion 2 is edited to end later; time moves to 2025-01-10
-    arrive([(2, 11, "fiat", "both", Decimal("1"), d(2025, 1, 6), d(2025, 2, 1), True),
-            (4, 13, "fiat", "unit", Decimal("1"), d(2025, 1, 10), d(2025, 3, 1), True)])
-    promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
-    arrive([(5, 14, "fiat", "unit", Decimal("1"), d(2025, 2, 15), d(2025, 3, 1), True)])
-    got = promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
-    assert sorted((r["promo_id"], r["end_at"]) for r in got.collect()) == [
-        (1, d(2025, 1, 5)), (2, d(2025, 2, 1))]
+def test_streams_read_tables_of_part_files(spark, folder, tmp_path):
+    for name in ("checkouts", "checkout_lines", "products"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    parts, single = (sorted(map(str, daily_sales.stream_daily_sales(spark, at).collect()))
+                     for at in (str(tmp_path), folder))
+    assert parts == single and parts
 
 
 def test_registered_stream_jobs_match_sql(spark, folder, duck):
     from tests.conftest import assert_matches_sql
-    from tillhouse.streaming import cart_state, post_checkouts
+    from tillhouse.streaming import cart_state, post_checkouts, promo_expiry
+    assert_matches_sql(promo_expiry.stream_promo_expiry(spark, folder), duck,
+                       promo_expiry.STREAM_PROMO_EXPIRY_SQL)
     assert_matches_sql(daily_sales.stream_daily_sales(spark, folder), duck,
                        daily_sales.STREAM_DAILY_SALES_SQL)
     assert_matches_sql(stock_alerts.stream_stock_alerts(spark, folder), duck,

@@ -16,12 +16,17 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import is_object
+
 # Text shapes, anchored at both ends (\z: a trailing newline does not pass).
 NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 INTEGER = r"[+-]?(0|[1-9][0-9]*)"
 ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?"
 PHONE = r"\+?[0-9]{10,15}"
-EMAIL = r"[^@\s]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+EMAIL = (r"[^@\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]+@"
+         r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+BARELY_ABOVE_ONE = r"\+?0*1\.[0-9]*[1-9][0-9]*"
+"""Decimals between 1 and 2, whose distance from 1 may be too small for a decimal column."""
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,8 @@ def _spark_ok(kind: str, args: tuple, v: Column) -> Column:
     if kind == "number_above":
         exact = v.try_cast("decimal(38,18)")
         approx = v.try_cast("double")
-        return _full(v, NUMBER) & F.coalesce(exact > F.lit(args[0]), approx > F.lit(float(args[0])))
+        above = F.coalesce(exact > F.lit(args[0]), approx > F.lit(float(args[0])))
+        return _full(v, NUMBER) & (above | (_full(v, BARELY_ABOVE_ONE) if args[0] == 1 else F.lit(False)))
     if kind == "int_min":
         if args[0] == 0:
             return _full(v, INTEGER) & ~(_negative(v) & (v != "-0"))
@@ -104,8 +110,7 @@ def spark_errors(body: Column, rules: list[Rule], extra: list[Column] | None = N
     """Ordered error codes of a body: ['malformed_body'] unless it is a JSON object."""
     codes = [spark_code(r, F.get_json_object(body, f"$.{r.name}")) for r in rules]
     codes += extra or []
-    is_obj = F.json_object_keys(body).isNotNull()
-    return F.when(is_obj, F.array_compact(F.array(*codes)) if codes else F.array().cast("array<string>")) \
+    return F.when(is_object(body), F.array_compact(F.array(*codes)) if codes else F.array().cast("array<string>")) \
         .otherwise(F.array(F.lit("malformed_body")))
 
 
@@ -141,8 +146,9 @@ def _sql_ok(kind: str, args: tuple, v: str) -> str:
         return (f"({_sql_full(v, NUMBER)} AND NOT starts_with({v}, '-') "
                 f"AND regexp_matches(regexp_replace({v}, '[eE].*$', ''), '[1-9]'))")
     if kind == "number_above":
-        return (f"({_sql_full(v, NUMBER)} AND COALESCE(TRY_CAST({v} AS DECIMAL(38,18)) > {args[0]}, "
-                f"TRY_CAST({v} AS DOUBLE) > {args[0]}))")
+        barely = f" OR {_sql_full(v, BARELY_ABOVE_ONE)}" if args[0] == 1 else ""
+        return (f"({_sql_full(v, NUMBER)} AND (COALESCE(TRY_CAST({v} AS DECIMAL(38,18)) > {args[0]}, "
+                f"TRY_CAST({v} AS DOUBLE) > {args[0]}){barely}))")
     if kind == "int_min":
         if args[0] == 0:
             return f"({_sql_full(v, INTEGER)} AND NOT (starts_with({v}, '-') AND {v} <> '-0'))"

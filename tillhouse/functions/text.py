@@ -34,9 +34,19 @@ def ordinal_day_label(col: str | Column) -> Column:
     return F.concat(d.cast("string"), suffix, F.date_format(c, "-MMMM-yyyy, h:mm a"))
 
 
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
 def is_object(col: str | Column) -> Column:
-    """True when the text is a JSON object (not an array, a scalar, cut-off text or NULL)."""
-    return F.json_object_keys(_c(col)).isNotNull()
+    """True when the whole text is one JSON object (not an array, a scalar, cut-off text or NULL).
+
+    Spark's JSON functions stop after the first value, so text behind it shows only when the
+    value is read inside an array and inside another object: no ending closes both.
+    """
+    text = _c(col)
+    item = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT_JSON)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(item) == 1) & value["v"].isNotNull(), F.lit(False))
 
 
 def field(body: str | Column, name: str) -> Column:

@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.periods import ntz
 from tillhouse.functions.rules import integer_of
 from tillhouse.functions.text import field
+from tillhouse.operators.listings import completed_checkouts
+from tillhouse.operators.quality import quarantine_form_posts
+
+
+
+
+def accepted_posts(form_posts: DataFrame) -> DataFrame:
+    """Form posts that pass their form's rules."""
+    valid = quarantine_form_posts(form_posts).filter("is_valid").select("post_id")
+    return form_posts.join(valid, "post_id", "left_semi")
+
 
 ALERT_COLUMNS = ["row_id", "table_name", "type", "title", "message", "created_at"]
 FULL_FEED_ROLES = ("admin", "manager")
@@ -93,8 +104,8 @@ def new_product_alerts(admitted: DataFrame) -> DataFrame:
 
 
 def account_change_alerts(form_posts: DataFrame) -> DataFrame:
-    """One account_update alert per staff update post naming an account id."""
-    ups = form_posts.filter(F.col("form") == "staff_update").withColumn(
+    """One account_update alert per valid staff update post."""
+    ups = accepted_posts(form_posts).filter(F.col("form") == "staff_update").withColumn(
         "_id", integer_of(field("body", "id"))).filter(F.col("_id").isNotNull())
     return _alert(ups, F.col("_id"), "admins", "account_update", "Account updated",
                   F.format_string("account %d was updated", F.col("_id")), F.col("posted_at"))
@@ -152,17 +163,17 @@ FORM_ACTIONS = {
 
 
 def audit_trail(form_posts: DataFrame, checkouts: DataFrame, admins: DataFrame) -> DataFrame:
-    """user_id, user_role, action, created_at: one row per staff form post and per sale.
+    """user_id, user_role, action, created_at: one row per accepted staff form post and completed sale.
 
     The role is the actor's current role, attached by a join to the staff table.
     """
     action = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in FORM_ACTIONS.items()
                                                     for x in kv]), F.col("form")),
                         F.concat(F.lit("submitted "), F.col("form")))
-    posts = form_posts.select("user_id", action.alias("action"),
+    posts = accepted_posts(form_posts).select("user_id", action.alias("action"),
                               F.col("posted_at").alias("created_at"),
                               F.lit("form_posts").alias("source"), F.col("post_id").alias("source_id"))
-    sales = checkouts.select("user_id", F.format_string("completed sale %d", F.col("id")).alias("action"),
+    sales = completed_checkouts(checkouts).select("user_id", F.format_string("completed sale %d", F.col("id")).alias("action"),
                              "created_at", F.lit("checkouts").alias("source"),
                              F.col("id").alias("source_id"))
     roles = admins.select(F.col("id").alias("user_id"), F.col("role").alias("user_role"))

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import STRICT_JSON
 from tillhouse.functions.lineage import materialize
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.functions.sequences import chunked_running_sum
@@ -274,9 +275,11 @@ def restore_carts(hold_carts: DataFrame) -> DataFrame:
     hold_id, line_no (position from 1), product_id, name, quantity (number or
     text), apply_to, cost and price as decimals; the held rows stay as they are.
     """
-    items = hold_carts.select(
-        F.col("id").alias("hold_id"),
-        F.posexplode(F.from_json("cart_products", "array<string>")).alias("pos", "item"))
+    # Read as a field and as an item of an array: no text behind the cart's own array fits both.
+    value = F.from_json(F.concat(F.lit('{"v":'), "cart_products", F.lit("}")), "v array<string>", STRICT_JSON)["v"]
+    whole = F.from_json(F.concat(F.lit("["), "cart_products", F.lit("]")), "array<string>", STRICT_JSON)
+    items = hold_carts.where(F.size(whole) == 1).select(
+        F.col("id").alias("hold_id"), F.posexplode(value).alias("pos", "item"))
     objects = items.filter(F.json_object_keys("item").isNotNull())
 
     def get(name):

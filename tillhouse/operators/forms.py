@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import next_ids
 from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.functions.rules import INTEGER, NUMBER, integer_of, iso_moment
-from tillhouse.functions.text import field
+from tillhouse.functions.text import field, is_object
 from tillhouse.operators import quality, tables
 
 ORDER = ["posted_at", "post_id"]
@@ -42,11 +42,14 @@ def _money(text: Column) -> Column:
 
 
 def normalize_catalog(form_posts: DataFrame) -> DataFrame:
-    """post_id, form, normalized_name: the typed product or category name lower-cased."""
+    """post_id, form, normalized_name: the typed product or category name lower-cased.
+
+    A body that is not a JSON object has no name.
+    """
     posts = _posts(form_posts, "product", "category")
     name = F.when(F.col("form") == "product", field("body", "pName")).otherwise(
         field("body", "category"))
-    return posts.select("post_id", "form", F.lower(name).alias("normalized_name"))
+    return posts.select("post_id", "form", F.when(is_object("body"), F.lower(name)).alias("normalized_name"))
 
 
 def record_expenses(form_posts: DataFrame, expenses: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ from tillhouse.functions.money import TOTAL_TYPE, line_amount
 from tillhouse.functions.periods import hour_bucket
 from tillhouse.functions.rules import integer_of
 from tillhouse.functions.sequences import chunked_running_sums
-from tillhouse.functions.text import field
+from tillhouse.functions.text import field, is_object
 from tillhouse.operators.tables import generated_columns
 
 
@@ -200,7 +200,7 @@ def reverse_purchases(form_posts: DataFrame, purchases: DataFrame) -> DataFrame:
     row, and cartons and units_per_carton are integers ≥ 1; there is no cap.
     """
     reqs = form_posts.filter(F.col("form") == "reversal").select(
-        "post_id", "posted_at",
+        "post_id", "posted_at", is_object("body").alias("_whole"),
         integer_of(field("body", "purchase_id")).alias("purchase_id"),
         integer_of(field("body", "cartons")).alias("_cartons"),
         integer_of(field("body", "units_per_carton")).alias("_upc"))
@@ -209,7 +209,7 @@ def reverse_purchases(form_posts: DataFrame, purchases: DataFrame) -> DataFrame:
         F.col("supplier_id").alias("_supplier_id"), F.col("unit_cost").alias("_unit_cost"),
         F.lit(True).alias("_found"))
     j = reqs.join(orig, "purchase_id", "left")
-    ok = (F.coalesce(F.col("_found"), F.lit(False)) & (F.col("_cartons") >= 1)
+    ok = (F.col("_whole") & F.coalesce(F.col("_found"), F.lit(False)) & (F.col("_cartons") >= 1)
           & (F.col("_upc") >= 1) & (F.col("_cartons") <= 2147483647)
           & (F.col("_upc") <= 2147483647))
     ok = F.coalesce(ok, F.lit(False))

@@ -72,7 +72,7 @@ def counted_sales(checkouts: DataFrame, checkout_lines: DataFrame, products: Dat
     if start is None:
         joined = sale_amounts(checkout_lines, products).join(headers, "sale_id")
     else:
-        lines = known_product_lines(checkout_lines, products).join(headers, "sale_id")
+        lines = known_product_lines(checkout_lines.join(headers, "sale_id"), products)
         joined = lines.groupBy("sale_id", "created_at").agg(
             F.sum(line_amount("quantity", "selling_price")).alias("total_sales"),
             F.sum(line_amount("quantity", "cost_price")).alias("cogs"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import is_object
 from tillhouse.functions.rules import ISO_DATE, Rule, iso_moment, spark_errors
 
 PRODUCT_RULES = [
@@ -156,7 +157,7 @@ def quarantine_form_posts(form_posts: DataFrame) -> DataFrame:
     for form, (rules, extra) in FORM_RULES.items():
         e = spark_errors(F.col("body"), rules, _extras(extra))
         chain = F.when(F.col("form") == form, e) if chain is None else chain.when(F.col("form") == form, e)
-    is_obj = F.json_object_keys("body").isNotNull()
+    is_obj = is_object("body")
     errors = (F.when(~is_obj, F.array(F.lit("malformed_body")))
               .otherwise(chain.otherwise(F.array(F.lit("unknown_form")))))
     return _result(form_posts, errors, ["post_id", "form"])

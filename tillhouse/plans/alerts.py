@@ -42,7 +42,7 @@ def notification_events(spark: SparkSession, folder: str,
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """One activity-log row per staff form post and per checkout, with the actor's role."""
+    """One activity-log row per accepted form post and completed sale, with the actor's role."""
     t = ShopTables(spark, folder)
     return alerts.audit_trail(t.form_posts, t.checkouts, t.admins)
 
@@ -77,6 +77,7 @@ def dashboard_page(spark: SparkSession, folder: str, user_id: int = 1, role: str
         F.count(F.lit(1)).alias("open_carts"),
         F.coalesce(F.sum("line_count"), F.lit(0)).alias("open_lines"),
         F.coalesce(F.sum("subtotal"), F.lit(0)).cast("decimal(20,2)").alias("open_subtotal"))
+    newest = F.desc_nulls_last("created_at")
     sections = [
         ("daily_series", series, ["day"]),
         ("period_kpis", profit.period_kpis(t.checkouts, t.checkout_lines, t.products, t.expenses, as_of),
@@ -84,20 +85,19 @@ def dashboard_page(spark: SparkSession, folder: str, user_id: int = 1, role: str
         ("entity_counts", rankings.entity_counts(t.products, t.product_promos, t.admins, t.hold_carts,
                                                  t.suppliers, t.categories), None),
         ("stock_alert_counts", rankings.stock_alert_counts(t.products), None),
-        ("top_products", rankings.top_products(t.checkout_lines, t.products, 5), None),
-        ("notifications", notification_feed(spark, folder, role, 20, as_of), None),
-        ("activity", activity_feed(spark, folder, 50), None),
+        ("top_products", rankings.top_products(t.checkout_lines, t.products, 5),
+         [F.desc("quantity_sold"), "id"]),
+        ("notifications", notification_feed(spark, folder, role, 20, as_of),
+         [newest, *map(F.desc, ("table_name", "type", "row_id"))]),
+        ("activity", activity_feed(spark, folder, 50), [newest, F.desc("source"), F.desc("source_id")]),
         ("cart_badge", badge, None),
     ]
     out = None
     for name, df, order in sections:
-        keys = order or df.columns[:1]
-        part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("value"),
-                         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
         # every section is small (a calendar of days or a capped list), so one
         # ordered window per section is cheap
-        order_cols = [f"_k{i}" for i in range(len(keys))]
-        part = part.select("section", F.row_number().over(Window.orderBy(*order_cols))
-                           .cast("bigint").alias("item_no"), "value")
+        place = F.row_number().over(Window.orderBy(*(order or df.columns[:1]))).cast("bigint")
+        part = df.select(F.lit(name).alias("section"), place.alias("item_no"),
+                         F.to_json(F.struct(*df.columns)).alias("value"))
         out = part if out is None else out.unionByName(part)
     return out

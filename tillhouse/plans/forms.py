@@ -430,8 +430,9 @@ def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
             F.lit("active").alias("status"), F.col("posted_at").alias("created_at"))
         expenses = forms.next_ids(booked, t.expenses, ["created_at", "reason"], out="id")
         write_table(t.expenses.unionByName(expenses.select(*t.expenses.columns)), out, "expenses")
-        rises = acc.filter(F.col("cost_direction") == "increase").select(
-            "purchase_id", "product_id", F.lit(None).cast("decimal(10,2)").alias("old_cost"),
+        catalogue = t.products.select(F.col("id").alias("product_id"), F.col("unit_cost_price").alias("old_cost"))
+        rises = acc.filter(F.col("cost_direction") == "increase").join(catalogue, "product_id").select(
+            "purchase_id", "product_id", "old_cost",
             F.col("unit_cost").alias("new_cost"), F.col("cost_direction").alias("direction"))
         write_batch(alerts.union_alerts([alerts.cost_rise_alerts(rises, new_rows),
                                          alerts.stock_transition_alerts(swept, DEFAULT_AS_OF)]),

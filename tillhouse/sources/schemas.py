@@ -81,3 +81,6 @@ ACTIVITY_LOGS = _schema(
 COMPANY = _schema(
     ("id", ID), ("admin_id", ID), ("name", STR), ("email", STR), ("location", STR),
     ("website", STR), ("image", STR), ("created_at", TS))
+PROMO_SAVES = _schema(
+    ("id", ID), ("promo_id", ID), ("saved_at", TS), ("user_id", ID), ("product_id", ID),
+    ("start_at", TS), ("end_at", TS))

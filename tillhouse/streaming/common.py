@@ -18,14 +18,16 @@ def table_stream(spark: SparkSession, table: str, folder: str | None = None,
     """A stream of a table's rows.
 
     ``landing`` is a folder that files of the table keep arriving in; without
-    it the table file ``<folder>/<table>.parquet`` is streamed (new files of
-    that name in other folders are not seen).
+    it ``<folder>/<table>.parquet`` is streamed, be it one file or a folder of part files.
     """
     reader = spark.readStream.schema(schema or SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if landing:
         return reader.parquet(landing)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 

@@ -1,84 +1,63 @@
-"""One expiry alert per promotion when event time passes its end.
+"""One expiry alert per promotion whose end has passed, from the stream of its saves.
 
-The stream carries promotion rows as they are saved; a later row with the
-same id is an edit and moves the deadline (or, when disabled, cancels it).
-Event time is the row's ``start_at`` unless another column is named.  The
-state per promotion is its current deadline, with an event-time timeout at
-that deadline: when the watermark passes it, one ``promo_due`` alert is
-emitted and the state is dropped.  A promotion saved with a deadline already
-behind the watermark alerts at once.  An idle stream does not move the
-watermark, so the batch job :func:`tillhouse.operators.maintenance.expire_promos`
-remains the way to expire promotions at a given moment.
+The first save of a promotion creates it and later ones are edits, ordered by the
+time of saving however late they arrive.  A save falls due at its end (or when it
+was saved, if that is later) unless another one replaced it by then; the first save
+to fall due expires the promotion for good.
+
+The checkpointed state is each promotion's saves.  Every micro-batch writes the
+deadline of the promotions that it touched, and the latest one written counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from tillhouse.streaming.common import run_folder, run_to_end, table_stream
-
-ALERT_SCHEMA = "promo_id bigint, product_id bigint, end_at timestamp_ntz, type string"
-STATE_SCHEMA = "product_id long, end_at timestamp_ntz"
 
+from tillhouse.sources.schemas import PROMO_SAVES
+from tillhouse.streaming.common import batch_writer, read_batches, run_folder, run_to_end, table_stream
 
-def _deadline(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    promo_id = int(key[0])
-    if state.hasTimedOut:
-        product_id, end_at = state.get
-        state.remove()
-        yield pd.DataFrame([(promo_id, product_id, end_at, "promo_due")],
-                           columns=["promo_id", "product_id", "end_at", "type"])
-        return
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("_order", kind="mergesort")
-    last = rows.iloc[-1]
-    if not bool(last["status"]) or pd.isna(last["end_at"]):
-        if state.exists:
-            state.remove()
-        return
-    product_id = None if pd.isna(last["product_id"]) else int(last["product_id"])
-    end_at = last["end_at"]
-    end_ms = int(last["_end_ms"])
-    if end_ms <= state.getCurrentWatermarkMs():
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame([(promo_id, product_id, end_at, "promo_due")],
-                           columns=["promo_id", "product_id", "end_at", "type"])
-        return
-    state.update((product_id, end_at))
-    state.setTimeoutTimestamp(end_ms)
+DEADLINES = ("promo_id bigint, save_id bigint, product_id bigint, end_at timestamp_ntz, "
+             "expired_at timestamp_ntz, last_saved_at timestamp_ntz")
 
 
-def expiry_stream(promos: DataFrame, event_time: str = "start_at",
-                  lateness: timedelta = timedelta(0)) -> DataFrame:
-    """Streaming promo_due alerts of a stream of saved promotion rows."""
-    # deadlines in the same epoch milliseconds as the watermark, whatever the session zone
-    timed = promos.withColumn("_event_time", F.col(event_time).cast("timestamp")).withColumns({
-        "_order": F.col(event_time),
-        "_end_ms": F.unix_millis(F.col("end_at").cast("timestamp"))})
-    watermarked = timed.withWatermark("_event_time", f"{int(lateness.total_seconds())} seconds")
-    return watermarked.select("id", "product_id", "end_at", "status", "_order", "_event_time",
-                              "_end_ms") \
-        .groupBy("id").applyInPandasWithState(
-            _deadline, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+def deadlines(saves: DataFrame) -> DataFrame:
+    """For each promotion the save that falls due first, when it does, and its latest save's time."""
+    kept = saves.groupBy("promo_id").agg(F.array_sort(F.collect_set(F.struct(
+        "saved_at", "id", "product_id", "end_at"))).alias("saves"))
+    due = F.expr("""filter(saves, (s, i) -> i = size(saves) - 1
+                                            OR saves[i + 1].saved_at > greatest(s.end_at, s.saved_at))[0]""")
+    return kept.select("promo_id", due.alias("due"), F.element_at("saves", -1)["saved_at"].alias("last_saved_at")).select(
+        "promo_id", F.col("due.id").alias("save_id"), "due.product_id", "due.end_at",
+        F.greatest("due.end_at", "due.saved_at").alias("expired_at"), "last_saved_at")
 
 
 def run_stream_promo_expiry(spark: SparkSession, folder: str, landing: str | None = None,
-                            run: str | None = None, event_time: str = "start_at",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process all available promotion rows and return the expiry alerts emitted."""
+                            run: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process all available saves and return the promotions expired by the latest of them.
+
+    Giving the same ``run`` folder again goes on from where it stopped.
+    """
     base = run_folder(spark, "stream_promo_expiry", run)
-    promos = table_stream(spark, "product_promos", folder, landing, max_files_per_trigger)
-    alerts = expiry_stream(promos, event_time)
-    writer = alerts.writeStream.outputMode("append").format("parquet").option("path", f"{base}/alerts")
+    saves = table_stream(spark, "promo_saves", folder, landing, max_files_per_trigger, PROMO_SAVES)
+    writer = deadlines(saves).writeStream.outputMode("update").foreachBatch(batch_writer(f"{base}/deadlines"))
     run_to_end(writer, f"{base}/checkpoint")
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{base}/alerts")
+    written = read_batches(spark, f"{base}/deadlines", DEADLINES)
+    latest = written.groupBy("promo_id").agg(F.max_by(F.struct(
+        "save_id", "product_id", "end_at", "expired_at"), "batch_id").alias("due"))
+    now = written.agg(F.max("last_saved_at")).scalar()
+    return latest.select("promo_id", "due.*").where(F.col("expired_at") <= now)
 
 
 def stream_promo_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream_promo_expiry(spark, folder)
+
+
+STREAM_PROMO_EXPIRY_SQL = """
+WITH s AS (SELECT *, greatest(end_at, saved_at) AS expired_at,
+                  lead(saved_at) OVER (PARTITION BY promo_id ORDER BY saved_at, id) AS replaced_at
+           FROM promo_saves)
+SELECT promo_id, id AS save_id, product_id, end_at, expired_at FROM s
+WHERE expired_at <= (SELECT max(saved_at) FROM promo_saves) AND (replaced_at IS NULL OR replaced_at > expired_at)
+QUALIFY row_number() OVER (PARTITION BY promo_id ORDER BY saved_at, id) = 1
+"""
