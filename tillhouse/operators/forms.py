@@ -322,3 +322,41 @@ def post_deliveries(form_posts: DataFrame, products: DataFrame, purchases: DataF
     return out.select("post_id", "verdict", "purchase_id", "product_id", "cartons",
                       "units_per_carton", "unit_cost", "quantity", "total_cost", "cost_direction",
                       "posted_at", "user_id", "_supplier")
+
+
+def admit_new_suppliers(form_posts: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
+    """Supplier posts with their verdict (invalid, unknown_product, added) and, if added, the new row.
+
+    Every post counts: double submissions and companies already on file are added again.
+    """
+    valid = quality.validate_suppliers(form_posts).select("post_id", "is_valid")
+    known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
+    posts = _posts(form_posts, "supplier").join(valid, "post_id").select(
+        "post_id", "posted_at", "is_valid", integer_of(field("body", "product")).alias("product_id"),
+        *[field("body", f).alias(c) for f, c in (("sName", "name"), ("sCompany", "company"), ("sPhone", "phone"),
+                                                 ("sAddress", "location"))])
+    judged = posts.join(known, "product_id", "left").withColumn("verdict", F.when(~F.col("is_valid"), "invalid").when(
+        F.col("_known").isNull(), "unknown_product").otherwise("added"))
+    added = next_ids(judged.filter("verdict = 'added'").select(*ORDER), suppliers, ORDER, out="supplier_id")
+    kept = F.col("verdict") == "added"
+    return judged.join(added.select("post_id", "supplier_id"), "post_id", "left").select(
+        "post_id", "verdict", "supplier_id",
+        *[F.when(kept, F.col(c)).alias(c) for c in ("product_id", "name", "company", "phone", "location")], "posted_at")
+
+
+def admit_new_categories(form_posts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category posts with their verdict (invalid, exists, duplicate_in_batch, added), name and new id.
+
+    Names are compared in lower case and not trimmed.
+    """
+    valid = quality.validate_categories(form_posts).select("post_id", "is_valid")
+    posts = _posts(form_posts, "category").join(valid, "post_id").select(
+        "post_id", "posted_at", "is_valid", F.when(F.col("is_valid"), F.lower(field("body", "category"))).alias("name"))
+    taken = categories.select(F.lower("name").alias("name")).distinct().withColumn("_taken", F.lit(True))
+    judged = posts.join(taken, "name", "left")
+    judged = judged.join(_first_in_batch(judged, "name", F.col("is_valid") & F.col("_taken").isNull()), "name", "left")
+    judged = judged.withColumn("verdict", F.when(~F.col("is_valid"), "invalid").when(F.col("_taken"), "exists").when(
+        F.col("_first_name") < _order_key(), "duplicate_in_batch").otherwise("added"))
+    added = next_ids(judged.filter("verdict = 'added'").select(*ORDER), categories, ORDER, out="category_id")
+    return judged.join(added.select("post_id", "category_id"), "post_id", "left").select(
+        "post_id", "verdict", "name", "category_id", "posted_at")

@@ -439,3 +439,30 @@ def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
                     out, "notifications", batch)
         write_table(posted.filter(F.col("verdict") != "accepted"), out, "refused_delivery_posts")
     return posted.drop("posted_at", "user_id", "_supplier")
+
+
+def admit_new_suppliers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Register supplier posts with the product they supply."""
+    t = ShopTables(spark, folder)
+    admitted = forms.admit_new_suppliers(t.form_posts, t.suppliers, t.products)
+    if out:
+        admitted = spark.read.parquet(write_table(admitted, out, "supplier_admissions"))
+        new = admitted.filter("verdict = 'added'").select(
+            F.col("supplier_id").alias("id"), "product_id", "company", "name", "phone", "location",
+            F.col("posted_at").alias("created_at"))
+        write_table(t.suppliers.unionByName(new, allowMissingColumns=True), out, "suppliers")
+        write_table(admitted.filter("verdict <> 'added'"), out, "refused_supplier_posts")
+    return admitted.drop("posted_at")
+
+
+def admit_new_categories(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Add categories from form posts, refusing names already taken."""
+    t = ShopTables(spark, folder)
+    admitted = forms.admit_new_categories(t.form_posts, t.categories)
+    if out:
+        admitted = spark.read.parquet(write_table(admitted, out, "category_admissions"))
+        new = admitted.filter("verdict = 'added'").select(
+            F.col("category_id").alias("id"), "name", F.col("posted_at").alias("created_at"))
+        write_table(t.categories.unionByName(new, allowMissingColumns=True), out, "categories")
+        write_table(admitted.filter("verdict <> 'added'"), out, "refused_category_posts")
+    return admitted.drop("posted_at")
