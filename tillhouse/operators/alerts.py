@@ -20,8 +20,6 @@ from tillhouse.operators.listings import completed_checkouts
 from tillhouse.operators.quality import quarantine_form_posts
 
 
-
-
 def accepted_posts(form_posts: DataFrame) -> DataFrame:
     """Form posts that pass their form's rules."""
     valid = quarantine_form_posts(form_posts).filter("is_valid").select("post_id")
@@ -111,6 +109,12 @@ def account_change_alerts(form_posts: DataFrame) -> DataFrame:
                   F.format_string("account %d was updated", F.col("_id")), F.col("posted_at"))
 
 
+def staff_update_alerts(judged: DataFrame) -> DataFrame:
+    """One account_update alert per updated post of the staff update job."""
+    return _alert(judged.filter("verdict = 'updated'"), F.col("staff_id"), "admins", "account_update",
+                  "Account updated", F.format_string("account %d was updated", F.col("staff_id")), F.col("posted_at"))
+
+
 def union_alerts(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -162,20 +166,27 @@ FORM_ACTIONS = {
 }
 
 
+def logged_actions(posts: DataFrame, admins: DataFrame) -> DataFrame:
+    """One activity row per form post, stamped with the poster's current role."""
+    names = F.create_map(*[F.lit(x) for pair in FORM_ACTIONS.items() for x in pair])
+    action = F.coalesce(F.element_at(names, F.col("form")), F.concat(F.lit("submitted "), F.col("form")))
+    return _with_role(posts.select(
+        "user_id", action.alias("action"), F.col("posted_at").alias("created_at"),
+        F.lit("form_posts").alias("source"), F.col("post_id").alias("source_id")), admins)
+
+
+def _with_role(actions: DataFrame, admins: DataFrame) -> DataFrame:
+    roles = admins.select(F.col("id").alias("user_id"), F.col("role").alias("user_role"))
+    return actions.join(roles, "user_id", "left").select(
+        "user_id", "user_role", "action", "created_at", "source", "source_id")
+
+
 def audit_trail(form_posts: DataFrame, checkouts: DataFrame, admins: DataFrame) -> DataFrame:
     """user_id, user_role, action, created_at: one row per accepted staff form post and completed sale.
 
     The role is the actor's current role, attached by a join to the staff table.
     """
-    action = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in FORM_ACTIONS.items()
-                                                    for x in kv]), F.col("form")),
-                        F.concat(F.lit("submitted "), F.col("form")))
-    posts = accepted_posts(form_posts).select("user_id", action.alias("action"),
-                              F.col("posted_at").alias("created_at"),
-                              F.lit("form_posts").alias("source"), F.col("post_id").alias("source_id"))
-    sales = completed_checkouts(checkouts).select("user_id", F.format_string("completed sale %d", F.col("id")).alias("action"),
-                             "created_at", F.lit("checkouts").alias("source"),
-                             F.col("id").alias("source_id"))
-    roles = admins.select(F.col("id").alias("user_id"), F.col("role").alias("user_role"))
-    return posts.unionByName(sales).join(roles, "user_id", "left").select(
-        "user_id", "user_role", "action", "created_at", "source", "source_id")
+    sales = completed_checkouts(checkouts).select(
+        "user_id", F.format_string("completed sale %d", F.col("id")).alias("action"), "created_at",
+        F.lit("checkouts").alias("source"), F.col("id").alias("source_id"))
+    return logged_actions(accepted_posts(form_posts), admins).unionByName(_with_role(sales, admins))

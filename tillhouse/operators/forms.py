@@ -11,6 +11,7 @@ whole key.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,9 @@ from tillhouse.functions.text import field, is_object
 from tillhouse.operators import quality, tables
 
 ORDER = ["posted_at", "post_id"]
+STAFF_FIELDS = {"fname": "fullname", "username": "username", "email": "email", "mobile": "phone",
+                "address": "location", "gender": "gender"}
+"""Fields of a staff update form and the staff columns they set."""
 
 
 def _posts(form_posts: DataFrame, *forms: str) -> DataFrame:
@@ -70,8 +74,8 @@ def record_expenses(form_posts: DataFrame, expenses: DataFrame) -> tuple[DataFra
     return rows, refused
 
 
-def apply_product_edits(form_posts: DataFrame, products: DataFrame) -> DataFrame:
-    """The catalogue after valid edits, matched on id and barcode, latest edit winning."""
+def matched_product_edits(form_posts: DataFrame, products: DataFrame) -> DataFrame:
+    """post_id, posted_at, id, barcode, edit: the valid edits whose id and barcode name a product."""
     checked = _posts(form_posts, "product_edit").join(
         quality.validate_products(form_posts).filter("is_valid").select("post_id"), "post_id")
     edits = checked.select(
@@ -89,9 +93,13 @@ def apply_product_edits(form_posts: DataFrame, products: DataFrame) -> DataFrame
             F.when(field("body", "status").isin("active", "inactive"), field("body", "status"))
             .alias("status"),
             F.col("posted_at").alias("updated_at")).alias("edit"))
-    keys = products.select("id", "barcode")
-    matched = edits.join(keys, ["id", "barcode"], "left_semi")
-    latest = matched.groupBy("id").agg(F.max_by("edit", _order_key()).alias("e"))
+    return edits.join(products.select("id", "barcode"), ["id", "barcode"], "left_semi")
+
+
+def apply_product_edits(form_posts: DataFrame, products: DataFrame) -> DataFrame:
+    """The catalogue after valid edits, matched on id and barcode, latest edit winning."""
+    latest = matched_product_edits(form_posts, products).groupBy("id").agg(
+        F.max_by("edit", _order_key()).alias("e"))
     j = products.join(latest, "id", "left")
     e = F.col("e")
     hit = e.isNotNull()
@@ -113,10 +121,21 @@ def apply_product_edits(form_posts: DataFrame, products: DataFrame) -> DataFrame
         pick("updated_at").alias("updated_at"))
 
 
+def edited_catalogue(edited: DataFrame, products: DataFrame) -> DataFrame:
+    """The full products table with the columns of :func:`apply_product_edits` taken over."""
+    return products.drop(*[c for c in edited.columns if c != "id"]).join(edited, "id").select(
+        *products.columns)
+
+
+def delete_requests(form_posts: DataFrame, form: str) -> DataFrame:
+    """post_id, id: the delete requests of ``form`` whose body is a JSON object with an integer id."""
+    return _posts(form_posts, form).filter(is_object("body")).select(
+        "post_id", integer_of(field("body", "id")).alias("id")).filter(F.col("id").isNotNull())
+
+
 def soft_delete_expenses(form_posts: DataFrame, expenses: DataFrame) -> DataFrame:
     """id, status: 'in_active' for every expense some delete request names."""
-    named = _posts(form_posts, "expense_delete").select(
-        integer_of(field("body", "id")).alias("id")).filter(F.col("id").isNotNull()).distinct()
+    named = delete_requests(form_posts, "expense_delete").select("id").distinct()
     hit = named.withColumn("_hit", F.lit(True))
     return expenses.join(hit, "id", "left").select(
         "id", F.when(F.col("_hit"), F.lit("in_active")).otherwise(F.col("status")).alias("status"))
@@ -130,9 +149,7 @@ def soft_deleted_table(expenses: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def delete_categories(form_posts: DataFrame, categories: DataFrame, products: DataFrame) -> DataFrame:
     """category_id, verdict (unknown, blocked or deleted) per distinct requested id."""
-    asked = _posts(form_posts, "category_delete").select(
-        integer_of(field("body", "id")).alias("category_id")).filter(
-        F.col("category_id").isNotNull()).distinct()
+    asked = delete_requests(form_posts, "category_delete").select(F.col("id").alias("category_id")).distinct()
     known = categories.select(F.col("id").alias("category_id"), F.lit(True).alias("_known"))
     used = products.filter(F.col("category_id").isNotNull()).select("category_id").distinct() \
         .withColumn("_used", F.lit(True))
@@ -276,6 +293,128 @@ def promo_admission(form_posts: DataFrame, product_promos: DataFrame) -> DataFra
                     F.when(F.col("form") == "promo", ~busy).otherwise(busy).alias("accepted"))
 
 
+def _first_come(batches):
+    """Keep the posts that find their product free; rows arrive by product and posting order."""
+    product = busy_until = None
+    for batch in batches:
+        posted, ends = (batch.column(c).cast("int64").to_pylist() for c in ("posted_at", "end_at"))
+        kept = []
+        for i, key in enumerate(batch.column("product_id").to_pylist()):
+            if key != product:
+                product, busy_until = key, posted[i]
+            if busy_until <= posted[i]:
+                kept.append(i)
+                busy_until = max(busy_until, ends[i])
+        yield batch.select(["post_id", "posted_at"]).take(pa.array(kept, "int64"))
+
+
+def post_promos(form_posts: DataFrame, product_promos: DataFrame, products: DataFrame) -> DataFrame:
+    """Promotion posts with their verdict, promotion id and, unless refused, the promotion's fields.
+
+    Verdicts, the first that applies: ``invalid``, ``unknown_product``; for a new promotion ``busy``
+    (its product has one that ends after the post, stored or added earlier in this run), else
+    ``added``; for an edit ``not_running``, ``unknown_promo``, else ``updated``.
+
+    Whether a post is added depends on the posts added before it.  Posts that only this can
+    refuse are sorted by product and time and read once, as a stream that remembers one moment, so
+    memory stays flat however many posts a product has.
+    """
+    valid = quality.validate_promos(form_posts).select("post_id", "is_valid")
+    last_end = product_promos.groupBy("product_id").agg(F.max("end_at").alias("_last_end"))
+    known = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
+    promos = product_promos.select(F.col("id").alias("_edited"))
+    posts = _posts(form_posts, "promo", "promo_edit").join(valid, "post_id").select(
+        "post_id", "form", "posted_at", "is_valid", integer_of(field("body", "product_id")).alias("product_id"),
+        F.when(F.col("form") == "promo_edit", integer_of(field("body", "id"))).alias("_named"),
+        field("body", "discount_type").alias("discount_type"), field("body", "applied_to").alias("applies_to"),
+        _money(field("body", "discount")).alias("discount_value"),
+        iso_moment(field("body", "start_at")).alias("start_at"), iso_moment(field("body", "end_at")).alias("end_at"))
+    j = (posts.join(known, "product_id", "left").join(last_end, "product_id", "left")
+         .join(promos, F.col("_named") == F.col("_edited"), "left"))
+    running = F.coalesce(F.col("_last_end") > F.col("posted_at"), F.lit(False))
+    new = F.col("form") == "promo"
+    judged = j.withColumn(
+        "verdict", F.when(~F.col("is_valid") | F.col("discount_value").isNull(), "invalid")
+        .when(F.col("_known").isNull(), "unknown_product").when(new & running, "busy").when(new, "open")
+        .when(~running, "not_running").when(F.col("_edited").isNull(), "unknown_promo").otherwise("updated"))
+    free = (judged.filter("verdict = 'open'").select("product_id", "posted_at", "post_id", "end_at")
+            .repartition("product_id").sortWithinPartitions("product_id", *ORDER)
+            .mapInArrow(_first_come, "post_id bigint, posted_at timestamp_ntz"))
+    added = next_ids(free, product_promos, ORDER, out="_added").select("post_id", "_added")
+    out = judged.join(added, "post_id", "left").withColumn(
+        "verdict", F.when(F.col("verdict") != "open", F.col("verdict"))
+        .when(F.col("_added").isNull(), "busy").otherwise("added"))
+    done = F.col("verdict").isin("added", "updated")
+    return out.select("post_id", "verdict", F.when(done, F.coalesce("_added", "_edited")).alias("promo_id"),
+                      *[F.when(done, F.col(c)).alias(c) for c in ("discount_value", "start_at", "end_at")],
+                      "form", "product_id", "discount_type", "applies_to", "posted_at")
+
+
+def after_promo_posts(posted: DataFrame, product_promos: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(promotions with the last edit of each applied and the added ones enabled, the added ones)."""
+    terms = ["discount_type", "applies_to", "discount_value", "start_at", "end_at"]
+    edits = posted.filter("verdict = 'updated'").select(F.col("promo_id").alias("id"), *ORDER, *terms)
+    added = posted.filter("verdict = 'added'").select(
+        F.col("promo_id").alias("id"), "product_id", *terms, F.lit(True).alias("status"))
+    return tables.apply_updates(product_promos, edits, ["id"], ORDER, terms).unionByName(added), added
+
+
+def _used_by_other(posts: DataFrame, admins: DataFrame, post_col: str, admin_col: str) -> DataFrame:
+    """``posts`` with ``_other_<post_col>``: a staff member other than ``staff_id`` has that value."""
+    owners = admins.filter(F.col(admin_col).isNotNull()).groupBy(F.col(admin_col).alias(post_col)).agg(
+        F.min("id").alias("_lo"), F.max("id").alias("_hi"))
+    other = (F.col("_lo") != F.col("staff_id")) | (F.col("_hi") != F.col("staff_id"))
+    return posts.join(owners, post_col, "left").withColumn(
+        f"_other_{post_col}", F.coalesce(other, F.lit(False))).drop("_lo", "_hi")
+
+
+def _claimed_earlier(posts: DataFrame, open_posts: DataFrame, col: str) -> DataFrame:
+    """``posts`` with ``_claimed_<col>``: an earlier open post gives another staff member that value.
+
+    Per value, the first claim and the first by anyone but that claimant answer this for all.
+    """
+    claims = open_posts.groupBy(col, "staff_id").agg(F.min(_order_key()).alias("_at"))
+    first = claims.groupBy(col).agg(F.min(F.struct("_at", "staff_id")).alias("_first"))
+    second = claims.join(first, col).filter(F.col("staff_id") != F.col("_first.staff_id")).groupBy(col).agg(
+        F.min("_at").alias("_second"))
+    j = posts.join(first, col, "left").join(second, col, "left")
+    rival = F.when(F.col("_first.staff_id") == F.col("staff_id"), F.col("_second")).otherwise(F.col("_first._at"))
+    return j.withColumn(f"_claimed_{col}", F.coalesce(rival < _order_key(), F.lit(False))).drop("_first", "_second")
+
+
+def apply_staff_updates(form_posts: DataFrame, admins: DataFrame) -> DataFrame:
+    """Staff update posts with their verdict, the staff member, and whether the post wins.
+
+    Verdicts, the first that applies: ``invalid``, ``unknown_staff``, ``taken`` (another staff member
+    has the email or phone), ``duplicate_in_batch`` (an earlier post that is none of these gives it to
+    another), else ``updated``.  The last updated post of a staff member wins.
+    """
+    valid = quality.validate_staff(form_posts.filter("form = 'staff_update'")).select("post_id", "is_valid")
+    ids = admins.select(F.col("id").alias("staff_id"), F.lit(True).alias("_known"))
+    posts = _posts(form_posts, "staff_update").join(valid, "post_id").select(
+        *ORDER, "is_valid", F.when(F.col("is_valid"), integer_of(field("body", "id"))).alias("staff_id"),
+        *[field("body", f).alias(c) for f, c in STAFF_FIELDS.items()])
+    j = posts.join(ids, "staff_id", "left")
+    j = _used_by_other(_used_by_other(j, admins, "email", "email"), admins, "phone", "phone")
+    j = j.withColumn("verdict", F.when(~F.col("is_valid"), "invalid").when(F.col("_known").isNull(), "unknown_staff")
+                     .when(F.col("_other_email") | F.col("_other_phone"), "taken").otherwise("open"))
+    open_posts = j.filter("verdict = 'open'")
+    j = _claimed_earlier(_claimed_earlier(j, open_posts, "email"), open_posts, "phone")
+    j = j.withColumn("verdict", F.when(F.col("verdict") != "open", F.col("verdict")).when(
+        F.col("_claimed_email") | F.col("_claimed_phone"), "duplicate_in_batch").otherwise("updated"))
+    last = j.filter("verdict = 'updated'").groupBy("staff_id").agg(F.max(_order_key()).alias("_last"))
+    wins = (F.col("verdict") == "updated") & (F.col("_last") == _order_key())
+    return j.join(last, "staff_id", "left").select(
+        "post_id", "verdict", F.when(F.col("_known"), F.col("staff_id")).alias("staff_id"),
+        F.coalesce(wins, F.lit(False)).alias("wins"), "posted_at", *STAFF_FIELDS.values())
+
+
+def after_staff_updates(judged: DataFrame, admins: DataFrame) -> DataFrame:
+    """The staff table with the winning posts of :func:`apply_staff_updates` applied."""
+    changes = judged.filter("wins").withColumn("id", F.col("staff_id"))
+    return tables.apply_updates(admins, changes, ["id"], ORDER, list(STAFF_FIELDS.values()))
+
+
 def company_requests(admins: DataFrame) -> DataFrame:
     """One profile per company id named by staff: owned by its lowest-id active admin,
     else by its lowest-id member."""
@@ -324,6 +463,34 @@ def post_deliveries(form_posts: DataFrame, products: DataFrame, purchases: DataF
                       "posted_at", "user_id", "_supplier")
 
 
+def delivery_rows(posted: DataFrame) -> DataFrame:
+    """New purchases rows for the accepted deliveries of :func:`post_deliveries`."""
+    return posted.filter("verdict = 'accepted'").select(
+        F.col("purchase_id").alias("id"), "product_id", integer_of(F.col("_supplier")).alias("supplier_id"),
+        "cartons", "units_per_carton", "unit_cost", F.lit(None).cast("string").alias("note"),
+        F.lit("purchase").alias("status"), F.col("posted_at").alias("created_at"))
+
+
+def delivery_expenses(posted: DataFrame, user_id: int | None = None) -> DataFrame:
+    """Accepted deliveries as active expenses without ids, booked on ``user_id`` or else on the poster."""
+    return posted.filter("verdict = 'accepted'").select(
+        F.coalesce(F.lit(user_id).cast("bigint"), F.col("user_id")).alias("user_id"),
+        F.format_string("delivery %d of product %d", F.col("purchase_id"), F.col("product_id")).alias("reason"),
+        F.col("total_cost").cast("decimal(10,2)").alias("amount"), F.lit("active").alias("status"),
+        F.col("posted_at").alias("created_at"))
+
+
+def new_supplier_rows(admitted: DataFrame) -> DataFrame:
+    return admitted.filter("verdict = 'added'").select(
+        F.col("supplier_id").alias("id"), "product_id", "company", "name", "phone",
+        F.lit(None).cast("string").alias("email"), "location", F.col("posted_at").alias("created_at"))
+
+
+def new_category_rows(admitted: DataFrame) -> DataFrame:
+    return admitted.filter("verdict = 'added'").select(
+        F.col("category_id").alias("id"), "name", F.col("posted_at").alias("created_at"))
+
+
 def admit_new_suppliers(form_posts: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Supplier posts with their verdict (invalid, unknown_product, added) and, if added, the new row.
 

@@ -175,6 +175,13 @@ def stock_transitions(products: DataFrame) -> DataFrame:
                     low.alias("low_stock")))
 
 
+def moved_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
+    """The products table with the sum of each product's ``delta`` (product_id, delta) added to its stock."""
+    sums = moves.groupBy(F.col("product_id").alias("id")).agg(F.sum("delta").alias("_d"))
+    return products.join(sums, "id", "left").withColumn(
+        "quantity", (F.col("quantity") + F.coalesce("_d", F.lit(0))).cast("int")).select(*products.columns)
+
+
 def flip_latches(products: DataFrame, transitions: DataFrame) -> DataFrame:
     """The products table with the latch of every transitioned product flipped."""
     flips = transitions.select("id", F.col("low_stock").alias("_new"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import empty_like
-from tillhouse.functions.rules import ISO_DATE, integer_of, sql_errors, sql_field
+from tillhouse.functions.rules import ISO_DATE, sql_errors, sql_field
 from tillhouse.operators import alerts, forms, inventory, listings, quality, tables
 from tillhouse.plans import DEFAULT_AS_OF
 from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, write_batch, write_table
@@ -348,9 +348,7 @@ def apply_product_edits(spark: SparkSession, folder: str, out: str | None = None
     t = ShopTables(spark, folder)
     edited = forms.apply_product_edits(t.form_posts, t.products)
     if out:
-        full = t.products.drop(*[c for c in edited.columns if c != "id"]).join(edited, "id") \
-            .select(*t.products.columns)
-        write_table(full, out, "products")
+        write_table(forms.edited_catalogue(edited, t.products), out, "products")
     return edited
 
 
@@ -411,11 +409,7 @@ def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
     if out:
         posted = spark.read.parquet(write_table(posted, out, "delivery_posts"))
         acc = posted.filter(F.col("verdict") == "accepted")
-        new_rows = acc.select(
-            F.col("purchase_id").alias("id"), "product_id",
-            integer_of(F.col("_supplier")).alias("supplier_id"), "cartons",
-            "units_per_carton", "unit_cost", F.lit(None).cast("string").alias("note"),
-            F.lit("purchase").alias("status"), F.col("posted_at").alias("created_at"))
+        new_rows = forms.delivery_rows(posted)
         purchases = t.purchases.unionByName(new_rows)
         write_table(purchases, out, "purchases")
         stock = inventory.receive_purchases(t.products, new_rows)
@@ -423,11 +417,7 @@ def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
             "quantity", F.col("quantity").cast("int")).select(*t.products.columns)
         swept = inventory.stock_transitions(products)
         write_table(inventory.flip_latches(products, swept), out, "products")
-        booked = acc.select(
-            F.coalesce(F.lit(user_id).cast("bigint"), F.col("user_id")).alias("user_id"),
-            F.format_string("delivery %d of product %d", F.col("purchase_id"), F.col("product_id"))
-            .alias("reason"), F.col("total_cost").cast("decimal(10,2)").alias("amount"),
-            F.lit("active").alias("status"), F.col("posted_at").alias("created_at"))
+        booked = forms.delivery_expenses(posted, user_id)
         expenses = forms.next_ids(booked, t.expenses, ["created_at", "reason"], out="id")
         write_table(t.expenses.unionByName(expenses.select(*t.expenses.columns)), out, "expenses")
         catalogue = t.products.select(F.col("id").alias("product_id"), F.col("unit_cost_price").alias("old_cost"))
@@ -447,10 +437,7 @@ def admit_new_suppliers(spark: SparkSession, folder: str, out: str | None = None
     admitted = forms.admit_new_suppliers(t.form_posts, t.suppliers, t.products)
     if out:
         admitted = spark.read.parquet(write_table(admitted, out, "supplier_admissions"))
-        new = admitted.filter("verdict = 'added'").select(
-            F.col("supplier_id").alias("id"), "product_id", "company", "name", "phone", "location",
-            F.col("posted_at").alias("created_at"))
-        write_table(t.suppliers.unionByName(new, allowMissingColumns=True), out, "suppliers")
+        write_table(t.suppliers.unionByName(forms.new_supplier_rows(admitted)), out, "suppliers")
         write_table(admitted.filter("verdict <> 'added'"), out, "refused_supplier_posts")
     return admitted.drop("posted_at")
 
@@ -461,8 +448,6 @@ def admit_new_categories(spark: SparkSession, folder: str, out: str | None = Non
     admitted = forms.admit_new_categories(t.form_posts, t.categories)
     if out:
         admitted = spark.read.parquet(write_table(admitted, out, "category_admissions"))
-        new = admitted.filter("verdict = 'added'").select(
-            F.col("category_id").alias("id"), "name", F.col("posted_at").alias("created_at"))
-        write_table(t.categories.unionByName(new, allowMissingColumns=True), out, "categories")
+        write_table(t.categories.unionByName(forms.new_category_rows(admitted)), out, "categories")
         write_table(admitted.filter("verdict <> 'added'"), out, "refused_category_posts")
     return admitted.drop("posted_at")

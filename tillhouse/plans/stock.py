@@ -220,11 +220,8 @@ def reverse_purchases(spark: SparkSession, folder: str, out: str | None = None)
         staged = spark.read.parquet(write_table(judged, out, "reversal_requests"))
         rows = inventory.reversal_rows(staged, t.purchases)
         write_table(t.purchases.unionByName(rows), out, "purchases")
-        taken = staged.filter("accepted").groupBy("product_id").agg(F.sum("units").alias("_u"))
-        stock = (t.products.join(taken.withColumnRenamed("product_id", "id"), "id", "left")
-                 .withColumn("quantity", (F.col("quantity") - F.coalesce("_u", F.lit(0))).cast("int"))
-                 .drop("_u"))
-        write_table(stock, out, "products")
+        taken = staged.filter("accepted").select("product_id", (-F.col("units")).alias("delta"))
+        write_table(inventory.moved_stock(t.products, taken), out, "products")
         return staged
     return judged
 

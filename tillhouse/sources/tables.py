@@ -114,6 +114,14 @@ def write_batch(df: DataFrame, folder: str, table: str, batch: str) -> str:
     return path
 
 
+def read_if_written(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """A table that an earlier run may have left in ``folder``, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, table))
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        return spark.read.parquet(table_path(folder, table))
+    return None
+
+
 class ShopTables:
     """Lazy, cached access to the shop tables of one folder."""
 
