@@ -64,6 +64,24 @@ def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):
     _same(got, want)
 
 
+def test_carts_come_back_after_expiry_with_late_events(spark, small_folder):
+    from datetime import datetime
+    from tillhouse.sources.schemas import SCHEMAS
+    from tillhouse.streaming import cart_state
+    # made-up events: cart 1 rests for weeks, then goes on; a remove of its first line arrives last
+    def add(cart, seq, day, quantity):
+        return (cart, seq, datetime(2025, 1, day), 1, "add", None, 1, quantity, "unit", None, None)
+    arrivals = [[add(1, 1, 1, 1), add(1, 2, 1, 2)], [add(2, 1, 20, 5)], [add(2, 1, 20, 5), add(1, 4, 20, None)],
+                [(1, 3, datetime(2025, 1, 2), 1, "remove", 1, None, None, None, None, None)]]
+    landing, run = tempfile.mkdtemp(prefix="events-"), tempfile.mkdtemp(prefix="run-")
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, SCHEMAS["cart_events"]).coalesce(1).write.mode("append").parquet(landing)
+        got = cart_state.run_stream_cart_state(spark, small_folder, landing=landing, run=run, buckets=1 + i // 3)
+    price = stock.ShopTables(spark, small_folder).products.filter("id = 1").first()["unit_selling_price"]
+    assert {r["cart_id"]: (r["line_count"], r["subtotal"]) for r in got.collect()} == {
+        1: (2, 2 * price), 2: (1, 5 * price)}
+
+
 def test_stream_post_checkouts_equals_batch(spark, small_folder):
     from tillhouse.operators import checkout
     from tillhouse.streaming import post_checkouts

@@ -1,12 +1,13 @@
 """The write steps of the jobs: new table states land in the out folder, whole and consistent."""
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tillhouse.plans import forms, reports, stock, till
-from tillhouse.sources import ShopTables
+from tillhouse.sources import SHOP_TABLES, ShopTables
 
 
 def _out():
@@ -33,6 +34,11 @@ def test_post_checkouts_writes_sales_stock_and_quarantine(spark, small_folder):
     again = _out()
     till.post_checkouts(spark, small_folder, out=again)
     assert _read(spark, again, "checkouts").count() == _read(spark, out, "checkouts").count()
+    # a run over the written tables finds nothing left to post
+    for name in SHOP_TABLES:
+        if not os.path.exists(os.path.join(out, f"{name}.parquet")):
+            shutil.copy(os.path.join(small_folder, f"{name}.parquet"), out)
+    assert accepted > 0 and till.post_checkouts(spark, out, out=_out()).count() == 0
 
 
 def test_form_jobs_write_new_states(spark, small_folder):

@@ -68,15 +68,19 @@ def settle_payments(cart_events: DataFrame, products: DataFrame,
 
 
 def post_checkouts(cart_events: DataFrame, products: DataFrame, product_promos: DataFrame,
-                   checkouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+                   checkouts: DataFrame, judged_before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(posted checkout rows, admitted priced lines).
 
+    Checkouts named by ``judged_before`` (cart_id, checkout_seq) are left out.
+
     Accepted checkouts get sale_id = largest existing checkout id + their rank
     by (ts, cart_id, seq); refused ones keep NULL sale_id, paid and change.
     """
     priced, events = checkout_lines_priced(cart_events, products, product_promos)
     # priced lines are already checkpointed, so judging again per branch is a small join
     judged = judge(events, priced)
+    if judged_before is not None:
+        judged = judged.join(judged_before, ["cart_id", "checkout_seq"], "left_anti")
     accepted = judged.filter(F.col("verdict") == "accepted")
     numbered = next_ids(accepted.select("cart_id", "checkout_seq", "created_at"), checkouts,
                         ["created_at", "cart_id", "checkout_seq"], out="sale_id")

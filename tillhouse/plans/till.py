@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
 from tillhouse.operators import carts, checkout, inventory
-from tillhouse.sources import ShopTables, write_table
+from tillhouse.sources import ShopTables, read_if_written, write_table
 
 # Deduplicated events and the open lines: adds after the cart's last reset,
 # not removed by a later remove.
@@ -242,33 +242,27 @@ def post_checkouts(spark: SparkSession, folder: str, out: str | None = None) ->
     """Posted checkouts; with ``out`` the new checkouts, checkout_lines and products tables
     and a quarantine of refused checkouts are written there.
 
-    The outputs are a pure function of the inputs, so a re-run writes the same
-    rows again instead of posting anything twice.
+    The keys of judged checkouts are written too, and a run over a folder that holds them
+    leaves those checkouts out.  So neither a repeated run nor one over the written tables
+    posts a checkout twice.
     """
     t = ShopTables(spark, folder)
+    before = read_if_written(spark, folder, "judged_checkouts")
     posted, priced = checkout.post_checkouts(t.cart_events, t.products, t.product_promos,
-                                             t.checkouts)
-    result = posted.drop("payment_method")
+                                             t.checkouts, before)
     if out:
-        staged = write_table(posted, out, "posted_checkouts")
-        posted = spark.read.parquet(staged)
-        sold = checkout.post_sales(posted, priced)
-        headers = checkout.sale_headers(posted, t.admins)
-        new_lines = checkout.sale_line_rows(sold, t.checkout_lines)
-        write_table(t.checkouts.unionByName(headers), out, "checkouts")
+        posted = spark.read.parquet(write_table(posted, out, "posted_checkouts"))
+        new_lines = checkout.sale_line_rows(checkout.post_sales(posted, priced), t.checkout_lines)
+        write_table(t.checkouts.unionByName(checkout.sale_headers(posted, t.admins)), out, "checkouts")
         write_table(t.checkout_lines.unionByName(new_lines), out, "checkout_lines")
-        units = new_lines.join(t.products.select(F.col("id").alias("product_id"), "unit_per_carton"),
-                               "product_id").select("product_id",
-                                                    (-F.coalesce(inventory.sale_units(), F.lit(0)))
-                                                    .alias("delta"))
-        sums = units.groupBy("product_id").agg(F.sum("delta").alias("_d"))
-        stocked = (t.products.join(sums.withColumnRenamed("product_id", "id"), "id", "left")
-                   .withColumn("quantity", (F.col("quantity") + F.coalesce("_d", F.lit(0)))
-                               .cast("int")).drop("_d"))
-        write_table(stocked, out, "products")
+        packs = t.products.select(F.col("id").alias("product_id"), "unit_per_carton")
+        sold = new_lines.join(packs, "product_id").select(
+            "product_id", (-F.coalesce(inventory.sale_units(), F.lit(0))).alias("delta"))
+        write_table(inventory.moved_stock(t.products, sold), out, "products")
         write_table(posted.filter(F.col("verdict") != "accepted"), out, "refused_checkouts")
-        result = posted.drop("payment_method")
-    return result
+        keys = posted.select("cart_id", "checkout_seq")
+        write_table(keys if before is None else keys.unionByName(before), out, "judged_checkouts")
+    return posted.drop("payment_method")
 
 
 def post_sales(spark: SparkSession, folder: str) -> DataFrame:

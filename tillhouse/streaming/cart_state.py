@@ -1,18 +1,16 @@
 """Current contents of every live till cart from the event stream.
 
-Events are enriched with catalogue names and prices by a stream-static join
-and grouped into ``applyInPandasWithState`` by a hash bucket of the cart id.
-A bucket's state maps each of its live carts to the events after the cart's
-last reset (earlier ones cannot change what is in the cart), keyed by seq, so
-re-delivered copies and late events land in their place by seq whatever
-their arrival.  Carts idle for ``ttl`` of event time (measured against the
-watermark, which trails the newest event by ``lateness``) expire: they emit a
-tombstone and leave the state, so a bucket holds only live carts and its size
-is bounded by the number of open tills, not by the history.  Keying by bucket
-instead of by cart keeps the Python calls per micro-batch at the number of
-busy buckets.  Each update emits a snapshot of every touched cart; readers
-take each cart's newest snapshot and apply the exact ttl cut against the
-newest event time.
+Events go to ``applyInPandasWithState`` by a hash bucket of the cart id, which keeps the Python
+calls per micro-batch at the number of busy buckets.  A bucket's state holds each of its carts'
+events from the last reset on (earlier ones cannot change the cart), keyed by seq, so copies and
+late events land in their place whatever their arrival.  No watermark drops late rows.
+
+After each micro-batch every touched cart's events are written out as a *snapshot*.  A cart idle
+for longer than ``ttl``, measured against its bucket's newest event, is written out a last time as
+*parked* and leaves the state, so the state holds live carts only.  If it is used again, a new
+state starts from the new events alone.  The reader takes the newest snapshot and the parked ones of
+each cart, and replays their events together: merging them is safe because an event is
+identified by its seq.
 """
 
 from __future__ import annotations
@@ -26,142 +24,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tillhouse.functions.money import TOTAL_TYPE
+from tillhouse.operators import carts
 from tillhouse.sources import ShopTables
 from tillhouse.streaming.common import run_folder, run_to_end, table_stream
 
-RESETS = {"clear", "hold", "checkout"}
-SNAPSHOT_SCHEMA = "cart_id bigint, version long, last_ts timestamp_ntz, expired boolean, lines string"
-STATE_SCHEMA = "carts string"
-LINE_TYPE = "array<struct<line_seq:bigint,name:string,quantity:int,price:string>>"
-SNAPSHOT_COLUMNS = ["cart_id", "version", "last_ts", "expired", "lines"]
-EVENT_COLUMNS = ["cart_id", "seq", "ts", "_ms", "op", "target_seq", "known", "name", "quantity",
-                 "price"]
+SNAPSHOT_COLUMNS = ["bucket", "version", "cart_id", "last_ts", "parked", "events"]
+SNAPSHOT_SCHEMA = ("bucket bigint, version bigint, cart_id bigint, last_ts timestamp_ntz, parked boolean, "
+                   "events array<string>")
+EVENT_TYPE = "seq bigint, op string, target_seq bigint, user_id bigint, ts timestamp_ntz, product_id bigint, " \
+             "quantity int, apply_to string"
 DEFAULT_BUCKETS = 256
-EXPIRED_VERSION = 1 << 62
 
 
-def _missing(v) -> bool:
-    return v is None or v != v
+def _bucket_update(ttl: timedelta):
+    ttl_us = ttl // timedelta(microseconds=1)
 
-
-def _open_lines(events: dict) -> list[dict]:
-    """Open lines of a cart from its events after the last reset, in seq order."""
-    lines: dict[int, list] = {}
-    for seq in sorted(events, key=int):
-        op, target, known, name, qty, price = events[seq]
-        if op == "add":
-            lines[int(seq)] = events[seq]
-        elif op == "remove" and target is not None:
-            lines.pop(int(target), None)
-        elif op in RESETS:
-            lines = {}
-    return [{"line_seq": s, "name": e[3], "quantity": e[4], "price": e[5]}
-            for s, e in sorted(lines.items()) if e[2]]
-
-
-def _bucket_update(ttl_ms: int):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        carts = json.loads(state.get[0]) if state.exists else {}
-        out = []
+        saved = json.loads(state.get[0]) if state.exists else {"version": 0, "newest": 0, "carts": {}}
+        live = saved["carts"]
         touched = set()
-        for pdf in batches:
-            cols = [pdf[c].tolist() for c in EVENT_COLUMNS]
-            for cart_id, seq, ts, ms, op, target, known, name, qty, price in zip(*cols):
-                cid = str(int(cart_id))
-                cart = carts.setdefault(cid, {"floor": 0, "events": {}, "last": 0, "last_us": 0})
-                # last_us orders wall-clock times; last is the epoch ms the watermark uses
-                us = pd.Timestamp(ts).value // 1000
-                if us > cart["last_us"]:
-                    cart["last_us"] = us
-                    cart["last"] = int(ms)
-                touched.add(cid)
-                seq = int(seq)
-                if seq <= cart["floor"]:
-                    continue
-                cart["events"][str(seq)] = [
-                    op, None if _missing(target) else int(target), bool(known),
-                    None if _missing(name) else name, None if _missing(qty) else int(qty),
-                    None if _missing(price) else str(price)]
-        watermark = state.getCurrentWatermarkMs()
-        for cid in list(carts):
-            cart = carts[cid]
-            if cart["last"] + ttl_ms <= watermark:
-                out.append((int(cid), EXPIRED_VERSION, pd.Timestamp(cart["last_us"], unit="us"),
-                            True, None))
-                del carts[cid]
-                touched.discard(cid)
-        for cid in touched:
-            cart = carts[cid]
-            events = cart["events"]
-            resets = [int(s) for s, e in events.items() if e[0] in RESETS]
-            if resets:
-                cart["floor"] = max(cart["floor"], max(resets))
-                cart["events"] = events = {s: e for s, e in events.items() if int(s) > cart["floor"]}
-            version = cart["floor"] * 1_000_000 + len(events)
-            out.append((int(cid), version, pd.Timestamp(cart["last_us"], unit="us"), False,
-                        json.dumps(_open_lines(events))))
-        if carts:
-            state.update((json.dumps(carts),))
-            state.setTimeoutTimestamp(max(min(c["last"] for c in carts.values()) + ttl_ms,
-                                          watermark + 1))
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame.from_records(out, columns=SNAPSHOT_COLUMNS)
+        for rows in batches:
+            moments = rows["ts"].astype("datetime64[us]").astype("int64")
+            for cart_id, seq, us, reset, event in zip(rows["cart_id"].astype(str), rows["seq"].tolist(),
+                                                      moments.tolist(), rows["reset"].tolist(), rows["event"]):
+                cart = live.setdefault(cart_id, {"last": us, "reset": 0, "events": {}})
+                cart["last"] = max(cart["last"], us)
+                saved["newest"] = max(saved["newest"], us)
+                if reset:
+                    cart["reset"] = max(cart["reset"], seq)
+                cart["events"][str(seq)] = event
+                touched.add(cart_id)
+        saved["version"] += 1
+        out = []
+        for cart_id in list(live):
+            cart = live[cart_id]
+            parked = cart["last"] + ttl_us < saved["newest"]
+            if parked or cart_id in touched:
+                cart["events"] = {s: e for s, e in cart["events"].items() if int(s) >= cart["reset"]}
+                out.append((key[0], saved["version"], int(cart_id), pd.Timestamp(cart["last"], unit="us"), parked,
+                            list(cart["events"].values())))
+            if parked:
+                del live[cart_id]
+        state.update((json.dumps(saved),))
+        yield pd.DataFrame.from_records(out, columns=SNAPSHOT_COLUMNS)
     return update
 
 
-def cart_snapshots(events: DataFrame, products: DataFrame, ttl: timedelta,
-                   lateness: timedelta, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming snapshots of each touched cart after every update, plus tombstones on expiry."""
-    cat = products.select(
-        F.col("id").alias("product_id"), F.col("name"), "carton_selling_price",
-        "unit_selling_price", F.lit(True).alias("known"))
-    priced = events.join(cat, "product_id", "left").select(
-        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"),
-        "cart_id", "seq", "ts", "op", "target_seq", "quantity",
-        F.coalesce("known", F.lit(False)).alias("known"), "name",
-        F.when(F.col("apply_to") == "carton", F.col("carton_selling_price"))
-        .otherwise(F.col("unit_selling_price")).alias("price"),
-        F.col("ts").cast("timestamp").alias("event_time"),
-        F.unix_millis(F.col("ts").cast("timestamp")).alias("_ms"))
-    watermarked = priced.withWatermark("event_time", f"{int(lateness.total_seconds())} seconds")
-    ttl_ms = int(ttl.total_seconds() * 1000)
-    return watermarked.groupBy("bucket").applyInPandasWithState(
-        _bucket_update(ttl_ms), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def live_carts(snapshots: DataFrame, ttl: timedelta) -> DataFrame:
-    """cart_id, line_count, subtotal, names of carts alive at the newest event time."""
+def cart_snapshots(events: DataFrame, ttl: timedelta, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Streaming snapshots of each touched or parked cart after every micro-batch.
+
+    ``buckets`` may change between runs: snapshots of both groupings are merged when read.
+    """
+    keyed = events.select(
+        F.pmod(F.xxhash64("cart_id"), F.lit(buckets)).alias("bucket"), "cart_id", "seq", "ts",
+        F.coalesce(F.col("op").isin(*carts.RESETS), F.lit(False)).alias("reset"),
+        F.to_json(F.struct("seq", "op", "target_seq", "user_id", "ts", "product_id", "quantity", "apply_to"))
+        .alias("event"))
+    return keyed.groupBy("bucket").applyInPandasWithState(
+        _bucket_update(ttl), SNAPSHOT_SCHEMA, "saved string", "append", GroupStateTimeout.NoTimeout)
+
+
+def live_carts(snapshots: DataFrame, products: DataFrame, ttl: timedelta) -> DataFrame:
+    """cart_id, line_count, subtotal, names of carts used within ``ttl`` of the newest event."""
     newest = snapshots.agg(F.max("last_ts")).scalar()
-    latest = snapshots.groupBy("cart_id").agg(
-        F.max_by(F.struct("expired", "last_ts", "lines"), "version").alias("s"))
-    alive = latest.filter(~F.col("s.expired") & (
-        F.col("s.last_ts") >= newest - F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")))
-    lines = F.from_json(F.col("s.lines"), LINE_TYPE)
-    return alive.select(
-        "cart_id", F.size(lines).cast("bigint").alias("line_count"),
-        F.aggregate(lines, F.lit(0).cast(TOTAL_TYPE),
-                    lambda acc, x: (acc + x["quantity"] * x["price"].cast("decimal(10,2)"))
-                    .cast(TOTAL_TYPE)).alias("subtotal"),
-        F.transform(lines, lambda x: x["name"]).alias("names")).filter(F.col("line_count") > 0)
+    alive = snapshots.groupBy("cart_id").agg(F.max("last_ts").alias("last")).filter(
+        F.col("last") >= newest - F.lit(ttl)).select("cart_id")
+    kept = snapshots.join(alive, "cart_id", "left_semi")
+    latest = kept.filter(~F.col("parked")).groupBy("cart_id", "bucket").agg(
+        F.max_by("events", "version").alias("events"))
+    pieces = latest.select("cart_id", "events").unionByName(kept.filter("parked").select("cart_id", "events"))
+    events = pieces.select("cart_id", F.explode("events").alias("event")).select(
+        "cart_id", F.from_json("event", EVENT_TYPE).alias("e")).select("cart_id", "e.*")
+    return carts.cart_totals(carts.replay_carts(events), products)
 
 
 def run_stream_cart_state(spark: SparkSession, folder: str, landing: str | None = None,
                           run: str | None = None, ttl: timedelta = timedelta(days=1),
-                          lateness: timedelta = timedelta(days=3),
                           max_files_per_trigger: int | None = None,
                           buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Replay all available cart events and return the live carts."""
-    t = ShopTables(spark, folder)
     base = run_folder(spark, "stream_cart_state", run)
     events = table_stream(spark, "cart_events", folder, landing, max_files_per_trigger)
-    snaps = cart_snapshots(events, t.products, ttl, lateness, buckets)
-    writer = snaps.writeStream.outputMode("append").format("parquet").option("path", f"{base}/snapshots")
+    writer = cart_snapshots(events, ttl, buckets).writeStream.outputMode("append").format("parquet").option(
+        "path", f"{base}/snapshots")
     run_to_end(writer, f"{base}/checkpoint")
-    return live_carts(spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{base}/snapshots"), ttl)
+    snapshots = spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{base}/snapshots")
+    return live_carts(snapshots, ShopTables(spark, folder).products, ttl)
 
 
 def stream_cart_state(spark: SparkSession, folder: str) -> DataFrame:
