@@ -41,6 +41,9 @@ def test_stream_stock_alerts_equals_ledger_crossings(spark, small_folder):
     want = inventory.stock_crossings(t.products, t.purchases, t.checkouts, t.checkout_lines)
     assert want.count() > 0
     _same(got, want)
+    # staged movements keep their order over many micro-batches
+    spread = stock_alerts.stage_movements(spark, small_folder, tempfile.mkdtemp(prefix="moves-"), slices=3)
+    _same(stock_alerts.run_stream_stock_alerts(spark, small_folder, landing=spread, max_files_per_trigger=1), want)
 
 
 def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):

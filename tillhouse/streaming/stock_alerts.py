@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tillhouse.functions.lineage import materialize
 from tillhouse.operators import inventory
 from tillhouse.plans.stock import STOCK_CROSSINGS_SQL
 from tillhouse.sources import ShopTables
@@ -73,11 +74,25 @@ def crossings_stream(movements: DataFrame, products: DataFrame,
         _crossings, CROSSING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def stage_movements(spark: SparkSession, folder: str, landing: str) -> str:
-    """Write the ledger movements of the folder's tables into ``landing`` as one arrival."""
+def stage_movements(spark: SparkSession, folder: str, landing: str, slices: int = 4) -> str:
+    """Write the ledger movements of the folder's tables into ``landing``, oldest first.
+
+    The history is cut into ``slices`` spans of time that are written one after the other, each with
+    a product's movements in one file.  Streams read files by age, so a product's movements
+    arrive in ledger order however few files a trigger takes.
+    """
     t = ShopTables(spark, folder)
-    moves = inventory.movements(t.products, t.purchases, t.checkouts, t.checkout_lines)
-    moves.write.mode("append").parquet(landing)
+    moves = materialize(inventory.movements(t.products, t.purchases, t.checkouts, t.checkout_lines).withColumn(
+        "_at", F.unix_micros(F.col("ts").cast("timestamp"))))
+    shares = [i / slices for i in range(1, slices)]
+    cuts = sorted(set(moves.approxQuantile("_at", shares, 0.01))) if shares else []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        span = moves
+        if low is not None:
+            span = span.filter(F.col("_at") > low)
+        if high is not None:
+            span = span.filter(F.col("_at") <= high)
+        span.drop("_at").repartition("product_id").write.mode("append").parquet(landing)
     return landing
 
 
