@@ -38,7 +38,7 @@ def _alert(df: DataFrame, row_id: Column, table: str, kind: str | Column, title:
            message: Column, created_at: Column) -> DataFrame:
     return df.select(row_id.cast("bigint").alias("row_id"), F.lit(table).alias("table_name"),
                      _lit(kind).alias("type"), _lit(title).alias("title"), message.alias("message"),
-                     created_at.alias("created_at"))
+                     created_at.alias("created_at"), F.lit(False).alias("is_read"))
 
 
 def stock_transition_alerts(transitions: DataFrame, as_of: datetime | str) -> DataFrame:

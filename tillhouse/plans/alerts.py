@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import next_ids
 from tillhouse.operators import alerts, carts, forms, inventory, maintenance, profit, rankings
 from tillhouse.plans import DEFAULT_AS_OF
-from tillhouse.sources import ShopTables
+from tillhouse.sources import ShopTables, read_if_written
+
+ALERT_KEY = ("table_name", "type", "row_id")
+ACTION_KEY = ("user_id", "action")
 
 
 def _alert_rows(spark: SparkSession, folder: str, as_of: datetime | str) -> DataFrame:
@@ -25,7 +28,7 @@ def _alert_rows(spark: SparkSession, folder: str, as_of: datetime | str) -> Data
         alerts.stock_transition_alerts(inventory.stock_transitions(t.products), as_of),
         alerts.promo_expiry_alerts(maintenance.expire_promos(t.product_promos, as_of), as_of),
     ]
-    return alerts.union_alerts(parts).withColumn("is_read", F.lit(False))
+    return alerts.union_alerts(parts)
 
 
 def notification_events(spark: SparkSession, folder: str,
@@ -49,16 +52,22 @@ def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
 
 def notification_feed(spark: SparkSession, folder: str, role: str | None = "cashier",
                       k: int = 20, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
-    """The newest unread alerts the role sees, at most ``k``: a top-k over the alert
-    rows, tie-broken by their natural key, so no alert needs an id first."""
-    return alerts.notification_feed(_alert_rows(spark, folder, as_of), role, k,
-                                    tie_break=("table_name", "type", "row_id"))
+    """The newest unread alerts the role sees, at most ``k``.
+
+    They come from the folder's notifications table, or without one from the alerts that the other
+    tables give rise to.  Alerts of one moment are ordered by their natural key.
+    """
+    stored = read_if_written(spark, folder, "notifications")
+    rows = _alert_rows(spark, folder, as_of) if stored is None else stored
+    return alerts.notification_feed(rows, role, k, tie_break=ALERT_KEY)
 
 
 def activity_feed(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
-    """The ``k`` newest unread staff actions."""
-    trail = audit_trail(spark, folder).withColumn("is_read", F.lit(False))
-    return alerts.activity_feed(trail, k, tie_break=("source", "source_id"))
+    """The ``k`` newest unread staff actions of the folder's activity log, or without one of the
+    actions that form posts and sales record."""
+    stored = read_if_written(spark, folder, "activity_logs")
+    rows = audit_trail(spark, folder).withColumn("is_read", F.lit(False)) if stored is None else stored
+    return alerts.activity_feed(rows, k, tie_break=ACTION_KEY)
 
 
 def dashboard_page(spark: SparkSession, folder: str, user_id: int = 1, role: str = "admin",
@@ -88,8 +97,8 @@ def dashboard_page(spark: SparkSession, folder: str, user_id: int = 1, role: str
         ("top_products", rankings.top_products(t.checkout_lines, t.products, 5),
          [F.desc("quantity_sold"), "id"]),
         ("notifications", notification_feed(spark, folder, role, 20, as_of),
-         [newest, *map(F.desc, ("table_name", "type", "row_id"))]),
-        ("activity", activity_feed(spark, folder, 50), [newest, F.desc("source"), F.desc("source_id")]),
+         [newest, *map(F.desc, ALERT_KEY)]),
+        ("activity", activity_feed(spark, folder, 50), [newest, *map(F.desc, ACTION_KEY)]),
         ("cart_badge", badge, None),
     ]
     out = None

@@ -131,7 +131,8 @@ def post_form_backlog(spark: SparkSession, folder: str, out: str | None = None,
             write_table(state, out, name)
         applied = decided.filter("applied")
         write_table(decided.filter("NOT applied").drop("applied"), out, "refused_form_posts")
-        write_batch(alerts.logged_actions(applied, t.admins), out, "activity_logs", batch)
+        actions = alerts.logged_actions(applied, t.admins).withColumn("is_read", F.lit(False))
+        write_batch(actions, out, "activity_logs", batch)
         ids = applied.select("post_id")
         write_table(ids if before is None else ids.unionByName(before), out, "applied_form_posts")
     applied_count = F.count_if("applied")

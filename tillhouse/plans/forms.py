@@ -9,7 +9,7 @@ from tillhouse.functions.keys import empty_like
 from tillhouse.functions.rules import ISO_DATE, sql_errors, sql_field
 from tillhouse.operators import alerts, forms, inventory, listings, quality, tables
 from tillhouse.plans import DEFAULT_AS_OF
-from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, write_batch, write_table
+from tillhouse.sources import SHOP_TABLES, ShopTables, load_tables as _load_tables, read_if_written, write_batch, write_table
 
 _PROMO_ORDER_SQL = (
     f"CASE WHEN regexp_full_match({sql_field('start_at')}, '{ISO_DATE}') "
@@ -389,9 +389,13 @@ def upsert_company(spark: SparkSession, folder: str, company: DataFrame | None =
 
 
 def staff_company(spark: SparkSession, folder: str) -> DataFrame:
-    """Each staff member with their shop's profile, or the placeholder company 0."""
-    t = ShopTables(spark, folder)
-    return listings.staff_company(t.admins, upsert_company(spark, folder))
+    """Each staff member with their shop's profile, or the placeholder company 0.
+
+    Profiles come from the folder's company table, or without one from the staff themselves.
+    """
+    stored = read_if_written(spark, folder, "company")
+    profiles = upsert_company(spark, folder) if stored is None else stored
+    return listings.staff_company(ShopTables(spark, folder).admins, profiles)
 
 
 def post_deliveries(spark: SparkSession, folder: str, out: str | None = None,
