@@ -115,6 +115,28 @@ def test_notices_are_found_in_long_texts(spark, no_docs):
     assert scan_licenses(no_docs).isEmpty()
 
 
+GNU_NOTICE = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} " \
+             "Public License as published by the Free Software Foundation, either version {} of the License, or " \
+             "(at your option) any later version."
+
+
+def test_relatives_of_a_licence_are_not_taken_for_it(spark):
+    texts = {
+        GNU_NOTICE.format("General", 3): {"GPL-3.0-or-later"},
+        GNU_NOTICE.format("General", 2): {"GPL-2.0-or-later"},
+        GNU_NOTICE.format("Lesser General", 3): {"LGPL-3.0-or-later"},
+        GNU_NOTICE.format("Affero General", 3): {"AGPL-3.0-or-later"},
+        GNU_NOTICE.format("Lesser General", 2.1) + " " + GNU_NOTICE.format("General", 3):
+            {"LGPL-2.1-or-later", "GPL-3.0-or-later"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License (GPL), version 3.": {"GPL-3.0"},
+    }
+    known = {name for name, _ in NOTICES}
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for i, names in enumerate(texts.values()):
+        assert {r.license for r in found if r.doc_id == i} == names & known
+
+
 def test_nearest_codes_against_all_distances(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 48))

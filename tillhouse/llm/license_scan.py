@@ -2,13 +2,15 @@
 
 Texts are read in overlapping windows of about a notice's length.  MinHash bands
 over a window's word shingles retrieve the notices it may hold, and exact
-containment of the notice's shingles confirms them.
+containment of the notice's shingles confirms them.  Versions and relatives of a
+licence share most of their words, so the ones that tell them apart must be there too.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,33 @@ NOTICES = (
 )
 """Licence (SPDX identifier) and the words that announce it."""
 
+
+
+def _version(number: str) -> str:
+    """Pattern of a version: 2.0 is also written 2, but 2.1 is neither."""
+    major, minor = number.split(".")
+    return rf"(?:version|v) ?{major}(?: 0)?\b(?! [1-9]\b)" if minor == "0" else rf"(?:version|v) ?{major} {minor}\b"
+
+
+def _gnu_mark(kind: str, number: str, later: bool) -> str:
+    """Pattern of the name and version of a GNU licence, with or without later versions."""
+    name, version = rf"gnu {kind} public licen[cs]e", _version(number)
+    between = r"(?: (?!gnu\b|(?:version|v) ?\d)\S+){0,12}"
+    others = r"(?: (?:version|v) ?\d(?: \d)?(?: of the licen[cs]e)? (?:or|and)(?: at your option)?)*"
+    after = r"(?: (?!gnu\b)\S+){0,16}? later\b"
+    option = r"(?: of the (?:gnu [a-z ]*public )?licen[cs]e)?(?: as published by the free software foundation)?" \
+             r" or (?:at your option )?(?:any )?later\b"
+    return rf"(?:{name}{between}{others} {version}|{version} of the {name})" + (after if later else f"(?!{option})")
+
+
+MARKS = {
+    "GPL-3.0": _gnu_mark("general", "3.0", False),
+    "GPL-3.0-or-later": _gnu_mark("general", "3.0", True),
+    "MPL-2.0": rf"mozilla public licen[cs]e {_version('2.0')}",
+}
+"""What a place must say to announce a licence that has relatives: a pattern over its words in
+lower case with single spaces between them."""
+
 BANDS, BAND_BINS = 64, 2
 """A window that holds three quarters of a notice has a similarity of 0.43 with it at least, so
 they share no band with a probability of (1 - 0.43**2)**64 = 2e-6."""
@@ -45,10 +74,11 @@ def _word_shingles(data: np.ndarray, offsets: np.ndarray, size: int):
 
 
 class NoticeIndex:
-    """Band keys and shingle sets of a list of notices."""
+    """Band keys, shingle sets and marks of a list of notices."""
 
-    def __init__(self, notices: tuple[tuple[str, str], ...], size: int):
+    def __init__(self, notices: tuple[tuple[str, str], ...], size: int, marks: dict[str, str]):
         self.size = size
+        self.marks = [re.compile(rf"\b{marks[name]}") if name in marks else None for name, _ in notices]
         self.sets: list[np.ndarray] = []
         self.keys: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for i, (_, text) in enumerate(notices):
@@ -61,8 +91,12 @@ class NoticeIndex:
                 self.keys[len(own)][key].add(i)
         self.known = np.unique(np.concatenate(self.sets)) if self.sets else np.zeros(0, dtype=np.uint64)
 
-    def search(self, hashes: np.ndarray, least: float) -> list[tuple[int, int, int, float]]:
-        """(notice, first shingle, last shingle, share found) of the notices in one text's shingles."""
+    def search(self, hashes: np.ndarray, least: float, read: Callable[[int, int], str]
+               ) -> list[tuple[int, int, int, float]]:
+        """(notice, first shingle, last shingle, share found) of the notices in one text's shingles.
+
+        ``read`` gives the text's words from one place to before another.
+        """
         # A window without any notice's shingle agrees with none in any bin.
         hits = np.flatnonzero(np.isin(hashes, self.known))
         found: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
@@ -71,18 +105,25 @@ class NoticeIndex:
             width = length + stride
             last = hits // stride
             windows = np.unique(np.concatenate([last - back for back in range(-(-width // stride) + 1)]))
-            windows = [w * stride for w in windows.tolist() if w >= 0]
-            parts = [hashes[w:w + width] for w in windows]
-            keep = [i for i, part in enumerate(parts) if len(part)]
-            if not keep:
+            windows = windows[windows >= 0] * stride
+            # Fewer known shingles than a notice needs cannot hold it.
+            held = np.searchsorted(hits, windows + width) - np.searchsorted(hits, windows)
+            windows = windows[held >= max(1, least * length)].tolist()
+            if not windows:
                 continue
-            sketches = similarity_sketches([np.unique(parts[i]) for i in keep], BANDS * BAND_BINS)
-            for i, own in zip(keep, band_keys(sketches, BANDS).tolist()):
+            parts = [hashes[w:w + width] for w in windows]
+            sketches = similarity_sketches([np.unique(part) for part in parts], BANDS * BAND_BINS)
+            for i, own in enumerate(band_keys(sketches, BANDS).tolist()):
                 for notice in set().union(*(keys[key] for key in own if key in keys)):
                     inside = np.flatnonzero(np.isin(parts[i], self.sets[notice]))
                     share = len(np.unique(parts[i][inside])) / length
-                    if share >= least:
-                        found[notice].append((windows[i] + int(inside[0]), windows[i] + int(inside[-1]), share))
+                    if share < least:
+                        continue
+                    a, b = windows[i] + int(inside[0]), windows[i] + int(inside[-1])
+                    # A changed word hides the shingles around it, so a mark may stand just outside.
+                    mark = self.marks[notice]
+                    if mark is None or mark.search(read(max(0, a - self.size + 1), b + 2 * self.size - 1)):
+                        found[notice].append((a, b, share))
         out = []
         for notice, places in found.items():
             merged: list[tuple[int, int, float]] = []
@@ -96,14 +137,14 @@ class NoticeIndex:
 
 
 def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.75,
-                  size: int = 5) -> DataFrame:
-    """Every place where a document holds ``least`` of a notice's word shingles.
+                  size: int = 5, marks: dict[str, str] = MARKS) -> DataFrame:
+    """Every place where a document holds ``least`` of a notice's word shingles and its licence's mark.
 
     Case and punctuation do not count.  Returns ``doc_id``, ``license``, ``notice`` (its place in
     the list), ``start`` and ``end`` (UTF-8 bytes) and ``share``; documents without a notice,
     and NULL or empty texts, give no row.  Repeated rows are scanned each.
     """
-    index = NoticeIndex(notices, size)
+    index = NoticeIndex(notices, size, marks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,7 +153,12 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
                 starts, ends, hashes, places, first = _word_shingles(data, offsets, size)
                 hit = np.flatnonzero(np.isin(hashes, index.known))
                 for i in np.unique(np.searchsorted(places, hit, "right") - 1).tolist():
-                    for notice, a, b, share in index.search(hashes[places[i]:places[i + 1]], least):
+                    def read(a: int, b: int) -> str:
+                        spans = slice(first[i] + a, min(first[i] + b, first[i + 1]))
+                        words = [data[x:y].tobytes() for x, y in zip(starts[spans], ends[spans])]
+                        return b" ".join(words).decode(errors="replace").lower()
+
+                    for notice, a, b, share in index.search(hashes[places[i]:places[i + 1]], least, read):
                         end = min(first[i] + b + size, first[i + 1]) - 1
                         rows.append((row + i, notice, int(starts[first[i] + a] - offsets[i]),
                                      int(ends[end] - offsets[i]), share))
