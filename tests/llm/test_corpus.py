@@ -130,11 +130,34 @@ def test_relatives_of_a_licence_are_not_taken_for_it(spark):
             {"LGPL-2.1-or-later", "GPL-3.0-or-later"},
         "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
         "This work is licensed under the GNU General Public License (GPL), version 3.": {"GPL-3.0"},
+        GNU_NOTICE.format("General", "2 of the License or (at your option) version 3"):
+            {"GPL-2.0", "GPL-3.0-or-later"},
+        "Released under the GNU Lesser General Public License v2.1 or later": {"LGPL-2.1-or-later"},
     }
-    known = {name for name, _ in NOTICES}
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
     for i, names in enumerate(texts.values()):
-        assert {r.license for r in found if r.doc_id == i} == names & known
+        assert {r.license for r in found if r.doc_id == i} == names
+
+
+def test_common_licences_are_known(spark):
+    texts = {
+        "BSD-3-Clause": "3. Redistributions in binary form must reproduce the above copyright notice, this list of "
+                        "conditions and the following disclaimer in the documentation and/or other materials provided "
+                        "with the distribution.\n3. Neither the name of the University nor the names of its "
+                        "contributors may be used to endorse or promote products derived from this software without "
+                        "specific prior written permission.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "MPL-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); "
+                   "you may not use this file except in compliance with the License. You may obtain a copy of the "
+                   "License at http://www.mozilla.org/MPL/",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "Text is available under CC BY-SA 4.0 unless noted.",
+        "LGPL-2.1": "Released under the GNU Lesser General Public License v2.1.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect()) == list(enumerate(texts))
 
 
 def test_nearest_codes_against_all_distances(spark):

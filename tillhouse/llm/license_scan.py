@@ -17,51 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.near_dedup import band_keys, similarity_sketches
+from tillhouse.llm.notices import MARKS, NOTICES
 from tillhouse.llm.words import FOLDED_VALUES, RangeHash, WHITE_SPACE, shingles, slices, word_ranges, word_table
 
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "you may not use this file except in compliance with the License. "
-                   "You may obtain a copy of the License at"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "you can redistribute it and/or modify it under the terms of the GNU General Public "
-                         "License as published by the Free Software Foundation, either version 3 of the License, "
-                         "or (at your option) any later version."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-)
-"""Licence (SPDX identifier) and the words that announce it."""
-
-
-
-def _version(number: str) -> str:
-    """Pattern of a version: 2.0 is also written 2, but 2.1 is neither."""
-    major, minor = number.split(".")
-    return rf"(?:version|v) ?{major}(?: 0)?\b(?! [1-9]\b)" if minor == "0" else rf"(?:version|v) ?{major} {minor}\b"
-
-
-def _gnu_mark(kind: str, number: str, later: bool) -> str:
-    """Pattern of the name and version of a GNU licence, with or without later versions."""
-    name, version = rf"gnu {kind} public licen[cs]e", _version(number)
-    between = r"(?: (?!gnu\b|(?:version|v) ?\d)\S+){0,12}"
-    others = r"(?: (?:version|v) ?\d(?: \d)?(?: of the licen[cs]e)? (?:or|and)(?: at your option)?)*"
-    after = r"(?: (?!gnu\b)\S+){0,16}? later\b"
-    option = r"(?: of the (?:gnu [a-z ]*public )?licen[cs]e)?(?: as published by the free software foundation)?" \
-             r" or (?:at your option )?(?:any )?later\b"
-    return rf"(?:{name}{between}{others} {version}|{version} of the {name})" + (after if later else f"(?!{option})")
-
-
-MARKS = {
-    "GPL-3.0": _gnu_mark("general", "3.0", False),
-    "GPL-3.0-or-later": _gnu_mark("general", "3.0", True),
-    "MPL-2.0": rf"mozilla public licen[cs]e {_version('2.0')}",
-}
-"""What a place must say to announce a licence that has relatives: a pattern over its words in
-lower case with single spaces between them."""
-
 BANDS, BAND_BINS = 64, 2
 """A window that holds three quarters of a notice has a similarity of 0.43 with it at least, so
 they share no band with a probability of (1 - 0.43**2)**64 = 2e-6."""
@@ -78,7 +36,7 @@ class NoticeIndex:
 
     def __init__(self, notices: tuple[tuple[str, str], ...], size: int, marks: dict[str, str]):
         self.size = size
-        self.marks = [re.compile(rf"\b{marks[name]}") if name in marks else None for name, _ in notices]
+        self.marks = [re.compile(rf"\b(?:{marks[name]})") if name in marks else None for name, _ in notices]
         self.sets: list[np.ndarray] = []
         self.keys: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for i, (_, text) in enumerate(notices):
@@ -89,6 +47,10 @@ class NoticeIndex:
             self.sets.append(own)
             for key in band_keys(similarity_sketches([own], BANDS * BAND_BINS), BANDS)[0].tolist():
                 self.keys[len(own)][key].add(i)
+        # Notices whose words are all in a longer one: MPL-1.1 quotes the terms of Apache-2.0.
+        self.within = [{j for j, other in enumerate(self.sets) if len(other) > len(own) and np.isin(own, other).all()}
+                       for own in self.sets]
+        self.names = [name for name, _ in notices]
         self.known = np.unique(np.concatenate(self.sets)) if self.sets else np.zeros(0, dtype=np.uint64)
 
     def search(self, hashes: np.ndarray, least: float, read: Callable[[int, int], str]
@@ -122,9 +84,9 @@ class NoticeIndex:
                     a, b = windows[i] + int(inside[0]), windows[i] + int(inside[-1])
                     # A changed word hides the shingles around it, so a mark may stand just outside.
                     mark = self.marks[notice]
-                    if mark is None or mark.search(read(max(0, a - self.size + 1), b + 2 * self.size - 1)):
+                    if mark is None or mark.search(read(max(0, a - self.size), b + 8 * self.size)):
                         found[notice].append((a, b, share))
-        out = []
+        whole: dict[int, list[tuple[int, int, float]]] = {}
         for notice, places in found.items():
             merged: list[tuple[int, int, float]] = []
             for a, b, share in sorted(places):
@@ -132,8 +94,18 @@ class NoticeIndex:
                     merged[-1] = merged[-1][0], max(b, merged[-1][1]), max(share, merged[-1][2])
                 else:
                     merged.append((a, b, share))
-            out += [(notice, *place) for place in merged]
-        return out
+            whole[notice] = merged
+
+        def covered(notice: int, a: int, b: int, share: float) -> bool:
+            """Whether a longer notice, or a better match of the same licence, holds the place."""
+            own = share, len(self.sets[notice])
+            return any(x <= a and b <= y and ((better, len(self.sets[other])) > own
+                                              if self.names[other] == self.names[notice]
+                                              else other in self.within[notice])
+                       for other, places in whole.items() for x, y, better in places)
+
+        return [(notice, *place) for notice, places in whole.items() for place in places
+                if not covered(notice, *place)]
 
 
 def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.75,
