@@ -196,3 +196,17 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert len(found) == len(calls) + 1 + 3
     assert schema_errors({"a": [1, True]}, {"properties": {"a": {"items": {"type": "number"}}}}) == ["$.a[1]: not number"]
     assert format_conversations(spark.createDataFrame([], schema), tools).isEmpty()
+
+
+def test_every_call_and_result_has_a_line(spark):
+    # A chat made up for this test.
+    schema = "conv_id bigint, turn bigint, role string, text string, " \
+             "tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string"
+    rows = [(1, 1, "assistant", None, [("a", "add", "1")], None), (1, 2, "tool", "r1", None, "a"),
+            (1, 3, "assistant", None, [("a", "add", "2")], None), (1, 4, "tool", "r2", None, "a"),
+            (1, 5, "tool", "r3", None, None), (1, 6, "tool", "r4", None, None)]
+    found = format_conversations(spark.createDataFrame(rows, schema), {"add": {}}).where("place >= 0").collect()
+    lines = [(r.turn, json.loads(r.json)["arguments"], json.loads(r.json)["result"], r.errors) for r in found]
+    assert sorted(lines, key=lambda line: line[0]) == [
+        (1, 1, "r1", []), (3, 2, None, ["repeated call"]), (4, None, "r2", ["repeated result"]),
+        (5, None, "r3", ["result without a call"]), (6, None, "r4", ["result without a call"])]

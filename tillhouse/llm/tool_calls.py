@@ -83,24 +83,37 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
 
     Returns ``conv_id``, ``turn``, ``level``, ``place``, ``call_id``, ``errors`` and ``json``; a
     conversation reads in the order of ``turn``, ``level`` and ``place``.  Of several calls or
-    results with one identifier the first counts and the others are reported.  Errors name unknown
-    tools, bad arguments, missing results, results without a call, and circles.
+    results with one identifier the first are linked; each other one, and each without an identifier,
+    is a line of its own.  Errors name unknown
+    tools, bad arguments, missing results, results without a call, repeated
+    identifiers, and circles.
     """
     scratch = Scratch(messages.sparkSession, "chats")
     calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).select(
         "conv_id", "turn", "place", F.col("call.id").alias("call_id"), F.col("call.name").alias("name"),
-        F.col("call.arguments").alias("arguments"))
+        F.col("call.arguments").alias("arguments"), F.monotonically_increasing_id().alias("row"))
     calls = scratch.keep(calls, "calls")
-    answers = messages.where("role = 'tool'").select(
-        "conv_id", F.col("tool_call_id").alias("call_id"), "turn", F.col("text").alias("result"))
+    answers = scratch.keep(messages.where("role = 'tool'").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), "turn", F.col("text").alias("result"),
+        F.monotonically_increasing_id().alias("row")), "answers")
+    call, answer = F.struct("turn", "place", "name", "arguments", "row"), F.struct("turn", "result", "row")
     first_call = calls.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("turn", "place", "name", "arguments")).alias("call"), F.count(F.lit(1)).alias("calls"))
-    first_answer = answers.groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("turn", "result")).alias("answer"), F.count(F.lit(1)).alias("answers"))
+        F.min(call).alias("call"), F.count(F.lit(1)).alias("calls"))
+    first_answer = answers.where("call_id IS NOT NULL").groupBy("conv_id", "call_id").agg(
+        F.min(answer).alias("answer"), F.count(F.lit(1)).alias("answers"))
     linked = first_call.join(first_answer.hint("shuffle_hash"), ["conv_id", "call_id"], "full")
-    unnamed = calls.where("call_id IS NULL").select(
-        "conv_id", "call_id", F.struct("turn", "place", "name", "arguments").alias("call"), F.lit(1).alias("calls"))
-    linked = linked.unionByName(unnamed, allowMissingColumns=True)
+    # Everything else is a line of its own: what has no identifier, and what repeats one.
+    repeated = F.col("call_id").isNotNull()
+    more_calls = calls.join(first_call.where("calls > 1").select("conv_id", "call_id", F.col("call.row").alias("first")),
+                            ["conv_id", "call_id"], "left").where("call_id IS NULL OR row <> first")
+    more_answers = answers.join(
+        first_answer.where("answers > 1").select("conv_id", "call_id", F.col("answer.row").alias("first")),
+        ["conv_id", "call_id"], "left").where("call_id IS NULL OR row <> first")
+    linked = linked.withColumn("repeated", F.lit(False)).unionByName(
+        more_calls.select("conv_id", "call_id", call.alias("call"), F.lit(1).alias("calls"), repeated.alias("repeated")),
+        allowMissingColumns=True).unionByName(
+        more_answers.select("conv_id", "call_id", answer.alias("answer"), F.lit(1).alias("answers"),
+                            repeated.alias("repeated")), allowMissingColumns=True)
     levels = _levels(calls.where("call_id IS NOT NULL"), scratch).withColumn("ordered", F.lit(True))
     linked = linked.join(levels, ["conv_id", "call_id"], "left").select(
         "conv_id", F.coalesce("call.turn", "answer.turn").alias("turn"),
@@ -108,7 +121,7 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
         F.coalesce("call.place", F.lit(0)).alias("place"), "call_id", F.col("call.name").alias("name"),
         F.col("call.arguments").alias("arguments"), F.col("answer.result").alias("content"),
         F.coalesce("calls", F.lit(0)).alias("calls"), F.coalesce("answers", F.lit(0)).alias("answers"),
-        F.lit("tool").alias("role"))
+        "repeated", F.lit("tool").alias("role"))
     plain = messages.where("role IS NULL OR role <> 'tool'").select(
         "conv_id", "turn", F.lit(0).alias("level"), F.lit(-1).alias("place"), F.col("text").alias("content"), "role")
     lines = linked.unionByName(plain, allowMissingColumns=True)
@@ -122,7 +135,7 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
                 continue
             errors, arguments = [], row.arguments
             if not row.calls:
-                errors.append("result without a call")
+                errors.append("repeated result" if row.repeated else "result without a call")
             else:
                 try:
                     arguments = json.loads(row.arguments or "")
@@ -131,13 +144,13 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
                 else:
                     known = row.name in schemas
                     errors += schema_errors(arguments, schemas[row.name]) if known else ["unknown tool"]
-                errors += ["no result"] * (not row.answers) + ["waits for itself"] * (row.level is None)
-                errors += ["repeated call"] * (row.calls > 1)
-            errors += ["repeated result"] * ((row.answers or 0) > 1)
+                errors.append("repeated call") if row.repeated else errors.extend(["no result"] * (not row.answers))
+                errors += ["waits for itself"] * (row.level is None)
             out.append((errors, canonical({"role": "tool", "id": row.call_id, "name": row.name,
                                            "arguments": arguments, "result": row.content})))
         return pd.DataFrame(out, columns=["errors", "json"])
 
-    rendered = render(F.struct("role", "content", "call_id", "name", "arguments", "calls", "answers", "level"))
+    rendered = render(F.struct("role", "content", "call_id", "name", "arguments", "calls", "answers", "level",
+                               "repeated"))
     return lines.withColumn("line", rendered).select(
         "conv_id", "turn", "level", "place", "call_id", "line.errors", "line.json")
