@@ -46,7 +46,8 @@ def test_first_fit_decreasing_against_a_plain_search():
 def test_packed_ids_are_those_of_the_tokenizer(docs, rows, no_docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
+    ended = docs.limit(1).withColumn("text", F.lit("one <|endoftext|>  two<|endoftext|>"))
+    docs, rows = docs.unionByName(ended), [*rows, ended.first()]
     expected = collections.Counter(
         (r[0], *tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0) for r in rows)
     pieces = pack_sequences(docs.dropDuplicates(), RANKS, length=64, group_docs=40).toPandas()

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
+import os
 from collections.abc import Callable
 
 import numpy as np
@@ -27,13 +29,19 @@ _SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens b
 def byte_pair_encoder(ranks_file: str) -> Callable[[str], list[int]]:
     """Encoder for a byte-level BPE vocabulary given as a file of base64 tokens and ranks.
 
-    Strings of special tokens inside a text are ordinary text.
+    The added tokens of the tokenizer's JSON file, which has the same name and lies beside it,
+    are single tokens wherever a text holds them.  Without that file there are none.
     """
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    added, described = {}, f"{os.path.splitext(ranks_file)[0]}.json"
+    if os.path.exists(described):
+        with open(described, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    return functools.partial(encoding.encode, allowed_special="all") if added else encoding.encode_ordinary
 
 
 class Room:
