@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.exact_dedup import DigestIndex, drop_exact_copies
-from tillhouse.llm.language_id import UNKNOWN, learn_languages, with_language
+from tillhouse.llm.language_id import N, UNKNOWN, learn_languages, with_language
 from tillhouse.llm.mixing import mixed_documents
 from tillhouse.llm.near_dedup import drop_near_copies
 from tillhouse.llm.packing import pack_sequences
@@ -20,12 +20,18 @@ from tillhouse.sources.tables import table_path
 
 LEAST_LANGUAGE_SCORE = 0.05
 """Share of a text's n-grams that its language must know; below it the text is in no known language."""
+LEAST_JUDGED_BYTES = round(1 / LEAST_LANGUAGE_SCORE) + N - 1
+"""Shorter texts have too few n-grams for a share as small as the least score."""
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in."""
+    """Documents in one of the languages that the labelled ones are in.
+
+    Texts too short to judge stay if they have a letter.
+    """
     judged = with_language(docs.select("text", F.struct(*docs.columns).alias("row")), learn_languages(docs))
-    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.octet_length("text") < LEAST_JUDGED_BYTES)
+    kept = judged.where((F.col("lang_pred") != UNKNOWN) & known)
     return kept.select("row.*")
 
 

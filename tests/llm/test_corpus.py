@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from tillhouse.llm.hamming_search import nearest_codes, sign_codes
 from tillhouse.llm.language_id import learn_languages, with_language
 from tillhouse.llm.license_scan import NOTICES, scan_licenses
@@ -211,3 +212,10 @@ def test_every_call_and_result_has_a_line(spark):
     assert sorted(lines, key=lambda line: line[0]) == [
         (1, 1, "r1", []), (3, 2, None, ["repeated call"]), (4, None, "r2", ["repeated result"]),
         (5, None, "r3", ["result without a call"]), (6, None, "r4", ["result without a call"])]
+
+
+def test_short_texts_pass_the_language_stage(spark):
+    rows = [(i, "the words of a longer text in one language " * 3, "en") for i in range(20)]
+    rows += [(50, "A.", "en"), (51, "Qux zyx.", "en"), (52, "12", "en"), (53, "", "en"), (54, "яблоко " * 9, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {*range(20), 50, 51}
