@@ -156,3 +156,12 @@ def ragged(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)]).astype(np.int32)
     flat = np.concatenate(parts) if parts else np.zeros(0)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat).cast(kind))
+
+
+def word_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, separates: np.ndarray = _WHITE) -> np.ndarray:
+    """A number for each word of ``word_ranges``, the same for equal words only, below their count."""
+    letters = data[~separates[data]]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+    return words.dictionary_encode().indices.to_numpy().astype(np.int64)
