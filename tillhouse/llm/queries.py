@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.collocations import find_collocations
 from tillhouse.llm.exact_dedup import DigestIndex
 from tillhouse.llm.hamming_search import nearest_codes, sign_codes
 from tillhouse.llm.language_id import learn_languages, with_language
@@ -89,3 +90,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest of all ``embeddings`` to every fiftieth, by the signs of their numbers."""
     return nearest_codes(sign_codes(_table(spark, folder, "embeddings")), F.col("id") % 50 == 0, k=10)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return find_collocations(_table(spark, folder), least=10, longest=3, inside_percent=50, top=2000)

@@ -32,6 +32,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _U(_BASE))
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32
+FOLDED = _FOLD.astype(np.uint8)
+"""Each byte with A-Z as a-z."""
 FOLDED_VALUES = _BYTE_VALUES[_FOLD]
 """Value of each byte with A-Z read as a-z."""
 
