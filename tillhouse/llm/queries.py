@@ -18,6 +18,7 @@ from tillhouse.llm.near_dedup import near_duplicates
 from tillhouse.llm.packing import pack_sequences
 from tillhouse.llm.repeated_text import remove_repeats
 from tillhouse.llm.scratch import Scratch
+from tillhouse.llm.secret_scan import RULES, SecretLedger
 from tillhouse.llm.sharding import shard_documents
 from tillhouse.sources.tables import table_path
 
@@ -95,3 +96,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two or three words in each language."""
     return find_collocations(_table(spark, folder), least=10, longest=3, inside_percent=50, top=2000)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, against a new ledger.
+
+    ``base_sha256`` covers the first three kinds of secrets, ``spans`` all.
+    """
+    found = SecretLedger(spark, Scratch(spark, "secret-ledger").folder).scan(_table(spark, folder))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = [rule.kind for rule in RULES[:3]]
+    return found.select("doc_id", *[F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
+                        F.sha2(listed(of(*base)).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
