@@ -1,18 +1,16 @@
 """Exact deduplication against a persistent index of text digests.
 
 The index is a Parquet table bucketed and sorted by digest.  A batch of
-documents is reduced to one row per digest, digests that the index already has
-are removed by a sort-merge anti-join that reads the index without shuffling
-it, and the new ones are appended.
+documents is reduced to one row per digest and merge-joined with the index, which
+is read where it lies; the rows that find no match, its anti-join, are appended.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.bucketed import bucketed_table, with_stored
 from tillhouse.llm.rows import KEYS, key_columns, matched
 from tillhouse.llm.scratch import Scratch
 
@@ -35,11 +33,6 @@ class DigestIndex:
         self._spark = spark
         self.folder = folder
         self.buckets = buckets
-        self.table = f"text_digests_{uuid.uuid4().hex}"
-        spark.sql(f"""
-            CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT, keep_text BIGINT, copies BIGINT)
-            USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS
-            LOCATION '{folder}'""")
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Judge each document of a batch and remember its new texts.
@@ -56,13 +49,14 @@ class DigestIndex:
             F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"), *key_columns()), "hashed")
         best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col(KEYS[1])))
         groups = hashed.groupBy("digest").agg(best.alias("best"), F.count(F.lit(1)).alias("copies"))
-        known = self._spark.table(self.table).select("digest")
-        new = groups.join(known.hint("merge"), "digest", "left_anti").select(
-            "digest", F.col("best.doc_id").alias("keep_id"), F.col(f"best.{KEYS[1]}").alias("keep_text"), "copies")
-        new.repartition(self.buckets, "digest").write.insertInto(self.table)
-        # Read as plain files: both sides are then shuffled, and adaptive execution can
-        # split the partition of a text with very many copies.
-        index = self._spark.read.schema(new.schema).parquet(self.folder)
+        entry = F.struct(F.col("best.doc_id").alias("keep_id"), F.col(f"best.{KEYS[1]}").alias("keep_text"), "copies")
+        with bucketed_table(self._spark, self.folder, "digest BINARY, keep_id BIGINT, keep_text BIGINT, copies BIGINT",
+                            "digest", self.buckets) as table:
+            judged = scratch.keep(with_stored(groups.select("digest", entry.alias("new")), table, "digest", self.buckets).select(
+                "digest", F.coalesce(F.when(F.col("keep_text").isNotNull(), F.struct("keep_id", "keep_text", "copies")), "new")
+                .alias("entry"), F.col("keep_text").isNull().alias("is_new")), "judged")
+            judged.where("is_new").select("digest", "entry.*").repartition(self.buckets, "digest").write.insertInto(table)
+        index = judged.select("digest", "entry.*")
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col(KEYS[1]) == F.col("keep_text"))
         return hashed.join(index, "digest").withColumn("kept", kept)
 
