@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.scratch import Scratch
 from tillhouse.llm.words import FOLDED, RangeHash, mix, slices, word_ids, word_ranges, word_table
 
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 """Text for each part; a part's n-grams take about six times as much."""
 SLICE_BYTES = 4 << 20
+GATHERED_AT_ONCE = 1 << 16
 UNKNOWN = "und"
 _PIECE_ENDS = word_table(b".,;:!?\n\x0b\x0c\r")
 _SEPARATES = word_table(b" \t.,;:!?\n\x0b\x0c\r")
@@ -56,10 +57,14 @@ class FrequentKeys:
 
 
 def _gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of many ranges one after the other, and where each begins."""
-    sizes = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    return data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])], offsets
+    """The bytes of many short ranges one after the other, and where each begins."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    out = np.empty(offsets[-1], dtype=np.uint8)
+    for first in range(0, len(starts), GATHERED_AT_ONCE):
+        part = slice(first, first + GATHERED_AT_ONCE)
+        begin, end = offsets[first], offsets[min(first + GATHERED_AT_ONCE, len(starts))]
+        out[begin:end] = data[np.repeat(starts[part] - offsets[:-1][part], (ends - starts)[part]) + np.arange(begin, end)]
+    return out, offsets
 
 
 def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -126,12 +131,12 @@ def frequent_ngrams(docs: DataFrame, least: int = 10, longest: int = 3) -> DataF
                     pa.array(group[rows] // len(langs.dictionary)),
                     langs.dictionary.take(pa.array(group[rows] % len(langs.dictionary))),
                     _strings(phrases, places[bounds]),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(count[order]))],
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(count[order], pa.int32()))],
                     names=["part", "lang", "phrases", "counts"])
 
     def count(table: pa.Table) -> pa.Table:
         langs = table["lang"].combine_chunks().dictionary_encode()
-        counts = table["counts"].combine_chunks().flatten().to_numpy()
+        counts = table["counts"].combine_chunks().flatten().cast("int64").to_numpy()
         total = np.zeros(len(langs.dictionary), dtype=np.int64)
 
         def entries() -> Iterator[tuple]:
@@ -163,7 +168,7 @@ def frequent_ngrams(docs: DataFrame, least: int = 10, longest: int = 3) -> DataF
         return pa.concat_tables([counted, pa.table([
             langs.dictionary, pa.nulls(len(total), pa.string()), pa.nulls(len(total), pa.int32()), total], _COUNTED)])
 
-    dealt = docs.mapInArrow(deal, "part bigint, lang string, phrases string, counts array<bigint>")
+    dealt = docs.mapInArrow(deal, "part bigint, lang string, phrases string, counts array<int>")
     return dealt.groupBy("part").applyInArrow(count, "lang string, phrase string, words int, count bigint")
 
 
