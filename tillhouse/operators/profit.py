@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import constant_rows
@@ -166,7 +166,11 @@ def sale_profit(checkouts: DataFrame, checkout_lines: DataFrame, products: DataF
                 period: str, as_of: datetime | str) -> DataFrame:
     """sale_id, day, total_sales, cogs, gross_profit of each completed checkout in the period."""
     start, end = period_range(as_of, period)
-    sales = counted_sales(checkouts, checkout_lines, products, start, end)
+    return profit_of_sales(counted_sales(checkouts, checkout_lines, products, start, end))
+
+
+def profit_of_sales(sales: DataFrame) -> DataFrame:
+    """The rows of :func:`counted_sales` with their gross profit."""
     return sales.select(
         "sale_id", "day",
         F.col("total_sales").cast(TOTAL_TYPE).alias("total_sales"),
@@ -174,6 +178,33 @@ def sale_profit(checkouts: DataFrame, checkout_lines: DataFrame, products: DataF
         (F.col("total_sales") - F.col("cogs")).cast(TOTAL_TYPE).alias("gross_profit"))
 
 
+def _periods_of(ts: str, as_of: datetime | str) -> Column:
+    """The periods containing ``as_of`` that a time of the same year falls in."""
+    return F.array_compact(F.array(
+        F.when(in_period(ts, as_of, "day"), F.lit("day")),
+        F.when(in_period(ts, as_of, "month"), F.lit("month")),
+        F.lit("year")))
+
+
+def _all_periods(sums: DataFrame) -> DataFrame:
+    """Counters per period with profits, one row for each period, zeros where it has none."""
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    periods = constant_rows(sums.sparkSession, ["period", "period_order"],
+                            [("day", 0), ("month", 1), ("year", 2)])
+    out = periods.join(sums, "period", "left").select(
+        "period", "period_order",
+        F.coalesce("sale_count", F.lit(0).cast("bigint")).alias("sale_count"),
+        F.coalesce("total_sales", zero).alias("total_sales"),
+        F.coalesce("cogs", zero).alias("cogs"),
+        F.coalesce("total_expenses", zero).alias("total_expenses"))
+    return (out.withColumn("gross_profit", (F.col("total_sales") - F.col("cogs")).cast(TOTAL_TYPE))
+            .withColumn("net_profit",
+                        (F.col("gross_profit") - F.col("total_expenses")).cast(TOTAL_TYPE))
+            .orderBy("period_order")
+            .select("period", "sale_count", "total_sales", "cogs", "gross_profit",
+                    "total_expenses", "net_profit"))
+
+
 def period_kpis(checkouts: DataFrame, checkout_lines: DataFrame, products: DataFrame,
                 expenses: DataFrame, as_of: datetime | str) -> DataFrame:
     """Dashboard counters for the day, month and year containing ``as_of``: always three rows.
@@ -181,22 +212,14 @@ def period_kpis(checkouts: DataFrame, checkout_lines: DataFrame, products: DataF
     Both fact tables are read once, limited to the year; each fact row is
     tagged with every period it falls in and summed per period.
     """
-    spark = checkouts.sparkSession
     start, end = period_range(as_of, "year")
-
-    def tags(ts):
-        return F.array_compact(F.array(
-            F.when(in_period(ts, as_of, "day"), F.lit("day")),
-            F.when(in_period(ts, as_of, "month"), F.lit("month")),
-            F.lit("year")))
-
     zero = F.lit(0).cast(TOTAL_TYPE)
     sales = counted_sales(checkouts, checkout_lines, products, start, end).select(
-        F.explode(tags("created_at")).alias("period"), F.lit(1).alias("sale_count"),
+        F.explode(_periods_of("created_at", as_of)).alias("period"), F.lit(1).alias("sale_count"),
         F.col("total_sales").cast(TOTAL_TYPE).alias("total_sales"),
         F.col("cogs").cast(TOTAL_TYPE).alias("cogs"), zero.alias("total_expenses"))
     spent = expenses.filter(in_range("created_at", start, end)).select(
-        F.explode(tags("created_at")).alias("period"), F.lit(0).alias("sale_count"),
+        F.explode(_periods_of("created_at", as_of)).alias("period"), F.lit(0).alias("sale_count"),
         zero.alias("total_sales"), zero.alias("cogs"),
         F.col("amount").cast(TOTAL_TYPE).alias("total_expenses"))
     sums = sales.unionByName(spent).groupBy("period").agg(
@@ -204,17 +227,26 @@ def period_kpis(checkouts: DataFrame, checkout_lines: DataFrame, products: DataF
         total_of(F.col("total_sales")).alias("total_sales"),
         total_of(F.col("cogs")).alias("cogs"),
         total_of(F.col("total_expenses")).alias("total_expenses"))
-    periods = constant_rows(spark, ["period", "period_order"],
-                            [("day", 0), ("month", 1), ("year", 2)])
-    out = periods.join(sums, "period", "left").select(
-        "period", "period_order",
-        F.coalesce("sale_count", F.lit(0).cast("bigint")).alias("sale_count"),
-        F.coalesce("total_sales", zero).alias("total_sales"),
-        F.coalesce("cogs", zero).alias("cogs"),
-        F.coalesce("total_expenses", zero).alias("total_expenses"))
-    return (out.withColumn("gross_profit", (F.col("total_sales") - F.col("cogs")).cast(TOTAL_TYPE))
-            .withColumn("net_profit",
-                        (F.col("gross_profit") - F.col("total_expenses")).cast(TOTAL_TYPE))
-            .orderBy("period_order")
-            .select("period", "sale_count", "total_sales", "cogs", "gross_profit",
-                    "total_expenses", "net_profit"))
+    return _all_periods(sums)
+
+
+def daily_totals(checkouts: DataFrame, checkout_lines: DataFrame, products: DataFrame,
+                 expenses: DataFrame) -> DataFrame:
+    """day, sale_count, total_sales, cogs and total_expenses of every day with sales or expenses."""
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    sold = counted_sales(checkouts, checkout_lines, products).groupBy("day").agg(
+        F.count(F.lit(1)).alias("sale_count"), F.sum("total_sales").alias("total_sales"), F.sum("cogs").alias("cogs"))
+    return sold.join(_expenses_in(expenses, None, None), "day", "full").select(
+        "day", F.coalesce("sale_count", F.lit(0).cast("bigint")).alias("sale_count"),
+        *[F.coalesce(F.col(c).cast(TOTAL_TYPE), zero).alias(c) for c in ("total_sales", "cogs", "total_expenses")])
+
+
+def kpis_of_totals(totals: DataFrame, as_of: datetime | str) -> DataFrame:
+    """The counters of :func:`period_kpis` from :func:`daily_totals` with their ``month``."""
+    start, end = period_range(as_of, "year")
+    year = totals.where(F.col("month").between(start.year * 100 + 1, start.year * 100 + 12))
+    tagged = year.withColumn("at", F.col("day").cast("timestamp_ntz")).withColumn(
+        "period", F.explode(_periods_of("at", as_of)))
+    return _all_periods(tagged.groupBy("period").agg(
+        F.sum("sale_count").alias("sale_count"),
+        *[total_of(F.col(c)).alias(c) for c in ("total_sales", "cogs", "total_expenses")]))
