@@ -1,4 +1,5 @@
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -47,7 +48,6 @@ def test_stream_stock_alerts_equals_ledger_crossings(spark, small_folder):
 
 
 def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):
-    from datetime import timedelta
     from tillhouse.operators import carts
     from tillhouse.streaming import cart_state
     t = stock.ShopTables(spark, small_folder)
@@ -115,7 +115,7 @@ def test_promotion_edits_move_the_deadline_however_late(spark, tmp_path):
     def arrive(*saves):
         rows_ = [(i, promo, saved, None, 7, d(2025, 1, 1), end) for i, promo, saved, end in saves]
         spark.createDataFrame(rows_, PROMO_SAVES).write.mode("append").parquet(landing)
-        found = promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
+        found = promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run, lateness=timedelta(days=30))
         return sorted((r.promo_id, r.save_id, r.expired_at) for r in found.collect())
 
     first = arrive((1, 1, d(2025, 1, 1), d(2025, 2, 1)), (2, 2, d(2025, 1, 1), d(2025, 1, 5)),
@@ -128,6 +128,26 @@ def test_promotion_edits_move_the_deadline_however_late(spark, tmp_path):
         (1, 4, d(2025, 6, 1)), (2, 2, d(2025, 1, 5)), (3, 3, d(2025, 3, 1)), (4, 6, d(2025, 7, 1))]
 
 
+def test_expired_promotions_alert_once_and_leave_a_mark(spark, tmp_path):
+    from tillhouse.sources.schemas import PROMO_SAVES
+    from tillhouse.streaming import promo_expiry
+    landing, run = str(tmp_path / "saves"), str(tmp_path / "run")
+    for month in range(1, 5):
+        # Made-up promotions: ten a month that run for two days, and an edit of an expired one.
+        saves = [(100 * month + i, 100 * month + i, datetime(2025, month, 1), None, 7, datetime(2025, month, 1),
+                  datetime(2025, month, 3)) for i in range(10)]
+        saves += [(month, 100, datetime(2025, month, 20), None, 7, datetime(2025, 1, 1), datetime(2026, 1, 1))]
+        spark.createDataFrame(saves, PROMO_SAVES).write.mode("append").parquet(landing)
+        found = promo_expiry.run_stream_promo_expiry(spark, "unused", landing=landing, run=run)
+        alerts = spark.read.parquet(f"{run}/notifications.parquet")
+        assert found.count() == 10 * month
+        assert alerts.count() == alerts.select("row_id").distinct().count() == 10 * month
+        state = spark.read.format("statestore").option("path", f"{run}/checkpoint")
+        assert state.option("stateVarName", "saves").option("flattenCollectionTypes", True).load().count() == 0
+        assert state.option("stateVarName", "expired").load().count() == 10 * month
+    assert {r["type"] for r in alerts.select("type").distinct().collect()} == {"promo_due"}
+
+
 def test_streams_read_tables_of_part_files(spark, folder, tmp_path):
     for name in ("checkouts", "checkout_lines", "products"):
         spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))

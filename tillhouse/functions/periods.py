@@ -71,3 +71,16 @@ def hour_bucket(col: str | Column) -> Column:
 def in_range(col: str | Column, start: datetime, end: datetime) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return (c >= ntz(start)) & (c < ntz(end))
+
+
+def wall_micros(col: str | Column) -> Column:
+    """Microseconds from 1970-01-01 to a wall-clock time, computed without any time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = F.unix_date(F.to_date(c)).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
+def wall_time(micros: Column) -> Column:
+    """The wall-clock time of :func:`wall_micros`."""
+    seconds = (micros / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds)

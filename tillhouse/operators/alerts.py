@@ -55,10 +55,23 @@ def stock_transition_alerts(transitions: DataFrame, as_of: datetime | str) -> Da
 
 def promo_expiry_alerts(expired: DataFrame, as_of: datetime | str) -> DataFrame:
     """One promo_due alert per expired promotion."""
-    return _alert(expired, F.col("id"), "product_promos", "promo_due", "Promotion ended",
-                  F.format_string("promotion %d of product %d ended at %s", F.col("id"),
+    return due_promotion_alerts(expired.withColumnRenamed("id", "promo_id").withColumn("expired_at", ntz(as_of)))
+
+
+def due_promotion_alerts(expired: DataFrame) -> DataFrame:
+    """One promo_due alert per expired promotion, at the moment it expired."""
+    return _alert(expired, F.col("promo_id"), "product_promos", "promo_due", "Promotion ended",
+                  F.format_string("promotion %d of product %d ended at %s", F.col("promo_id"),
                                   F.col("product_id"), F.col("end_at").cast("string")),
-                  ntz(as_of))
+                  F.col("expired_at"))
+
+
+def crossing_alerts(crossings: DataFrame) -> DataFrame:
+    """One low_stock or stuck_increase alert per threshold crossing, at its moment."""
+    low = F.col("transition") == "turned_low"
+    return _alert(crossings, F.col("product_id"), "products", F.when(low, "low_stock").otherwise("stuck_increase"),
+                  F.when(low, "Low stock").otherwise("Stock restored"),
+                  F.format_string("product %d has %d units left", F.col("product_id"), F.col("balance")), F.col("ts"))
 
 
 def cost_rise_alerts(changes: DataFrame, purchases: DataFrame) -> DataFrame:

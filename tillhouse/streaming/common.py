@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.keys import empty_like
 from tillhouse.session import shared_work_dir
 from tillhouse.sources.schemas import SCHEMAS
+from tillhouse.sources.tables import write_batch
 
 
 def table_stream(spark: SparkSession, table: str, folder: str | None = None,
@@ -70,3 +73,31 @@ def run_to_end(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which state with timers and maps needs."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def alert_writer(path: str, alerts_of, folder: str, job: str):
+    """A foreachBatch function that writes a micro-batch to ``path`` and appends its alerts.
+
+    ``alerts_of`` turns the written rows into alert rows, which become the partition of this job
+    and micro-batch in ``<folder>/notifications.parquet``.  A retried batch overwrites both, so each
+    alert is there once.
+    """
+    keep = batch_writer(path)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        keep(df, batch_id)
+        written = df.sparkSession.read.schema(df.schema).parquet(f"{path}/batch_id={batch_id}")
+        write_batch(alerts_of(written), folder, "notifications", f"{job}-{batch_id}")
+    return write
