@@ -47,6 +47,26 @@ def test_stream_stock_alerts_equals_ledger_crossings(spark, small_folder):
     _same(stock_alerts.run_stream_stock_alerts(spark, small_folder, landing=spread, max_files_per_trigger=1), want)
 
 
+def test_shuffled_movements_give_the_same_crossings_and_one_alert_each(spark, small_folder, tmp_path):
+    t = stock.ShopTables(spark, small_folder)
+    moves = inventory.movements(t.products, t.purchases, t.checkouts, t.checkout_lines)
+    day = F.datediff(F.to_date("ts"), F.lit("2024-01-01").cast("date"))
+    # Three arrivals; a fifth of the movements come up to a hundred days after others.
+    arrival = F.least(F.lit(2), F.floor((day + F.when(F.crc32(F.col("source_id").cast("string").cast("binary")) % 5 == 0, 100)
+                                         .otherwise(0)) / 250))
+    for part in range(3):
+        moves.where(arrival == part).repartition(2).write.mode("append").parquet(str(tmp_path / "moves"))
+        got = stock_alerts.run_stream_stock_alerts(spark, small_folder, landing=str(tmp_path / "moves"),
+                                                   run=str(tmp_path / "run"), lateness=timedelta(days=110))
+    want = inventory.stock_crossings(t.products, t.purchases, t.checkouts, t.checkout_lines)
+    _same(got, want)
+    alerts = spark.read.parquet(str(tmp_path / "run" / "notifications.parquet"))
+    newest = moves.agg(F.max("ts")).first()[0]
+    final = want.where(F.col("ts") < F.lit(newest - timedelta(days=110))).select("product_id", "ts")
+    _same(alerts.select(F.col("row_id").alias("product_id"), F.col("created_at").alias("ts")), final)
+    assert 0 < final.count() < want.count()
+
+
 def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):
     from tillhouse.operators import carts
     from tillhouse.streaming import cart_state

@@ -88,19 +88,20 @@ def movements(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
     return deliveries.unionByName(sales)
 
 
-def _ledger(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
-            checkout_lines: DataFrame) -> DataFrame:
-    """Movements with the stored opening stock, the running delta ``_moved`` and the
+def opening_stock(products: DataFrame) -> DataFrame:
+    """Stored stock, threshold and low-stock latch (NULL: false) of each product."""
+    return products.select(F.col("id").alias("product_id"), F.col("quantity").cast("long").alias("_open"), "threshold",
+                           F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
+
+
+def _running_stock(moves: DataFrame, opening: DataFrame) -> DataFrame:
+    """Movements with the opening stock, the running delta ``_moved`` and the
     running movement count ``_n`` per product, in one chunked pass (chunks are hours,
     so one best-selling product is spread over many tasks)."""
-    moves = movements(products, purchases, checkouts, checkout_lines)
     run = chunked_running_sums(
         moves, ["product_id"], ["ts", "kind", "source_id"],
         {"_moved": F.col("delta"), "_n": F.lit(1).cast("long")},
         hour_bucket("ts"))
-    opening = products.select(F.col("id").alias("product_id"),
-                              F.col("quantity").cast("long").alias("_open"), "threshold",
-                              F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
     return run.join(opening, "product_id").withColumn(
         "balance", (F.col("_open") + F.col("_moved")).cast("long"))
 
@@ -111,14 +112,20 @@ def stock_ledger(products: DataFrame, purchases: DataFrame, checkouts: DataFrame
 
     Ordered per product by (ts, kind, source_id).
     """
-    return _ledger(products, purchases, checkouts, checkout_lines).select(
+    moves = movements(products, purchases, checkouts, checkout_lines)
+    return _running_stock(moves, opening_stock(products)).select(
         "product_id", "ts", "kind", "source_id", F.col("delta").cast("long").alias("delta"),
         "balance")
 
 
 def stock_crossings(products: DataFrame, purchases: DataFrame, checkouts: DataFrame,
                     checkout_lines: DataFrame) -> DataFrame:
-    """Every threshold crossing along the ledger, as a latch would see it.
+    """Every threshold crossing along the ledger, as a latch would see it."""
+    return crossings_of(movements(products, purchases, checkouts, checkout_lines), opening_stock(products))
+
+
+def crossings_of(moves: DataFrame, opening: DataFrame) -> DataFrame:
+    """The movements that take a product across its threshold, from an :func:`opening_stock`.
 
     After each movement low = balance ≤ threshold.  The latch starts at the
     stored low_stock (NULL = false) and follows low, so a crossing is a
@@ -126,8 +133,7 @@ def stock_crossings(products: DataFrame, purchases: DataFrame, checkouts: DataFr
     movement is its balance less its delta, and the first movement compares
     with the stored latch.  NULL thresholds never cross.
     """
-    led = _ledger(products, purchases, checkouts, checkout_lines).filter(
-        F.col("threshold").isNotNull())
+    led = _running_stock(moves, opening).filter(F.col("threshold").isNotNull())
     low = F.col("balance") <= F.col("threshold")
     before = F.when(F.col("_n") == 1, F.col("_latch0")).otherwise(
         (F.col("balance") - F.col("delta")) <= F.col("threshold"))

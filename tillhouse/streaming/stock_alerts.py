@@ -1,77 +1,110 @@
 """Every low-stock threshold crossing over a stream of stock movements.
 
-Movements (deliveries, reversals, sales) are joined to the static catalogue
-for the opening stock, threshold and latch, then grouped into
-``applyInPandasWithState`` by a hash bucket of the product id (one Python call
-per busy bucket rather than per product).  The state is just (balance, latch)
-per product of the bucket, so it is bounded by the catalogue however long the
-stream runs.  Within a micro-batch a product's movements are sorted by
-(ts, kind, source_id); across micro-batches the stream must deliver each
-product's movements in that order (a ledger feed does).  A bucket's rows in
-one micro-batch are bounded by the trigger size, so a best-selling product
-does not grow a task without bound.  Crossings go
-to a file sink whose commit log makes them exactly-once across restarts.
+Movements (deliveries, reversals, sales) may arrive in any order.  Each product keeps
+those that the watermark has not passed; an event-time timer then applies them in the
+order of (ts, kind, source_id) to its balance and latch, which are all that stays.
+A crossing is thus final when it is found, and is appended once as an alert.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from tillhouse.functions.lineage import materialize
+from tillhouse.functions.periods import wall_micros, wall_time
 from tillhouse.operators import inventory
+from tillhouse.operators.alerts import crossing_alerts
 from tillhouse.plans.stock import STOCK_CROSSINGS_SQL
 from tillhouse.sources import ShopTables
-from tillhouse.streaming.common import run_folder, run_to_end, table_stream
+from tillhouse.streaming.common import alert_writer, keyed_state, read_batches, run_folder, run_to_end, table_stream
 
 MOVEMENT_SCHEMA = "product_id bigint, ts timestamp_ntz, kind string, source_id bigint, delta bigint"
-CROSSING_SCHEMA = ("product_id bigint, ts timestamp_ntz, kind string, source_id bigint, "
-                   "balance bigint, transition string")
-STATE_SCHEMA = "products string"
-CROSSING_COLUMNS = ["product_id", "ts", "kind", "source_id", "balance", "transition"]
-DEFAULT_BUCKETS = 256
-
-
-def _crossings(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    known = json.loads(state.get[0]) if state.exists else {}
-    moves = pd.concat(list(batches), ignore_index=True)
-    moves = moves.sort_values(["product_id", "ts", "kind", "source_id"], kind="mergesort")
-    out = []
-    cols = [moves[c].tolist() for c in ("product_id", "ts", "kind", "source_id", "delta", "_open",
-                                        "threshold", "_latch0")]
-    for pid, ts, kind, source_id, delta, opening, threshold, latch0 in zip(*cols):
-        p = str(int(pid))
-        if p not in known:
-            known[p] = [int(opening), bool(latch0)]
-        balance, latch = known[p]
-        balance += int(delta)
-        if threshold == threshold and threshold is not None:
-            low = balance <= int(threshold)
-            if low != latch:
-                out.append((int(pid), ts, kind, int(source_id), balance,
-                            "turned_low" if low else "recovered"))
-                latch = low
-        known[p] = [balance, latch]
-    state.update((json.dumps(known, separators=(",", ":")),))
-    if out:
-        yield pd.DataFrame.from_records(out, columns=CROSSING_COLUMNS)
-
-
-def crossings_stream(movements: DataFrame, products: DataFrame,
-                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Streaming threshold crossings of a movement stream."""
-    info = products.select(F.col("id").alias("product_id"),
-                           F.col("quantity").cast("long").alias("_open"), "threshold",
-                           F.coalesce("low_stock", F.lit(False)).alias("_latch0"))
-    joined = movements.join(info, "product_id").withColumn(
-        "bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
-    return joined.groupBy("bucket").applyInPandasWithState(
-        _crossings, CROSSING_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+LATENESS = timedelta(days=1)
+"""How much later than others a movement may arrive; alerts wait for so long."""
+_COLUMNS = ["product_id", "ts_us", "kind", "source_id", "balance", "low"]
+_SCHEMA = "product_id bigint, ts_us bigint, kind string, source_id bigint, balance bigint, low boolean"
+_MOVE = "ts_us bigint, kind string, source_id bigint, delta bigint"
+_STOCK = "balance bigint, low boolean, threshold int"
+
+
+class StockLatch(StatefulProcessor):
+    """Applies a product's movements in order once no earlier one can come."""
+
+    def init(self, handle) -> None:
+        self._handle = handle
+        self._waiting = handle.getListState("waiting", _MOVE)
+        self._stock = handle.getValueState("stock", _STOCK)
+
+    def _wake(self, earliest_us: int) -> None:
+        """Keep one timer, at the earliest waiting movement."""
+        wanted = -(-earliest_us // 1000)
+        timers = list(self._handle.listTimers())
+        if not timers or wanted < min(timers):
+            for timer in timers:
+                self._handle.deleteTimer(timer)
+            self._handle.registerTimer(wanted)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        moves, row = [], None
+        for row in rows:
+            moves.append((row.ts_us, row.kind, row.source_id, row.delta))
+        stock = self._stock.get() if self._stock.exists() else (row.opening, row.latch)
+        self._stock.update((stock[0], stock[1], row.threshold))
+        self._waiting.appendList(moves)
+        self._wake(min(moves)[0])
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        moves = sorted(tuple(move) for move in self._waiting.get())
+        balance, low, threshold = self._stock.get()
+        left = [move for move in moves if move[0] > passed]
+        for ts, kind, source_id, delta in moves[:len(moves) - len(left)]:
+            balance += delta
+            if threshold is not None and (balance <= threshold) != low:
+                low = not low
+                yield Row(*_COLUMNS)(key[0], ts, kind, source_id, balance, low)
+        self._stock.update((balance, low, threshold))
+        if left:
+            self._waiting.put(left)
+            self._handle.registerTimer(-(-left[0][0] // 1000))
+        else:
+            self._waiting.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def crossings_stream(movements: DataFrame, products: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+    """Streaming threshold crossings of a movement stream; times are wall-clock microseconds.
+
+    Movements of products that the catalogue lacks, or without a time or amount, are ignored.
+    """
+    info = inventory.opening_stock(products).toDF("product_id", "opening", "threshold", "latch")
+    timed = movements.where("ts IS NOT NULL AND delta IS NOT NULL").withColumn("ts_us", wall_micros("ts")).drop("ts")
+    marked = timed.withColumn("at", F.timestamp_micros("ts_us")).withWatermark(
+        "at", f"{int(lateness.total_seconds())} seconds").join(info, "product_id")
+    return marked.groupBy("product_id").transformWithState(StockLatch(), _SCHEMA, "Append", "EventTime")
+
+
+def _named(crossings: DataFrame) -> DataFrame:
+    return crossings.select("product_id", wall_time(F.col("ts_us")).alias("ts"), "kind", "source_id", "balance",
+                            F.when(F.col("low"), "turned_low").otherwise("recovered").alias("transition"))
+
+
+def waiting_crossings(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The crossings among movements that still wait for late ones, from the stream's state."""
+    state = spark.read.format("statestore").option("path", checkpoint)
+    moves = state.option("stateVarName", "waiting").option("flattenCollectionTypes", True).load().select(
+        "key.product_id", "list_element.*")
+    stock = state.option("stateVarName", "stock").load().select(
+        "key.product_id", F.col("value.balance").alias("_open"), "value.threshold", F.col("value.low").alias("_latch0"))
+    return inventory.crossings_of(moves.withColumn("ts", wall_time(F.col("ts_us"))).drop("ts_us"), stock)
 
 
 def stage_movements(spark: SparkSession, folder: str, landing: str, slices: int = 4) -> str:
@@ -97,22 +130,26 @@ def stage_movements(spark: SparkSession, folder: str, landing: str, slices: int
 
 
 def run_stream_stock_alerts(spark: SparkSession, folder: str, landing: str | None = None,
-                            run: str | None = None,
-                            max_files_per_trigger: int | None = None,
-                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Emit every crossing of the movements in ``landing`` (staged from the folder's
-    tables when not given) and return all crossings emitted so far by this run."""
+                            run: str | None = None, max_files_per_trigger: int | None = None,
+                            out: str | None = None, lateness: timedelta = LATENESS) -> DataFrame:
+    """All crossings of the movements that have come to ``landing`` (staged from the folder's
+    tables when not given) in this ``run``.
+
+    Crossings that no late movement can change are appended to ``notifications`` in ``out`` (the
+    run folder if not given), each once.
+    """
     base = run_folder(spark, "stream_stock_alerts", run)
     if landing is None:
         landing = stage_movements(spark, folder, f"{base}/movements")
-    t = ShopTables(spark, folder)
     moves = table_stream(spark, "movements", landing=landing,
                          max_files_per_trigger=max_files_per_trigger, schema=MOVEMENT_SCHEMA)
-    crossings = crossings_stream(moves, t.products, buckets)
-    writer = crossings.writeStream.outputMode("append").format("parquet").option(
-        "path", f"{base}/crossings")
-    run_to_end(writer, f"{base}/checkpoint")
-    return spark.read.schema(CROSSING_SCHEMA).parquet(f"{base}/crossings")
+    crossings = crossings_stream(moves, ShopTables(spark, folder).products, lateness)
+    writer = crossings.writeStream.outputMode("append").foreachBatch(
+        alert_writer(f"{base}/crossings", lambda rows: crossing_alerts(_named(rows)), out or base, "stock-alerts"))
+    with keyed_state(spark):
+        run_to_end(writer, f"{base}/checkpoint")
+    found = _named(read_batches(spark, f"{base}/crossings", _SCHEMA))
+    return found.unionByName(waiting_crossings(spark, f"{base}/checkpoint"))
 
 
 def stream_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
