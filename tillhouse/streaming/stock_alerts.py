@@ -1,13 +1,14 @@
 """Every low-stock threshold crossing over a stream of stock movements.
 
-Movements (deliveries, reversals, sales) may arrive in any order.  Each product keeps
-those that the watermark has not passed; an event-time timer then applies them in the
-order of (ts, kind, source_id) to its balance and latch, which are all that stays.
+Movements (deliveries, reversals, sales) may arrive in any order.  The state keeps those
+that the watermark has not passed; an event-time timer then applies them in the order of
+(ts, kind, source_id) to their product's balance and latch, which are all that stays.
 A crossing is thus final when it is found, and is appended once as an alert.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
 
@@ -24,72 +25,80 @@ from tillhouse.sources import ShopTables
 from tillhouse.streaming.common import alert_writer, keyed_state, read_batches, run_folder, run_to_end, table_stream
 
 MOVEMENT_SCHEMA = "product_id bigint, ts timestamp_ntz, kind string, source_id bigint, delta bigint"
+DEFAULT_BUCKETS = 256
 LATENESS = timedelta(days=1)
 """How much later than others a movement may arrive; alerts wait for so long."""
 _COLUMNS = ["product_id", "ts_us", "kind", "source_id", "balance", "low"]
 _SCHEMA = "product_id bigint, ts_us bigint, kind string, source_id bigint, balance bigint, low boolean"
-_MOVE = "ts_us bigint, kind string, source_id bigint, delta bigint"
+_MOVE = ("product_id bigint, ts_us bigint, kind string, source_id bigint, delta bigint, opening bigint, latch boolean, "
+         "threshold int")
+_MOVE_COLUMNS = [column.split()[0] for column in _MOVE.split(", ")]
 _STOCK = "balance bigint, low boolean, threshold int"
 
 
 class StockLatch(StatefulProcessor):
-    """Applies a product's movements in order once no earlier one can come."""
+    """Applies a bucket's movements in order once no earlier one can come."""
 
     def init(self, handle) -> None:
         self._handle = handle
         self._waiting = handle.getListState("waiting", _MOVE)
-        self._stock = handle.getValueState("stock", _STOCK)
+        self._stock = handle.getMapState("stock", "product_id bigint", _STOCK)
+        self._timer = handle.getValueState("timer", "at_ms bigint")
 
     def _wake(self, earliest_us: int) -> None:
         """Keep one timer, at the earliest waiting movement."""
         wanted = -(-earliest_us // 1000)
-        timers = list(self._handle.listTimers())
-        if not timers or wanted < min(timers):
-            for timer in timers:
-                self._handle.deleteTimer(timer)
+        at = self._timer.get()
+        if at is None or wanted < at[0]:
+            if at:
+                self._handle.deleteTimer(at[0])
             self._handle.registerTimer(wanted)
+            self._timer.update((wanted,))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        moves, row = [], None
-        for row in rows:
-            moves.append((row.ts_us, row.kind, row.source_id, row.delta))
-        stock = self._stock.get() if self._stock.exists() else (row.opening, row.latch)
-        self._stock.update((stock[0], stock[1], row.threshold))
+        moves = [tuple(row[column] for column in _MOVE_COLUMNS) for row in rows]
         self._waiting.appendList(moves)
-        self._wake(min(moves)[0])
+        self._wake(min(move[1] for move in moves))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        moves = sorted(tuple(move) for move in self._waiting.get())
-        balance, low, threshold = self._stock.get()
-        left = [move for move in moves if move[0] > passed]
-        for ts, kind, source_id, delta in moves[:len(moves) - len(left)]:
-            balance += delta
-            if threshold is not None and (balance <= threshold) != low:
-                low = not low
-                yield Row(*_COLUMNS)(key[0], ts, kind, source_id, balance, low)
-        self._stock.update((balance, low, threshold))
+        ready, left = defaultdict(list), []
+        for move in map(tuple, self._waiting.get()):
+            ready[move[0]].append(move[1:]) if move[1] <= passed else left.append(move)
+        self._timer.clear()
         if left:
             self._waiting.put(left)
-            self._handle.registerTimer(-(-left[0][0] // 1000))
+            self._wake(min(move[1] for move in left))
         else:
             self._waiting.clear()
+        for product_id, moves in ready.items():
+            balance, low, _ = self._stock.getValue((product_id,)) or (*moves[0][4:6], None)
+            for ts, kind, source_id, delta, _, _, threshold in sorted(moves, key=lambda move: move[:3]):
+                balance += delta
+                if threshold is not None and (balance <= threshold) != low:
+                    low = not low
+                    yield Row(*_COLUMNS)(product_id, ts, kind, source_id, balance, low)
+            self._stock.updateValue((product_id,), (balance, low, threshold))
 
     def close(self) -> None:
         pass
 
 
-def crossings_stream(movements: DataFrame, products: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
+def crossings_stream(movements: DataFrame, products: DataFrame, lateness: timedelta = LATENESS,
+                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Streaming threshold crossings of a movement stream; times are wall-clock microseconds.
 
+    Products share a state key by a hash bucket of their id; ``buckets`` must stay the same in a run.
+
     Movements of products that the catalogue lacks, or without a time or amount, are ignored.
     """
     info = inventory.opening_stock(products).toDF("product_id", "opening", "threshold", "latch")
     timed = movements.where("ts IS NOT NULL AND delta IS NOT NULL").withColumn("ts_us", wall_micros("ts")).drop("ts")
     marked = timed.withColumn("at", F.timestamp_micros("ts_us")).withWatermark(
         "at", f"{int(lateness.total_seconds())} seconds").join(info, "product_id")
-    return marked.groupBy("product_id").transformWithState(StockLatch(), _SCHEMA, "Append", "EventTime")
+    keyed = marked.withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
+    return keyed.groupBy("bucket").transformWithState(StockLatch(), _SCHEMA, "Append", "EventTime")
 
 
 def _named(crossings: DataFrame) -> DataFrame:
@@ -100,11 +109,16 @@ def _named(crossings: DataFrame) -> DataFrame:
 def waiting_crossings(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The crossings among movements that still wait for late ones, from the stream's state."""
     state = spark.read.format("statestore").option("path", checkpoint)
-    moves = state.option("stateVarName", "waiting").option("flattenCollectionTypes", True).load().select(
-        "key.product_id", "list_element.*")
-    stock = state.option("stateVarName", "stock").load().select(
-        "key.product_id", F.col("value.balance").alias("_open"), "value.threshold", F.col("value.low").alias("_latch0"))
-    return inventory.crossings_of(moves.withColumn("ts", wall_time(F.col("ts_us"))).drop("ts_us"), stock)
+    moves = state.option("stateVarName", "waiting").option("flattenCollectionTypes", True).load().select("list_element.*")
+    stock = state.option("stateVarName", "stock").option("flattenCollectionTypes", True).load().select(
+        "user_map_key.product_id", F.struct("user_map_value.balance", "user_map_value.low").alias("stock"))
+    first = moves.groupBy("product_id").agg(F.first("opening").alias("opening"), F.first("latch").alias("latch"),
+                                            F.max_by("threshold", "ts_us").alias("threshold"))
+    opening = first.join(stock, "product_id", "left").select(
+        "product_id", F.coalesce("stock.balance", "opening").alias("_open"), "threshold",
+        F.coalesce("stock.low", "latch").alias("_latch0"))
+    return inventory.crossings_of(
+        moves.select("product_id", wall_time(F.col("ts_us")).alias("ts"), "kind", "source_id", "delta"), opening)
 
 
 def stage_movements(spark: SparkSession, folder: str, landing: str, slices: int = 4) -> str:
