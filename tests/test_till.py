@@ -3,6 +3,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse.operators import carts, checkout
 from tillhouse.plans import till
@@ -185,3 +186,14 @@ def test_pack_then_restore_gives_back_the_lines(spark, folder):
     assert got == want and want
     empty = packed.filter(F.col("cart_products") == "[]").count()
     assert empty == holds.count() - len(want)
+
+
+def test_a_line_meets_one_row_of_promotions(spark):
+    lines = spark.range(1000).select(
+        F.lit(1).cast("bigint").alias("cart_id"), F.col("id").alias("line_seq"), F.lit(1).cast("bigint").alias("product_id"),
+        F.lit("unit").alias("apply_to"), F.lit("2025-03-05 10:00:00").cast("timestamp_ntz").alias("ts"))
+    promos = _promos(spark, [(i, 1, "percent", "both" if i % 2 else "unit", D("5"), datetime(2025, 1, 1),
+                              datetime(9999, 12, 31), True) for i in range(1, 201)])
+    matched = carts.match_promos(lines, promos)
+    assert matched.where("promo_id = 1").count() == 1000
+    assert carts.daily_promos(promos, lines.agg(F.expr("struct(date(min(ts)) as first, date(max(ts)) as last)")).scalar()).count() == 1

@@ -173,30 +173,38 @@ def stock_check(lines: DataFrame, products: DataFrame) -> DataFrame:
                         .otherwise("ok")))
 
 
+def daily_promos(product_promos: DataFrame, days: Column) -> DataFrame:
+    """product_id, day, promos: for each measure the smallest enabled promotion of a product on a day.
+
+    A promotion covers the days whose midnight lies within [start_at, end_at].  Only days
+    from ``days.first`` to ``days.last`` get rows, so one without a real end stays short.
+    """
+    start = F.to_date("start_at")
+    starts = F.when(start.cast("timestamp_ntz") < F.col("start_at"), F.date_add(start, 1)).otherwise(start)
+    spans = product_promos.filter("status").select(
+        "product_id", "applies_to", F.struct(F.col("id").alias("promo_id"), "discount_type", "discount_value").alias("promo"),
+        F.greatest(starts, days["first"]).alias("from"), F.least(F.to_date("end_at"), days["last"]).alias("to"))
+    covered = spans.filter((F.col("from") <= F.col("to")) & F.col("product_id").isNotNull()).select(
+        "product_id", "applies_to", "promo", F.explode(F.sequence("from", "to")).alias("day"))
+    return covered.groupBy("product_id", "day", "applies_to").agg(F.min("promo").alias("promo")).groupBy(
+        "product_id", "day").agg(F.collect_list(F.struct("applies_to", "promo")).alias("promos"))
+
+
 def match_promos(lines: DataFrame, product_promos: DataFrame) -> DataFrame:
     """Each line with the smallest enabled promotion id that applies on its day.
 
     A promotion applies when it is for the line's product, enabled, for the
     line's measure or 'both', and midnight of the line's date lies within
-    [start_at, end_at].  Lines without one get NULL promo columns.
+    [start_at, end_at].  Lines without one get NULL promo columns.  Promotions
+    that overlap are reduced to one row for each day first, so a line meets at most one row.
     """
-    promos = product_promos.filter(F.col("status")).select(
-        F.col("product_id").alias("_p_product"), F.col("id").alias("promo_id"), "discount_type",
-        F.col("applies_to").alias("_p_applies"), "discount_value", "start_at", "end_at")
-    midnight = F.to_date(F.col("ts")).cast("timestamp_ntz")
-    keyed = lines.select("cart_id", "line_seq", "product_id", "apply_to",
-                         midnight.alias("_midnight"))
-    cond = ((F.col("product_id") == F.col("_p_product"))
-            & ((F.col("_p_applies") == F.col("apply_to")) | (F.col("_p_applies") == "both"))
-            & (F.col("start_at") <= F.col("_midnight")) & (F.col("end_at") >= F.col("_midnight")))
-    hits = (keyed.join(promos, cond, "inner")
-            .groupBy("cart_id", "line_seq")
-            .agg(F.min(F.struct("promo_id", "discount_type", "discount_value")).alias("_p")))
-    return (lines.join(hits, ["cart_id", "line_seq"], "left")
-            .withColumn("promo_id", F.col("_p.promo_id"))
-            .withColumn("discount_type", F.col("_p.discount_type"))
-            .withColumn("discount_value", F.col("_p.discount_value"))
-            .drop("_p"))
+    day = F.to_date("ts")
+    days = lines.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    known = daily_promos(product_promos.filter(F.col("start_at").isNotNull() & F.col("end_at").isNotNull()), days)
+    fits = F.filter("promos", lambda p: (p["applies_to"] == F.col("apply_to")) | (p["applies_to"] == "both"))
+    chosen = F.array_min(F.transform(fits, lambda p: p["promo"]))
+    matched = lines.withColumn("day", day).join(known, ["product_id", "day"], "left").withColumn("promo", chosen)
+    return matched.select(*lines.columns, "promo.promo_id", "promo.discount_type", "promo.discount_value")
 
 
 def net_price(price: Column, discount_type: Column, discount_value: Column) -> Column:

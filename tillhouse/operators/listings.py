@@ -73,13 +73,17 @@ def alert_recipients(admins: DataFrame, strict: bool = False) -> DataFrame:
                          F.size("e").cast("bigint").alias("recipient_count"))
 
 
+def search_words(text: str | None) -> list[str]:
+    """The words of a search, in lower case."""
+    return [w.lower() for w in (text or "").split()]
+
+
 def table_search(df: DataFrame, text: str | None, columns: list[str]) -> DataFrame:
     """Rows where every white-space separated word of ``text`` occurs, ignoring case,
     in at least one of ``columns``.  Blank text matches every row."""
-    words = [w for w in (text or "").split() if w]
     cond = F.lit(True)
-    for w in words:
-        needle = F.lit(w.lower())
+    for w in search_words(text):
+        needle = F.lit(w)
         hit = F.lit(False)
         for c in columns:
             hit = hit | F.coalesce(F.lower(F.col(c)).contains(needle), F.lit(False))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import cashier, listings, rankings
+from tillhouse.operators import cashier, forms, listings, rankings
+from tillhouse.operators.blocks import BlockTable
 from tillhouse.plans import DEFAULT_AS_OF
+from tillhouse.session import shared_work_dir
 from tillhouse.sources import ShopTables
 
 
@@ -307,3 +310,31 @@ def masked_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_login(spark: SparkSession, folder: str) -> DataFrame:
     return listings.last_login(ShopTables(spark, folder).admins)
+
+
+def _stored_products(spark: SparkSession, folder: str, store: str | None) -> BlockTable:
+    """The product table stored in blocks in ``store``, or in a new place if that is not given."""
+    known = BlockTable(spark, store or f"{shared_work_dir(spark)}/products-{uuid.uuid4().hex}", "products",
+                       searched=("name", "barcode", "status"))
+    if not store:
+        known.load(ShopTables(spark, folder).products)
+    return known
+
+
+def stored_page(spark: SparkSession, folder: str, page: int = 1, size: int = 10, store: str | None = None) -> DataFrame:
+    """One page of the product listing, read from the blocks that it lies in."""
+    return _stored_products(spark, folder, store).page(page, size)
+
+
+def stored_search(spark: SparkSession, folder: str, text: str = TABLE_SEARCH_TEXT, store: str | None = None) -> DataFrame:
+    """The products that match a search, found by the pieces of its words."""
+    return _stored_products(spark, folder, store).search(text)
+
+
+def stored_edits(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The catalogue after the folder's product edits, of which only touched blocks are written."""
+    known, posts = _stored_products(spark, folder, store), ShopTables(spark, folder).form_posts
+    edits = forms.matched_product_edits(posts, known.rows())
+    known.rewrite(edits, lambda rows: forms.edited_catalogue(forms.apply_product_edits(posts, rows), rows))
+    return known.rows().select("id", "name", "category_id", "unit_per_carton", "carton_cost_price", "carton_selling_price",
+                               "unit_cost_price", "unit_selling_price", "threshold", "status", "updated_at")
