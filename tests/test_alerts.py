@@ -3,8 +3,9 @@ import glob
 import os
 import tempfile
 
-from tillhouse.operators import quality
-from tillhouse.plans import alerts, reports
+from pyspark.sql import functions as F
+
+from tillhouse.plans import alerts, backlog, forms, reports
 
 from tests.conftest import assert_matches_sql, duck_for, rows
 
@@ -48,8 +49,16 @@ def test_alert_rows_and_feeds(spark, folder):
     assert len(act) == 50
     trail = alerts.audit_trail(spark, folder)
     t = alerts.ShopTables(spark, folder)
-    posts = quality.quarantine_form_posts(t.form_posts).filter("is_valid").count()
-    assert trail.filter("source = 'form_posts'").count() == posts < t.form_posts.count()
+    logged = {r.source_id for r in trail.filter("source = 'form_posts'").collect()}
+    # Every form's own job has the last word on its posts.
+    for job, form, done in ((forms.admit_new_categories, "category", "added"), (forms.admit_new_products, "product", "added"),
+                            (forms.admit_new_staff, "staff", "added"), (forms.admit_new_suppliers, "supplier", "added"),
+                            (forms.post_deliveries, "purchase", "accepted"), (backlog.apply_staff_updates, "staff_update", "updated")):
+        applied = {r.post_id for r in job(spark, folder).filter(F.col("verdict") == done).collect()}
+        posts = {r.post_id for r in t.form_posts.filter(F.col("form") == form).select("post_id").collect()}
+        assert logged & posts == applied != posts, form
+    updated = backlog.apply_staff_updates(spark, folder).filter("verdict = 'updated'").count()
+    assert ev.filter("type = 'account_update'").count() == updated
     assert trail.filter("source = 'checkouts'").count() == t.checkouts.filter("status = 'completed'").count()
 
 

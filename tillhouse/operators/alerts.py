@@ -14,16 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import ntz
-from tillhouse.functions.rules import integer_of
-from tillhouse.functions.text import field
 from tillhouse.operators.listings import completed_checkouts
-from tillhouse.operators.quality import quarantine_form_posts
-
-
-def accepted_posts(form_posts: DataFrame) -> DataFrame:
-    """Form posts that pass their form's rules."""
-    valid = quarantine_form_posts(form_posts).filter("is_valid").select("post_id")
-    return form_posts.join(valid, "post_id", "left_semi")
 
 
 ALERT_COLUMNS = ["row_id", "table_name", "type", "title", "message", "created_at"]
@@ -114,14 +105,6 @@ def new_product_alerts(admitted: DataFrame) -> DataFrame:
                   F.format_string("%s was added", F.col("name")), F.col("posted_at"))
 
 
-def account_change_alerts(form_posts: DataFrame) -> DataFrame:
-    """One account_update alert per valid staff update post."""
-    ups = accepted_posts(form_posts).filter(F.col("form") == "staff_update").withColumn(
-        "_id", integer_of(field("body", "id"))).filter(F.col("_id").isNotNull())
-    return _alert(ups, F.col("_id"), "admins", "account_update", "Account updated",
-                  F.format_string("account %d was updated", F.col("_id")), F.col("posted_at"))
-
-
 def staff_update_alerts(judged: DataFrame) -> DataFrame:
     """One account_update alert per updated post of the staff update job."""
     return _alert(judged.filter("verdict = 'updated'"), F.col("staff_id"), "admins", "account_update",
@@ -194,12 +177,12 @@ def _with_role(actions: DataFrame, admins: DataFrame) -> DataFrame:
         "user_id", "user_role", "action", "created_at", "source", "source_id")
 
 
-def audit_trail(form_posts: DataFrame, checkouts: DataFrame, admins: DataFrame) -> DataFrame:
-    """user_id, user_role, action, created_at: one row per accepted staff form post and completed sale.
+def audit_trail(applied_posts: DataFrame, checkouts: DataFrame, admins: DataFrame) -> DataFrame:
+    """user_id, user_role, action, created_at: one row per applied staff form post and completed sale.
 
     The role is the actor's current role, attached by a join to the staff table.
     """
     sales = completed_checkouts(checkouts).select(
         "user_id", F.format_string("completed sale %d", F.col("id")).alias("action"), "created_at",
         F.lit("checkouts").alias("source"), F.col("id").alias("source_id"))
-    return logged_actions(accepted_posts(form_posts), admins).unionByName(_with_role(sales, admins))
+    return logged_actions(applied_posts, admins).unionByName(_with_role(sales, admins))

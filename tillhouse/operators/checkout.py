@@ -107,14 +107,17 @@ def post_sales(posted: DataFrame, priced: DataFrame) -> DataFrame:
 
 
 def sale_headers(posted: DataFrame, admins: DataFrame) -> DataFrame:
-    """New checkouts rows for accepted checkouts, stamped with the cashier's role."""
+    """New checkouts rows for accepted checkouts, stamped with the cashier's role.
+
+    An amount that its column cannot hold is NULL; the sale's lines have it.
+    """
     roles = admins.select(F.col("id").alias("user_id"), F.col("role").alias("user_role"))
     acc = posted.filter(F.col("verdict") == "accepted").join(roles, "user_id", "left")
     return acc.select(
         F.col("sale_id").alias("id"), "user_id", "user_role",
-        F.col("total").cast("decimal(10,2)").alias("total_amount"), "payment_method",
-        F.col("paid_amount").cast("decimal(10,2)").alias("paid_amount"),
-        F.col("change_given").cast("decimal(10,2)").alias("change_given"),
+        F.col("total").try_cast("decimal(10,2)").alias("total_amount"), "payment_method",
+        F.col("paid_amount").try_cast("decimal(10,2)").alias("paid_amount"),
+        F.col("change_given").try_cast("decimal(10,2)").alias("change_given"),
         F.lit(WALK_IN).alias("customer_type"), F.lit("walk-in customer").alias("customer_name"),
         F.lit(None).cast("string").alias("note"), F.lit("completed").alias("status"),
         "created_at")

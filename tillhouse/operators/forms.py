@@ -432,24 +432,28 @@ def company_requests(admins: DataFrame) -> DataFrame:
 
 
 def post_deliveries(form_posts: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One verdict row per delivery post, with the delivery's figures when accepted."""
+    """One verdict row per delivery post, with the delivery's figures when accepted.
+
+    A delivery whose figures do not fit the tables, its cost as an expense included, is ``too_large``.
+    """
     v = quality.validate_purchases(form_posts).select("post_id", "first_error")
     posts = _posts(form_posts, "purchase").join(v, "post_id").withColumn(
         "product_id", integer_of(field("body", "product_id")))
     cat = products.select(F.col("id").alias("product_id"), "unit_per_carton", "unit_cost_price",
                           F.lit(True).alias("_known"))
-    j = posts.join(cat, "product_id", "left")
+    body_pack = _strict_int(field("body", "units_per_carton"), "int")
+    j = posts.join(cat, "product_id", "left").withColumns({
+        "cartons": _strict_int(field("body", "carton"), "int"),
+        "units_per_carton": F.when(body_pack >= 1, body_pack).otherwise(F.coalesce("unit_per_carton", F.lit(1))).cast("int"),
+        "unit_cost": _money(field("body", "unit_cost_price"))})
+    units = F.col("cartons").cast("bigint") * F.col("units_per_carton")
+    fits = (units < 2**31) & (line_amount(units, "unit_cost") < 10**8)
     verdict = F.coalesce(F.col("first_error"), F.when(F.col("_known").isNull(), "unknown_product"),
-                         F.lit("accepted"))
+                         F.when(~F.coalesce(fits, F.lit(False)), "too_large"), F.lit("accepted"))
     judged = j.withColumn("verdict", verdict)
     acc = judged.filter(F.col("verdict") == "accepted")
-    body_pack = _strict_int(field("body", "units_per_carton"), "int")
     acc = next_ids(acc, purchases, ORDER, out="purchase_id").select(
-        "post_id", "purchase_id",
-        _strict_int(field("body", "carton"), "int").alias("cartons"),
-        F.when(body_pack >= 1, body_pack).otherwise(F.coalesce("unit_per_carton", F.lit(1)))
-        .cast("int").alias("units_per_carton"),
-        _money(field("body", "unit_cost_price")).alias("unit_cost"), "unit_cost_price",
+        "post_id", "purchase_id", "cartons", "units_per_carton", "unit_cost", "unit_cost_price",
         field("body", "supplyer_id").alias("_supplier"))
     acc = acc.withColumn("quantity", F.col("cartons").cast("bigint") * F.col("units_per_carton")) \
         .withColumn("total_cost", line_amount("quantity", "unit_cost").cast(TOTAL_TYPE)) \

@@ -182,10 +182,13 @@ def stock_transitions(products: DataFrame) -> DataFrame:
 
 
 def moved_stock(products: DataFrame, moves: DataFrame) -> DataFrame:
-    """The products table with the sum of each product's ``delta`` (product_id, delta) added to its stock."""
-    sums = moves.groupBy(F.col("product_id").alias("id")).agg(F.sum("delta").alias("_d"))
-    return products.join(sums, "id", "left").withColumn(
-        "quantity", (F.col("quantity") + F.coalesce("_d", F.lit(0))).cast("int")).select(*products.columns)
+    """The products table with the sum of each product's ``delta`` (product_id, delta) added to its stock.
+
+    A stock beyond the range of the column stays at the end of that range.
+    """
+    sums = moves.groupBy(F.col("product_id").alias("id")).agg(F.sum(F.col("delta").cast("decimal(20,0)")).alias("_d"))
+    stock = F.least(F.greatest(F.col("quantity") + F.coalesce("_d", F.lit(0)), F.lit(-2**31)), F.lit(2**31 - 1))
+    return products.join(sums, "id", "left").withColumn("quantity", stock.cast("int")).select(*products.columns)
 
 
 def flip_latches(products: DataFrame, transitions: DataFrame) -> DataFrame:

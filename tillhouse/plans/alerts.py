@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import next_ids
-from tillhouse.operators import alerts, carts, forms, inventory, maintenance, profit, rankings
+from tillhouse.functions.lineage import materialize
+from tillhouse.operators import alerts, backlog, carts, forms, inventory, maintenance, profit, rankings
 from tillhouse.plans import DEFAULT_AS_OF
 from tillhouse.sources import ShopTables, read_if_written
 
@@ -24,7 +25,7 @@ def _alert_rows(spark: SparkSession, folder: str, as_of: datetime | str) -> Data
         alerts.delivery_alerts(t.purchases),
         alerts.expense_alerts(t.expenses),
         alerts.promotion_alerts(t.product_promos),
-        alerts.account_change_alerts(t.form_posts),
+        alerts.staff_update_alerts(forms.apply_staff_updates(t.form_posts, t.admins)),
         alerts.stock_transition_alerts(inventory.stock_transitions(t.products), as_of),
         alerts.promo_expiry_alerts(maintenance.expire_promos(t.product_promos, as_of), as_of),
     ]
@@ -45,9 +46,11 @@ def notification_events(spark: SparkSession, folder: str,
 
 
 def audit_trail(spark: SparkSession, folder: str) -> DataFrame:
-    """One activity-log row per accepted form post and completed sale, with the actor's role."""
+    """One activity-log row per form post that its job applies and completed sale, with the actor's role."""
     t = ShopTables(spark, folder)
-    return alerts.audit_trail(t.form_posts, t.checkouts, t.admins)
+    posts = materialize(t.form_posts)
+    decided = backlog.decisions(posts, backlog.judge(posts, t), t)
+    return alerts.audit_trail(decided.filter("applied"), t.checkouts, t.admins)
 
 
 def notification_feed(spark: SparkSession, folder: str, role: str | None = "cashier",

@@ -219,15 +219,19 @@ p AS (SELECT f.post_id, f.posted_at, v.first_error, f.body,
       FROM form_posts f JOIN v ON v.post_id = f.post_id),
 j AS (SELECT p.*, x.unit_per_carton, x.unit_cost_price, x.id IS NOT NULL AS known
       FROM p LEFT JOIN products x ON x.id = p.product_id),
-k AS (SELECT j.*, COALESCE(first_error, CASE WHEN NOT known THEN 'unknown_product' END, 'accepted') AS verdict FROM j),
-a AS (SELECT k.post_id, (SELECT MAX(id) FROM purchases) + ROW_NUMBER() OVER (ORDER BY posted_at, post_id) AS purchase_id,
-             CAST({sql_field('carton', 'k.body')} AS INTEGER) AS cartons,
-             CAST(CASE WHEN regexp_full_match({sql_field('units_per_carton', 'k.body')}, '[+-]?(0|[1-9][0-9]*)')
-                        AND TRY_CAST({sql_field('units_per_carton', 'k.body')} AS INTEGER) >= 1
-                       THEN TRY_CAST({sql_field('units_per_carton', 'k.body')} AS INTEGER)
+f AS (SELECT j.*, TRY_CAST({sql_field('carton', 'j.body')} AS INTEGER) AS cartons,
+             CAST(CASE WHEN regexp_full_match({sql_field('units_per_carton', 'j.body')}, '[+-]?(0|[1-9][0-9]*)')
+                        AND TRY_CAST({sql_field('units_per_carton', 'j.body')} AS INTEGER) >= 1
+                       THEN TRY_CAST({sql_field('units_per_carton', 'j.body')} AS INTEGER)
                        ELSE COALESCE(unit_per_carton, 1) END AS INTEGER) AS units_per_carton,
-             TRY_CAST(TRY_CAST({sql_field('unit_cost_price', 'k.body')} AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS unit_cost,
-             unit_cost_price
+             TRY_CAST(TRY_CAST({sql_field('unit_cost_price', 'j.body')} AS DECIMAL(38,18)) AS DECIMAL(10,2)) AS unit_cost
+      FROM j),
+k AS (SELECT f.*, COALESCE(first_error, CASE WHEN NOT known THEN 'unknown_product' END,
+                           CASE WHEN CAST(cartons AS HUGEINT) * units_per_carton < 2147483648
+                                 AND CAST(cartons AS DOUBLE) * units_per_carton * unit_cost < 100000000
+                                THEN 'accepted' ELSE 'too_large' END) AS verdict FROM f),
+a AS (SELECT post_id, (SELECT MAX(id) FROM purchases) + ROW_NUMBER() OVER (ORDER BY posted_at, post_id) AS purchase_id,
+             cartons, units_per_carton, unit_cost, unit_cost_price
       FROM k WHERE verdict = 'accepted')
 SELECT k.post_id, k.verdict, a.purchase_id, k.product_id, a.cartons, a.units_per_carton, a.unit_cost,
        CAST(a.cartons AS BIGINT) * a.units_per_carton AS quantity,
