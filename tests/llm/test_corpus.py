@@ -3,6 +3,7 @@
 import collections
 import json
 import os
+import re
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from tillhouse.llm.hamming_search import nearest_codes, sign_codes
 from tillhouse.llm.language_id import learn_languages, with_language
 from tillhouse.llm.license_scan import NOTICES, scan_licenses
 from tillhouse.llm.mixing import mix_sources, mixed_documents
+from tillhouse.llm import packing
 from tillhouse.llm.packing import first_fit_decreasing, pack_sequences
 from tillhouse.llm.sharding import shard_documents
 from tillhouse.llm.tool_calls import format_conversations, schema_errors
@@ -32,6 +34,21 @@ def test_shards_are_even_and_slots_have_no_gaps(docs, rows, no_docs):
     assert shard_documents(no_docs).isEmpty()
 
 
+def test_equal_texts_share_a_shard_that_can_hold_them(spark):
+    rng = np.random.default_rng(5)
+    texts = [f"{i} " * int(n) for i, n in enumerate(rng.integers(1, 60, 3000))]
+    texts += ["copy " * 20] * 700 + ["other " * 30] * 200 + [""] * 900 + ["hot " * 40] * 1500
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    found = shard_documents(docs, 8).toPandas()
+    sizes = found.groupby("shard")["bytes"].sum()
+    assert len(found) == len(texts) and sizes.max() - sizes.min() < 0.01 * sizes.mean()
+    spread = found.groupby("text_crc32").agg(shards=("shard", "nunique"), bytes=("bytes", "sum"))
+    torn = spread[spread["shards"] > 1]
+    assert len(torn) == 1 and torn["bytes"].min() > sizes.sum() / 8
+    for _, slots in found.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_first_fit_decreasing_against_a_plain_search():
     sizes = np.random.default_rng(3).integers(1, 100, 300)
     bins, offsets = first_fit_decreasing(sizes, 100)
@@ -63,6 +80,32 @@ def test_packed_ids_are_those_of_the_tokenizer(docs, rows, no_docs):
     assert pack_sequences(no_docs, RANKS).isEmpty()
 
 
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the tokenizer files")
+def test_long_white_space_has_the_ids_of_the_tokenizer(spark, monkeypatch):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    monkeypatch.setattr(packing, "LONG_BLANKS", 5)
+    monkeypatch.setattr(packing, "LONG_SPACE", re.compile(packing.LONG_SPACE.pattern.replace("100000", "5")))
+    packing.byte_pair_encoder.cache_clear()
+    encode = packing.byte_pair_encoder(RANKS)
+    for blanks in (" " * 9, "\n" * 7, " \t\n\u3000 \r\n  ", "\xa0" * 6):
+        for text in (f"a{blanks}b", f"{blanks}", f"{blanks}é", f"x{blanks}", f"a.{blanks}!{blanks}12", f"a{blanks}<|endoftext|>{blanks}b"):
+            assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    packing.byte_pair_encoder.cache_clear()
+    monkeypatch.undo()
+    long = spark.createDataFrame([(1, " " * 1_000_000 + "a"), (2, "b" + "\n" * 1_000_000)], "doc_id bigint, text string")
+    pieces = pack_sequences(long, RANKS).toPandas()
+    assert pieces.groupby("doc_id")["length"].sum().tolist() == pieces.groupby("doc_id")["doc_tokens"].first().tolist()
+
+
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the tokenizer files")
+def test_copies_go_to_different_sequences(spark, tmp_path):
+    rows = [(i // 2, f"document {i // 2} " * 5) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).write.parquet(str(tmp_path / "docs"))
+    pieces = pack_sequences(spark.read.parquet(str(tmp_path / "docs")), RANKS, group_docs=50).toPandas()
+    assert len(pieces) == 400 and not pieces.duplicated(["doc_id", "sequence_id"]).any()
+
+
 def test_mix_meets_its_targets(spark, docs, rows, no_docs):
     found = mix_sources(docs).toPandas()
     assert len(found) == len(rows) and found["copies"].between(0, 2).all()

@@ -12,14 +12,19 @@ import base64
 import functools
 import json
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_DOCS = 2048
+GROUP_BYTES = 8 << 20
+LONG_BLANKS = 100_000
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANKS)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
            "sequence_id bigint, offset bigint")
@@ -41,7 +46,41 @@ def byte_pair_encoder(ranks_file: str) -> Callable[[str], list[int]]:
         with open(described, encoding="utf-8") as file:
             added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return functools.partial(encoding.encode, allowed_special="all") if added else encoding.encode_ordinary
+    whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    marks = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
+
+    def without_marks(text: str) -> Iterator[int]:
+        """The ids of a text with long white space, which the split would search back through."""
+        done = 0
+        for run in LONG_SPACE.finditer(text):
+            # The last blank before a word belongs to the word.
+            end = run.end() - (run.end() < len(text))
+            yield from encoding.encode_ordinary(text[done:run.start()])
+            yield from whole.encode_ordinary(text[run.start():end])
+            done = end
+        yield from encoding.encode_ordinary(text[done:])
+
+    def encode(text: str) -> list[int]:
+        if len(text) <= LONG_BLANKS or not LONG_SPACE.search(text):
+            return encoding.encode(text, allowed_special="all")
+        ids, done = [], 0
+        for mark in marks.finditer(text):
+            ids += [*without_marks(text[done:mark.start()]), added[mark[0]]]
+            done = mark.end()
+        return [*ids, *without_marks(text[done:])]
+
+    return encode
+
+
+def token_count(text: Column, ranks_file: str) -> Column:
+    """Number of tokens of a text column; NULL has none.  The file must be readable on every executor."""
+
+    @F.pandas_udf("bigint")
+    def count(texts: pd.Series) -> pd.Series:
+        encode = byte_pair_encoder(ranks_file)
+        return texts.map(lambda text: len(encode(text)) if text else 0)
+
+    return count(text)
 
 
 class Room:
@@ -88,12 +127,15 @@ def pack_sequences(docs: DataFrame, ranks_file: str, length: int = 1024, end_id:
     A document is its text's ids (NULL: none) and then ``end_id``.  Returns for each piece
     ``doc_id``, ``start`` in the document, ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence, without gaps.  Repeated
-    rows are documents of their own.  ``ranks_file`` must be readable on every executor.
+    rows are documents of their own, and go to different groups if there are several.
+    ``ranks_file`` must be readable on every executor.
 
-    Groups hold about ``group_docs`` documents, so memory does not grow with the table.
+    Groups hold about ``group_docs`` documents or 8 MB, so memory does not grow with the table.
+    Rows are dealt by their place in the input, which should be read from files, so that a
+    task that runs again deals them alike.
     """
-    spark = docs.sparkSession
-    groups = max(1, -(-docs.count() // group_docs))
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-rows // group_docs), -(-size // GROUP_BYTES))
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         encode = byte_pair_encoder(ranks_file)
@@ -117,7 +159,8 @@ def pack_sequences(docs: DataFrame, ranks_file: str, length: int = 1024, end_id:
         columns[5] = [first + s for s in columns[5]]
         return pa.table([pa.array(c, t) for c, t in zip(columns, _ARROW)], names=_NAMES)
 
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("group"))
+    dealt = docs.select("doc_id", "text", F.pmod(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)) + F.monotonically_increasing_id(), F.lit(groups)).alias("group"))
     return dealt.groupBy("group").applyInArrow(pack, _SCHEMA)
 
 

@@ -15,7 +15,7 @@ from tillhouse.llm.language_id import learn_languages, with_language
 from tillhouse.llm.license_scan import scan_licenses
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_dedup import near_duplicates
-from tillhouse.llm.packing import pack_sequences
+from tillhouse.llm.packing import pack_sequences, token_count
 from tillhouse.llm.repeated_text import remove_repeats
 from tillhouse.llm.scratch import Scratch
 from tillhouse.llm.secret_scan import RULES, SecretLedger
@@ -27,11 +27,16 @@ def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFra
     return spark.read.parquet(table_path(folder, name))
 
 
-def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in eight shards of nearly equal bytes."""
-    return shard_documents(_table(spark, folder), shards=8).select(
+def _ranks_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def balanced_shards(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, and nearly so in tokens and rows."""
+    tokens = token_count(F.col("text"), ranks_file or _ranks_file())
+    return shard_documents(_table(spark, folder), shards=8, tokens=tokens).select(
         "doc_id", F.col("bytes").alias("size"), "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"), "words")
+        F.lit(None).cast("int").alias("grown_shard"), "tokens")
 
 
 def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
@@ -39,8 +44,7 @@ def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None =
 
     ``ranks_file`` is the byte-level BPE vocabulary, by default that of ``TOKENIZER_DIR``.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_sequences(_table(spark, folder), ranks_file).select(
+    return pack_sequences(_table(spark, folder), ranks_file or _ranks_file()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
