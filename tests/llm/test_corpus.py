@@ -14,7 +14,7 @@ from tillhouse.llm.hamming_search import nearest_codes, sign_codes
 from tillhouse.llm.language_id import learn_languages, with_language
 from tillhouse.llm.license_scan import NOTICES, scan_licenses
 from tillhouse.llm.mixing import mix_sources, mixed_documents
-from tillhouse.llm import packing
+from tillhouse.llm import packing, tool_calls
 from tillhouse.llm.packing import first_fit_decreasing, pack_sequences
 from tillhouse.llm.sharding import shard_documents
 from tillhouse.llm.tool_calls import format_conversations, schema_errors
@@ -257,6 +257,36 @@ def test_every_call_and_result_has_a_line(spark):
         (5, None, "r3", ["result without a call"]), (6, None, "r4", ["result without a call"])]
 
 
+CHAT = ("conv_id bigint, turn bigint, role string, text string, "
+        "tool_calls array<struct<id: string, name: string, arguments: string>>, tool_call_id string")
+
+
+def test_odd_arguments_are_errors_of_their_own_line(spark):
+    # Calls made up for this test: each once broke the formatting of all others.
+    odd = [r'{"x": "\ud800"}', "[" * 200_000 + "]" * 200_000, '{"x": NaN}', '{"x": 1e999}', '{"x": null}', '{"x": []}',
+           '{"x": "' + "long " * 200_000 + '"}', None]
+    calls = [(f"c{i}", "add", arguments) for i, arguments in enumerate(odd)]
+    tools = {"add": {"type": "object", "properties": {"x": {"type": ["string", "null"]}}}}
+    found = format_conversations(spark.createDataFrame([(1, 1, "assistant", None, calls, None)], CHAT), tools)
+    errors = {r.call_id: r.errors[:-1] for r in found.where("place >= 0 AND call_id IS NOT NULL").collect()}
+    bad = ["$: not JSON"]
+    assert errors == {"c0": bad, "c1": ["$: nested too deeply"], "c2": bad, "c3": bad, "c4": [],
+                      "c5": ["$.x: not string or null"], "c6": [], "c7": bad}
+
+
+def test_long_chains_of_calls_are_ordered(spark, monkeypatch):
+    # A chain of a thousand made-up calls, and a short one that is settled pass by pass.
+    def chain(conv, n):
+        return (conv, 1, "assistant", None, [(f"c{i}", "add", '{"x": {"$call": "c%d"}}' % (i - 1)) for i in range(n)], None)
+
+    found = format_conversations(spark.createDataFrame([chain(1, 1000)], CHAT), {"add": {}})
+    assert {(r.call_id, r.level) for r in found.where("place >= 0").collect()} == {(f"c{i}", i) for i in range(1000)}
+    monkeypatch.setattr(tool_calls, "MOST_LINKS", 3)
+    found = format_conversations(spark.createDataFrame([chain(1, 3), chain(2, 6)], CHAT), {"add": {}})
+    assert {(r.conv_id, r.call_id, r.level) for r in found.where("place >= 0").collect()} == {
+        (conv, f"c{i}", i) for conv, n in ((1, 3), (2, 6)) for i in range(n)}
+
+
 def test_short_texts_pass_the_language_stage(spark):
     rows = [(i, "the words of a longer text in one language " * 3, "en") for i in range(20)]
     rows += [(50, "A.", "en"), (51, "Qux zyx.", "en"), (52, "12", "en"), (53, "", "en"), (54, "яблоко " * 9, None)]

@@ -7,6 +7,7 @@ those whose results it uses, and arguments are checked against the tools' schema
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,18 +17,26 @@ from tillhouse.llm.scratch import Scratch
 
 _KINDS = {"string": str, "object": dict, "array": list, "boolean": bool, "null": type(None),
           "integer": int, "number": (int, float)}
+MOST_LINKS = 200_000
 _REFERENCE = r'"\$call"\s*:\s*"([^"]+)"'
 
 
+def _is_a(value, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("integer", "number"):
+        return False
+    return isinstance(value, _KINDS[kind])
+
+
 def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
     """Where ``value`` departs from a JSON schema (type, enum, required, properties,
     additionalProperties and items are known).  A reference to another call's result,
     ``{"$call": id}``, fits any schema."""
     if isinstance(value, dict) and set(value) == {"$call"}:
         return []
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{path}: not {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is_a(value, kind) for kind in kinds):
+        return [f"{path}: not {' or '.join(kinds)}"]
     errors = [] if value in schema.get("enum", [value]) else [f"{path}: not allowed"]
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -43,20 +52,66 @@ def schema_errors(value, schema: dict, path: str = "$") -> list[str]:
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys, no white space, and all characters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys, no white space, and all characters as they are.
+
+    A value that JSON or UTF-8 cannot hold, like an infinite number or half of a surrogate pair,
+    raises a ValueError.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    text.encode()
+    return text
+
+
+def parsed(arguments: str | None, schema: dict | None) -> tuple[object, list[str]]:
+    """The arguments of a call and what is wrong with them; those that cannot be read stay a text."""
+    try:
+        value = json.loads(arguments or "")
+        canonical(value)
+        return value, ["unknown tool"] if schema is None else schema_errors(value, schema)
+    except ValueError:
+        return arguments, ["$: not JSON"]
+    except RecursionError:
+        return arguments, ["$: nested too deeply"]
+
+
+def _call_levels(links: pd.DataFrame) -> pd.DataFrame:
+    """``level`` of every call in ``links`` that uses another one; none in circles and behind them."""
+    users, waits, level = defaultdict(list), defaultdict(int), defaultdict(int)
+    for conv, call, used in zip(links["conv_id"], links["call_id"], links["used"]):
+        users[conv, used].append((conv, call))
+        waits[conv, call] += 1
+    settled = [key for key in users if key not in waits]
+    for key in settled:
+        for user in users.get(key, ()):
+            level[user] = max(level[user], level[key] + 1)
+            waits[user] -= 1
+            if not waits[user]:
+                settled.append(user)
+    return pd.DataFrame([(*key, None if left else level[key]) for key, left in waits.items()],
+                        columns=["conv_id", "call_id", "level"]).astype({"level": "Int32"})
 
 
 def _levels(calls: DataFrame, scratch: Scratch) -> DataFrame:
     """``conv_id``, ``call_id`` and ``level`` of the calls that use other calls' results.
 
     A call's level is one above the highest it uses; calls that wait for each other in a circle
-    have none.  Each pass settles one level, over all conversations at once.
+    have none.  Conversations are ordered by themselves, many in a task; those with over
+    ``MOST_LINKS`` links are spread over tasks and settled one level in each pass.
     """
     uses = calls.select("conv_id", "call_id", F.explode(F.array_distinct(
         F.regexp_extract_all("arguments", F.lit(_REFERENCE), F.lit(1)))).alias("used"))
     known = calls.select("conv_id", F.col("call_id").alias("used")).distinct()
     waits = scratch.keep(uses.join(known, ["conv_id", "used"]), "waits0")
+    links = waits.groupBy("conv_id").agg(F.count(F.lit(1)).alias("n"))
+    long = scratch.keep(links.where(F.col("n") > MOST_LINKS).select("conv_id"), "long")
+    tasks = 1 + waits.count() // MOST_LINKS
+    ordered = waits.join(long, "conv_id", "left_anti").groupBy(F.pmod(F.xxhash64("conv_id"), F.lit(tasks))).applyInPandas(
+        _call_levels, waits.select("conv_id", "call_id", F.lit(None).cast("int").alias("level")).schema)
+    return ordered if long.isEmpty() else ordered.unionByName(
+        _levels_by_pass(known, waits.join(long, "conv_id", "left_semi"), scratch))
+
+
+def _levels_by_pass(known: DataFrame, waits: DataFrame, scratch: Scratch) -> DataFrame:
     waiting = waits.select("conv_id", "call_id").distinct()
     ready = known.join(waiting.withColumnRenamed("call_id", "used"), ["conv_id", "used"], "left_anti")
     found, level = waiting.limit(0).withColumn("level", F.lit(0)), 0
@@ -86,7 +141,7 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
     results with one identifier the first are linked; each other one, and each without an identifier,
     is a line of its own.  Errors name unknown
     tools, bad arguments, missing results, results without a call, repeated
-    identifiers, and circles.
+    identifiers, and circles.  Arguments that are no JSON, or nested too deeply to read, stay a text.
     """
     scratch = Scratch(messages.sparkSession, "chats")
     calls = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("place", "call")).select(
@@ -137,13 +192,7 @@ def format_conversations(messages: DataFrame, schemas: dict[str, dict]) -> DataF
             if not row.calls:
                 errors.append("repeated result" if row.repeated else "result without a call")
             else:
-                try:
-                    arguments = json.loads(row.arguments or "")
-                except ValueError:
-                    errors.append("$: not JSON")
-                else:
-                    known = row.name in schemas
-                    errors += schema_errors(arguments, schemas[row.name]) if known else ["unknown tool"]
+                arguments, errors = parsed(row.arguments, schemas.get(row.name))
                 errors.append("repeated call") if row.repeated else errors.extend(["no result"] * (not row.answers))
                 errors += ["waits for itself"] * (row.level is None)
             out.append((errors, canonical({"role": "tool", "id": row.call_id, "name": row.name,
