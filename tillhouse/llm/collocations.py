@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from tillhouse.llm.scratch import Scratch
 from tillhouse.llm.words import FOLDED, RangeHash, mix, slices, word_ids, word_ranges, word_table
 
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 """Text for each part; a part's n-grams take about six times as much."""
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 GATHERED_AT_ONCE = 1 << 16
 UNKNOWN = "und"
 _PIECE_ENDS = word_table(b".,;:!?\n\x0b\x0c\r")
@@ -133,6 +133,7 @@ def frequent_ngrams(docs: DataFrame, least: int = 10, longest: int = 3) -> DataF
                     _strings(phrases, places[bounds]),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(count[order], pa.int32()))],
                     names=["part", "lang", "phrases", "counts"])
+            pa.default_memory_pool().release_unused()
 
     def count(table: pa.Table) -> pa.Table:
         langs = table["lang"].combine_chunks().dictionary_encode()
