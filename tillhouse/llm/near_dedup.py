@@ -9,7 +9,8 @@ agree on a band of bins are candidates, and links are confirmed on the full sets
 Candidates are never all pairs of a bucket.  Each member is compared with the most
 central one only, and members that are then connected need no more comparison.  The
 few that stay apart are searched exactly: two similar sets share one of their rarest
-shingles, so only documents that meet there are compared.
+shingles, and the smaller set needs to offer fewer of them than the larger one, so pages
+that merely fill in the same template never meet.
 """
 
 from __future__ import annotations
@@ -151,6 +152,14 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
         "node", "component", "outside", "n").where(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100))
 
 
+def _offered(rare: DataFrame, percent: int) -> DataFrame:
+    """Those of the rarest shingles by which a set finds all similar ones that are not smaller.
+
+    Of the smaller of two similar sets, a larger part is common than of the other.
+    """
+    return rare.where(F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)))
+
+
 def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Links between different shingle sets that connect all that are similar enough."""
     stars = _stars(classes, scratch)
@@ -172,11 +181,12 @@ def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int, scratch
         F.bool_or(F.col("component") != F.col("main.component")).alias("outside")), "open")
     sets_open = scratch.keep(sets.join(still, "node"), "open_sets")
     rare = scratch.keep(_rarest(sets_open, percent), "rare")
-    one, two = (rare.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in rare.columns if c != "shingle"])
-                for side in "ab")
+    one, two = (side.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in rare.columns if c != "shingle"])
+                for side, name in ((_offered(rare, percent), "a"), (rare, "b")))
     common = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))  # least size of the intersection
-    pairs = one.where("outside_a").join(two, "shingle").where(
-        (F.col("component_a") != F.col("component_b")) & _similar_sizes(percent)
+    pairs = one.join(two, "shingle").where(
+        (F.col("n_a") <= F.col("n_b")) & (F.col("outside_a") | F.col("outside_b"))
+        & (F.col("component_a") != F.col("component_b")) & _similar_sizes(percent)
         & (F.col("place_a") <= F.col("n_a") - common) & (F.col("place_b") <= F.col("n_b") - common))
     pairs = pairs.select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct()
     return links.unionByName(scratch.keep(_confirmed(pairs, sets, percent), "more_links"))
