@@ -125,27 +125,33 @@ def frequent_ngrams(docs: DataFrame, least: int = 10, longest: int = 3) -> DataF
                 group = group[order]
                 phrases, places = _gathered(np.append(data, _LINE), starts[order], ends[order] + 1)
                 phrases[places[1:] - 1] = _LINE
-                rows = np.flatnonzero(np.diff(group, prepend=-1))
-                bounds = np.append(rows, len(group))
+                runs = np.flatnonzero(np.diff(group, prepend=-1))  # of one part and language
+                parts_of_runs, langs_of_runs = np.divmod(group[runs], len(langs.dictionary))
+                first = np.flatnonzero(np.diff(parts_of_runs, prepend=-1))
+                runs_of_rows, bounds = np.append(first, len(runs)), np.append(runs, len(group))
+                entries = bounds[runs_of_rows]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(group[rows] // len(langs.dictionary)),
-                    langs.dictionary.take(pa.array(group[rows] % len(langs.dictionary))),
-                    _strings(phrases, places[bounds]),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(count[order], pa.int32()))],
-                    names=["part", "lang", "phrases", "counts"])
+                    pa.array(parts_of_runs[first]),
+                    pa.ListArray.from_arrays(pa.array(runs_of_rows, pa.int32()),
+                                             langs.dictionary.take(pa.array(langs_of_runs))),
+                    pa.ListArray.from_arrays(pa.array(runs_of_rows, pa.int32()), pa.array(np.diff(bounds), pa.int32())),
+                    _strings(phrases, places[entries]),
+                    pa.ListArray.from_arrays(pa.array(entries, pa.int32()), pa.array(count[order], pa.int32()))],
+                    names=["part", "langs", "sizes", "phrases", "counts"])
             pa.default_memory_pool().release_unused()
 
     def count(table: pa.Table) -> pa.Table:
-        langs = table["lang"].combine_chunks().dictionary_encode()
+        langs = table["langs"].combine_chunks().flatten().dictionary_encode()
+        lang_of = np.repeat(langs.indices.to_numpy(), table["sizes"].combine_chunks().flatten().to_numpy())
         counts = table["counts"].combine_chunks().flatten().cast("int64").to_numpy()
         total = np.zeros(len(langs.dictionary), dtype=np.int64)
 
         def entries() -> Iterator[tuple]:
             done = 0
-            for begin, _, data, offsets in slices(table["phrases"], SLICE_BYTES):
+            for _, _, data, _ in slices(table["phrases"], SLICE_BYTES):
                 ends = np.flatnonzero(data == _LINE)
                 starts = np.concatenate([[0], ends[:-1] + 1])
-                lang = langs.indices.to_numpy()[begin + np.searchsorted(offsets, ends, "right") - 1]
+                lang = lang_of[done:done + len(ends)]
                 keys = mix(RangeHash(data)(starts, ends) + lang.astype(np.uint64))
                 yield data, starts, ends, lang, keys, counts[done:done + len(ends)]
                 done += len(ends)
@@ -169,7 +175,7 @@ def frequent_ngrams(docs: DataFrame, least: int = 10, longest: int = 3) -> DataF
         return pa.concat_tables([counted, pa.table([
             langs.dictionary, pa.nulls(len(total), pa.string()), pa.nulls(len(total), pa.int32()), total], _COUNTED)])
 
-    dealt = docs.mapInArrow(deal, "part bigint, lang string, phrases string, counts array<int>")
+    dealt = docs.mapInArrow(deal, "part bigint, langs array<string>, sizes array<int>, phrases string, counts array<int>")
     return dealt.groupBy("part").applyInArrow(count, "lang string, phrase string, words int, count bigint")
 
 
