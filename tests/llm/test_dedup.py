@@ -5,11 +5,14 @@ import hashlib
 import itertools
 import re
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tillhouse.llm import near_dedup
 from tillhouse.llm.exact_dedup import DigestIndex, drop_exact_copies
 from tillhouse.llm.near_dedup import drop_near_copies, near_duplicates
-from tillhouse.llm.repeated_text import remove_repeats
+from tillhouse.llm.repeated_text import longest_previous_factors, remove_repeats
 
 
 def bare(text):
@@ -67,6 +70,42 @@ def test_near_copies_against_all_pairs(docs, rows):
     assert ids.count(None) == 1  # "no id"; the other one equals a document with an id
 
 
+def test_pages_of_one_template_only_meet_their_copies(spark, monkeypatch):
+    template = " ".join(f"t{i}" for i in range(164))
+    pages = [(i, template + "".join(f" p{i}w{k}" for k in range(40))) for i in range(300)]
+    pages += [(1000 + i, f"{pages[i][1]} end") for i in range(5)]
+    met = []
+
+    def counted(rare, percent, offered=near_dedup._offered):
+        sets = offered(rare, percent)
+        others = rare.select("shingle", F.col("node").alias("other"))
+        pairs = sets.join(others, "shingle").where("node <> other").select(F.least("node", "other"), F.greatest("node", "other"))
+        met.extend(sorted(tuple(pair) for pair in pairs.distinct().collect()))
+        return sets
+
+    monkeypatch.setattr(near_dedup, "_offered", counted)
+    found = {r.doc_id: r.component_id for r in near_duplicates(
+        spark.createDataFrame(pages, "doc_id bigint, text string")).collect()}
+    assert found == {i: i % 1000 for i, _ in pages}
+    assert met == [(i, 1000 + i) for i in range(5)]
+
+
+@pytest.mark.parametrize("length", [2, 3, 8, 13, 16])
+def test_longest_previous_factors_against_all_earlier_places(length):
+    rng = np.random.default_rng(length)
+    for letters in (1, 2, 3, 20):
+        data = rng.integers(0, letters, 120).astype(np.uint8)
+        starts = np.flatnonzero(rng.random(121 - length) < 0.8)
+        factors, sources = longest_previous_factors(data, starts, length)
+
+        def common(a, b):
+            return next((k for k in range(length) if data[a + k] != data[b + k]), length)
+
+        for i, start in enumerate(starts):
+            assert factors[i] == max((common(start, s) for s in starts[:i]), default=0)
+            assert not factors[i] or (sources[i] < i and common(start, starts[sources[i]]) == factors[i])
+
+
 def removed_bytes(texts, length, keep_first):
     places = collections.defaultdict(list)
     for i, text in enumerate(texts):

@@ -4,9 +4,10 @@ A suffix array over a whole corpus does not fit any machine, so equal passages a
 first brought together.  Every window of ``length`` bytes is assigned to its
 anchor, the run of ``ANCHOR`` bytes in it with the least hash; equal windows have
 equal anchors.  Windows with the same anchor at the same place form a stretch of text.
-Stretches whose anchor occurs once are done.  The others are sorted by suffix,
-anchor by anchor: in suffix order, ties by position, the longest previous factor of
-a window reaches ``length`` exactly if the suffix before it shares ``length`` bytes.
+Stretches whose anchor occurs once are done, and so are those that equal another as a
+whole.  For the others, anchor by anchor, a suffix array gives the longest previous factor
+of each window: the longest string from there that also begins earlier.  The window is a
+repeat exactly if that reaches ``length`` bytes.
 """
 
 from __future__ import annotations
@@ -56,22 +57,54 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     return text[first], first, windows, grams[anchors[first]], mix(hashed(first, first + windows - 1 + length))
 
 
-def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """``starts`` in the order of the ``length`` bytes from there, ties by place, and which equal the one before.
+def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """``starts`` in the order of the ``length`` bytes from there, ties by place, and ranks by 1, 2, 4, ... bytes.
 
-    The suffix array comes from prefix doubling: ranks by 2, 4, 8, ... bytes.
+    The suffix array comes from prefix doubling; ``length`` must exceed 1.
     """
-    ranks, known = data.astype(np.int64), 1
-    while known < length:
-        step = min(known, length - known)
-        pairs = ranks[:len(ranks) - step] * (int(ranks.max()) + 1) + ranks[step:]
-        if known + step >= length:
-            pairs = pairs[starts]
-            order = np.argsort(pairs, kind="stable")
-            return order, np.concatenate([[False], pairs[order][1:] == pairs[order][:-1]])
-        ranks = np.unique(pairs, return_inverse=True)[1]
-        known += step
-    raise ValueError("length must exceed 1")
+    levels = [data.astype(np.int32)]
+    known = 1
+    while 2 * known < length:
+        ranks = levels[-1].astype(np.int64)
+        pairs = ranks[:-known] * (int(ranks.max()) + 1) + ranks[known:]
+        levels.append(np.unique(pairs, return_inverse=True)[1].astype(np.int32))
+        known *= 2
+    ranks = levels[-1].astype(np.int64)
+    return np.argsort(ranks[starts] * (int(ranks.max()) + 1) + ranks[starts + length - known], kind="stable"), levels
+
+
+def common_prefixes(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """How many of the ``length`` bytes from ``a`` and from ``b`` agree before the first that differ."""
+    common = np.zeros(len(a), dtype=np.int64)
+    for level in range(len(levels) - 1, -1, -1):
+        for _ in range(2 if level == len(levels) - 1 else 1):
+            more = np.flatnonzero(common + (1 << level) <= length)
+            ranks, at = levels[level], common[more]
+            common[more] += (ranks[a[more] + at] == ranks[b[more] + at]).astype(np.int64) << level
+    return common
+
+
+def longest_previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ascending ``starts``, the size of the longest string from there, up to ``length`` bytes,
+    that also begins at an earlier one, and the index of that earlier one (no meaning for size 0).
+
+    Of all earlier starts, the nearest one before or after in suffix order shares most.  Taking
+    the starts out of a list in suffix order, last place first, leaves just these two beside each.
+    """
+    order, levels = suffix_order(data, starts, length)
+    n = len(starts)
+    line = np.concatenate([[n], order, [n]])
+    links = np.empty((2, n + 1), dtype=np.int64)
+    links[0, line[1:]], links[1, line[:-1]] = line[:-1], line[1:]
+    common = np.zeros(n + 1, dtype=np.int64)  # with the one before in the list
+    common[order[1:]] = common_prefixes(levels, starts[order[:-1]], starts[order[1:]], length)
+    before, after, shared = *links.tolist(), common.tolist()
+    for own in range(n - 1, -1, -1):
+        left, right = before[own], after[own]
+        after[left], before[right] = right, left
+        if shared[right] > shared[own]:
+            shared[own], shared[right], before[own] = shared[right], shared[own], right
+    return np.array(shared[:n]), np.array(before[:n])
 
 
 def repeated_windows(texts: list[bytes], length: int, keep_first: bool) -> list[np.ndarray]:
@@ -81,11 +114,11 @@ def repeated_windows(texts: list[bytes], length: int, keep_first: bool) -> list[
     counts = sizes - length + 1
     before = np.concatenate([[0], np.cumsum(counts)])
     starts = np.arange(before[-1]) + np.repeat(first[:-1] - before[:-1], counts)
-    order, equal = suffix_order(np.frombuffer(b"".join(texts), dtype=np.uint8), starts, length)
+    factors, sources = longest_previous_factors(np.frombuffer(b"".join(texts), dtype=np.uint8), starts, length)
+    found = factors == length
     if not keep_first:
-        equal = equal | np.concatenate([equal[1:], [False]])
-    found = np.zeros(len(starts), dtype=bool)
-    found[order] = equal
+        # The second place of a string has the first as its source, the nearest in suffix order.
+        found[sources[found]] = True
     return [np.flatnonzero(found[a:b]) for a, b in zip(before[:-1], before[1:])]
 
 
