@@ -126,6 +126,29 @@ def test_stream_post_checkouts_equals_batch(spark, small_folder):
     assert got.filter("verdict <> 'accepted' and sale_id is not null").count() == 0
 
 
+def test_a_micro_batch_goes_through_the_carts_once(spark, small_folder, tmp_path, monkeypatch):
+    from tillhouse.streaming import post_checkouts
+    advance, calls = post_checkouts._bucket_advance, str(tmp_path / "calls")
+
+    def counted(key, batches, state):
+        with open(calls, "a") as log:
+            log.write(f"{key[0]}\n")
+        yield from advance(key, batches, state)
+
+    monkeypatch.setattr(post_checkouts, "_bucket_advance", counted)
+    run = str(tmp_path / "run")
+    posted = post_checkouts.run_stream_post_checkouts(spark, small_folder, run=run, buckets=8)
+    assert sorted(open(calls).read().split()) == [str(bucket) for bucket in range(8)]
+    # The stock that is left is the stored one less the units of the accepted sales' lines.
+    t = stock.ShopTables(spark, small_folder)
+    lines = spark.read.schema(post_checkouts.SOLD_SCHEMA).parquet(f"{run}/lines")
+    assert {r[0] for r in lines.select("sale_id").collect()} == {r.sale_id for r in posted.collect() if r.sale_id}
+    sold = lines.join(t.products.select(F.col("id").alias("product_id"), "unit_per_carton"), "product_id").groupBy(
+        F.col("product_id").alias("id")).agg(F.sum(F.coalesce(inventory.sale_units(), F.lit(0))).alias("sold"))
+    _same(post_checkouts.current_stock(spark, run, t.products), t.products.join(sold, "id", "left").select(
+        "id", (F.col("quantity") - F.coalesce("sold", F.lit(0))).cast("bigint").alias("quantity")))
+
+
 def test_promotion_edits_move_the_deadline_however_late(spark, tmp_path):
     from datetime import datetime as d
     from tillhouse.sources.schemas import PROMO_SAVES
