@@ -1,6 +1,7 @@
 """Sales checks, baskets, purchase plans and the admission of suppliers and categories."""
 
 import json
+import re
 from datetime import datetime as d
 from decimal import Decimal
 
@@ -21,6 +22,18 @@ def table(spark, name, *found):
     return spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in found], schema)
 
 
+def test_pairs_are_dealt_over_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(operators, "ROWS_PER_TASK", 1000)
+    # Made-up sales: a hundred baskets of the same twenty products make 19,000 pairs of 2,000 lines.
+    products = table(spark, "products", *[dict(id=i) for i in range(20)])
+    sales = table(spark, "checkouts", *[dict(id=i, status="completed") for i in range(100)])
+    lines = table(spark, "checkout_lines", *[dict(id=i, sale_id=i // 20, product_id=i % 20) for i in range(2000)])
+    found = operators.bought_together(sales, lines, products)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(product_a#\d+L, product_b#\d+L, (\d+)\), REPARTITION_BY_NUM", plan) == ["19"]
+    assert [tuple(r)[2:] for r in found.collect()] == [(100, 100, 100, 1.0)] * 190
+
+
 def test_restock_plan_by_hand(spark):
     products = table(spark, "products", *[
         dict(id=i, status=s, quantity=q, threshold=t, unit_per_carton=u)

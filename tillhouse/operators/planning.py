@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,26 +33,39 @@ def reconcile_sales(checkouts: DataFrame, checkout_lines: DataFrame) -> DataFram
         .where(F.size("faults") > 0)
 
 
+ROWS_PER_TASK = 1_000_000
+"""About how many lines, or pairs of products, one task holds in memory."""
+
+
 def bought_together(checkouts: DataFrame, checkout_lines: DataFrame, products: DataFrame,
                     min_count: int = 2) -> DataFrame:
     """Pairs of products that share ``min_count`` completed baskets, and their lift over chance.
 
-    Products in fewer baskets than that are left out before pairs are formed.
+    Products in fewer baskets than that are left out before pairs are formed.  Lines and pairs
+    are dealt over tasks by their number: rows this narrow look small to a shuffle that goes by bytes,
+    however much memory counting them takes.
     """
     sales = completed_checkouts(checkouts).select(F.col("id").alias("sale_id"))
     known = products.select(F.col("id").alias("product_id"))
+    cores = checkouts.sparkSession.sparkContext.defaultParallelism
     baskets = checkout_lines.join(sales, "sale_id", "left_semi").join(known, "product_id", "left_semi") \
-        .select("sale_id", "product_id").distinct()
+        .select("sale_id", "product_id").repartition(max(cores, ceil(checkout_lines.count() / ROWS_PER_TASK)), "sale_id") \
+        .distinct()
     n = baskets.agg(F.countDistinct("sale_id")).scalar()
     counts = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min_count)
-    common = baskets.join(counts, "product_id")
-    one, two = (common.select("sale_id", F.col("product_id").alias(f"product_{side}"),
-                              F.col("held").alias(f"count_{side}")) for side in "ab")
-    pairs = one.join(two, "sale_id").where("product_a < product_b").groupBy(
-        "product_a", "product_b", "count_a", "count_b").agg(F.count(F.lit(1)).alias("both_count"))
+    common = baskets.join(counts, "product_id", "left_semi")
+    size = F.col("count").cast("double")
+    made = common.groupBy("sale_id").count().agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    tasks = max(cores, ceil(made / ROWS_PER_TASK))
+    dealt = common.repartition(tasks, "sale_id")
+    one, two = (dealt.select("sale_id", F.col("product_id").alias(f"product_{side}")) for side in "ab")
+    pairs = one.join(two, "sale_id").where("product_a < product_b").select("product_a", "product_b").repartition(
+        tasks, "product_a", "product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("both_count")) \
+        .where(F.col("both_count") >= min_count)
+    for side in "ab":
+        pairs = pairs.join(counts.toDF(f"product_{side}", f"count_{side}"), f"product_{side}")
     lift = F.col("both_count").cast("double") * n / (F.col("count_a").cast("double") * F.col("count_b"))
-    return pairs.where(F.col("both_count") >= min_count).select(
-        "product_a", "product_b", "both_count", "count_a", "count_b", lift.alias("lift"))
+    return pairs.select("product_a", "product_b", "both_count", "count_a", "count_b", lift.alias("lift"))
 
 
 def restock_plan(products: DataFrame, checkouts: DataFrame, checkout_lines: DataFrame, purchases: DataFrame,
