@@ -67,6 +67,43 @@ def test_shuffled_movements_give_the_same_crossings_and_one_alert_each(spark, sm
     assert 0 < final.count() < want.count()
 
 
+class Kept(dict):
+    """A map or value state held in memory, with the calls that the stock latch makes."""
+
+    def get(self):
+        return self.getValue(())
+
+    def getValue(self, key):
+        return dict.get(self, key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+
+    def update(self, value):
+        self[()] = value
+
+    removeKey = dict.__delitem__
+
+
+def test_a_long_history_is_kept_and_applied_in_small_blocks(monkeypatch):
+    from types import SimpleNamespace as Made
+    monkeypatch.setattr(stock_alerts, "BLOCK_ROWS", 100)
+    states = {}
+    latch, day = stock_alerts.StockLatch(), 86_400_000_000
+    latch.init(Made(getMapState=lambda name, *_: states.setdefault(name, Kept()), registerTimer=lambda at: None,
+                    getValueState=lambda name, *_: states.setdefault(name, Kept()), deleteTimer=lambda at: None))
+    # Made-up movements, newest first: every one takes the product across its threshold.
+    rows = [dict(product_id=1, ts_us=i * day, kind="sale", source_id=i, delta=1 if i % 2 else -1, opening=10,
+                 latch=False, threshold=9) for i in reversed(range(1000))]
+    list(latch.handleInputRows((0,), iter(rows), None))
+    assert max(len(block[0]) for block in states["waiting"].values()) <= 16
+    found = []
+    for passed in (499, 2000):
+        found += latch.handleExpiredTimer((0,), Made(getCurrentWatermarkInMs=lambda: passed * day // 1000), None)
+        assert len(found) == min(passed + 1, 1000)
+    assert [row.source_id for row in found] == list(range(1000)) and not states["waiting"]
+
+
 def test_stream_cart_state_equals_batch_with_late_events(spark, small_folder):
     from tillhouse.operators import carts
     from tillhouse.streaming import cart_state

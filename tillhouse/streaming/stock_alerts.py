@@ -3,6 +3,8 @@
 Movements (deliveries, reversals, sales) may arrive in any order.  The state keeps those
 that the watermark has not passed; an event-time timer then applies them in the order of
 (ts, kind, source_id) to their product's balance and latch, which are all that stays.
+Waiting movements are kept in blocks by span of time, and applied one span after the other,
+so that memory is bounded by a span's movements however long a history arrives at once.
 A crossing is thus final when it is found, and is appended once as an alert.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +31,16 @@ MOVEMENT_SCHEMA = "product_id bigint, ts timestamp_ntz, kind string, source_id b
 DEFAULT_BUCKETS = 256
 LATENESS = timedelta(days=1)
 """How much later than others a movement may arrive; alerts wait for so long."""
+SPAN_US = 16 * 86_400_000_000
+"""The span of time whose waiting movements are kept, read and sorted together, in microseconds."""
+BLOCK_ROWS = 20_000
+"""How many arriving movements are taken into memory at once."""
 _COLUMNS = ["product_id", "ts_us", "kind", "source_id", "balance", "low"]
 _SCHEMA = "product_id bigint, ts_us bigint, kind string, source_id bigint, balance bigint, low boolean"
 _MOVE = ("product_id bigint, ts_us bigint, kind string, source_id bigint, delta bigint, opening bigint, latch boolean, "
          "threshold int")
 _MOVE_COLUMNS = [column.split()[0] for column in _MOVE.split(", ")]
+_BLOCK = ", ".join("{} array<{}>".format(*column.split()) for column in _MOVE.split(", "))
 _STOCK = "balance bigint, low boolean, threshold int"
 
 
@@ -41,9 +49,10 @@ class StockLatch(StatefulProcessor):
 
     def init(self, handle) -> None:
         self._handle = handle
-        self._waiting = handle.getListState("waiting", _MOVE)
+        self._waiting = handle.getMapState("waiting", "span bigint, block bigint", _BLOCK)
         self._stock = handle.getMapState("stock", "product_id bigint", _STOCK)
         self._timer = handle.getValueState("timer", "at_ms bigint")
+        self._blocks = handle.getValueState("blocks", "written bigint")
 
     def _wake(self, earliest_us: int) -> None:
         """Keep one timer, at the earliest waiting movement."""
@@ -55,31 +64,58 @@ class StockLatch(StatefulProcessor):
             self._handle.registerTimer(wanted)
             self._timer.update((wanted,))
 
+    def _keep(self, span: int, block: int, moves: list[tuple]) -> None:
+        self._waiting.updateValue((span, block), tuple(map(list, zip(*moves))))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        moves = [tuple(row[column] for column in _MOVE_COLUMNS) for row in rows]
-        self._waiting.appendList(moves)
-        self._wake(min(move[1] for move in moves))
+        written = self._blocks.get()
+        block, earliest = written[0] if written else 0, []
+        arriving = (tuple(row[column] for column in _MOVE_COLUMNS) for row in rows)
+        while moves := list(islice(arriving, BLOCK_ROWS)):
+            spans = defaultdict(list)
+            for move in moves:
+                spans[move[1] // SPAN_US].append(move)
+            for span, found in spans.items():
+                self._keep(span, block, found)
+            block += 1
+            earliest.append(min(move[1] for move in moves))
+        self._blocks.update((block,))
+        self._wake(min(earliest))
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         passed = timerValues.getCurrentWatermarkInMs() * 1000
-        ready, left = defaultdict(list), []
-        for move in map(tuple, self._waiting.get()):
-            ready[move[0]].append(move[1:]) if move[1] <= passed else left.append(move)
         self._timer.clear()
-        if left:
-            self._waiting.put(left)
-            self._wake(min(move[1] for move in left))
-        else:
-            self._waiting.clear()
-        for product_id, moves in ready.items():
-            balance, low, _ = self._stock.getValue((product_id,)) or (*moves[0][4:6], None)
-            for ts, kind, source_id, delta, _, _, threshold in sorted(moves, key=lambda move: move[:3]):
-                balance += delta
-                if threshold is not None and (balance <= threshold) != low:
-                    low = not low
-                    yield Row(*_COLUMNS)(product_id, ts, kind, source_id, balance, low)
-            self._stock.updateValue((product_id,), (balance, low, threshold))
+        spans, stock = defaultdict(list), {}
+        for span, block in self._waiting.keys():
+            spans[span].append(block)
+        for span in sorted(spans):
+            ready, left = [], []
+            for block in spans[span]:
+                for move in zip(*self._waiting.getValue((span, block))):
+                    (ready if move[1] <= passed else left).append(move)
+            yield from self._apply(ready, stock)
+            if ready:
+                for block in spans[span]:
+                    self._waiting.removeKey((span, block))
+                if left:
+                    self._keep(span, spans[span][0], left)
+            if left:
+                self._wake(min(move[1] for move in left))
+                break
+        for product_id, state in stock.items():
+            self._stock.updateValue((product_id,), state)
+
+    def _apply(self, moves: list[tuple], stock: dict[int, tuple]) -> Iterator[Row]:
+        """The crossings along ``moves``; ``stock`` holds the balances and latches read so far."""
+        moves.sort(key=lambda move: move[:4])
+        for product_id, ts, kind, source_id, delta, opening, latch, threshold in moves:
+            balance, low, _ = stock.get(product_id) or self._stock.getValue((product_id,)) or (opening, latch, None)
+            balance += delta
+            if threshold is not None and (balance <= threshold) != low:
+                low = not low
+                yield Row(*_COLUMNS)(product_id, ts, kind, source_id, balance, low)
+            stock[product_id] = balance, low, threshold
 
     def close(self) -> None:
         pass
@@ -109,7 +145,9 @@ def _named(crossings: DataFrame) -> DataFrame:
 def waiting_crossings(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The crossings among movements that still wait for late ones, from the stream's state."""
     state = spark.read.format("statestore").option("path", checkpoint)
-    moves = state.option("stateVarName", "waiting").option("flattenCollectionTypes", True).load().select("list_element.*")
+    blocks = state.option("stateVarName", "waiting").option("flattenCollectionTypes", True).load()
+    moves = blocks.select(F.inline(F.arrays_zip(*[F.col(f"user_map_value.{column}") for column in _MOVE_COLUMNS]))).toDF(
+        *_MOVE_COLUMNS)
     stock = state.option("stateVarName", "stock").option("flattenCollectionTypes", True).load().select(
         "user_map_key.product_id", F.struct("user_map_value.balance", "user_map_value.low").alias("stock"))
     first = moves.groupBy("product_id").agg(F.first("opening").alias("opening"), F.first("latch").alias("latch"),
